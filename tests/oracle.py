@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime
 import math
 import os
 
@@ -30,6 +31,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else round(v, 6))
         else:
+            s = s.map(lambda v: v.isoformat() if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime) else v)
             out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else
                            (dict(sorted(v)) if isinstance(v, list) and v and isinstance(v[0], tuple) else
                             (dict(sorted(v.items())) if isinstance(v, dict) else v)))
