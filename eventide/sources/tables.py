@@ -50,10 +50,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def as_stream_glob(path: str) -> str:
+    """A glob matching exactly ``path``, so a file stream accepts a single file
+    as well as a folder of files."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table as a stream of its files, oldest first."""
+    """Read one raw table as a stream of its files, oldest first.
+
+    New files appearing under the table are picked up by later micro-batches;
+    the stream's checkpoint records which files were processed.
+    """
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(as_stream_glob(table_path(base_dir, name)))
