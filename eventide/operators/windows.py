@@ -14,10 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div
+from eventide.operators.scan import CHUNK, OWN, with_halo
+
+# above this many windows per row, "auto" sums panes with a range frame instead
+# of spreading every pane over all its windows; measured on local runs the
+# spread stays faster up to the 720 windows per row of the marketing job
+SPREAD_LIMIT = 4096
 
 
 def _to_ts(units_col: Column, unit: str) -> Column:
@@ -45,11 +51,18 @@ def tumbling_counts(df: DataFrame, time_col: str, size: int, keys: Sequence[str]
 
 
 def sliding_counts(df: DataFrame, time_col: str, size: int, slide: int, keys: Sequence[str] = (),
-                   unit: str = "s", weight: str | None = None, count_col: str = "cnt") -> DataFrame:
+                   unit: str = "s", weight: str | None = None, count_col: str = "cnt",
+                   method: str = "auto") -> DataFrame:
     """Rows (or the sum of ``weight``) per key and sliding window, via panes.
 
     Returns ``keys..., window_end, cnt`` with one row per key and window that
     holds at least one row.  Requires ``size % slide == 0``.
+
+    ``method`` picks how pane counts become window counts: ``"spread"`` sends
+    every pane to each of its windows and sums (cheap for a few windows per
+    row); ``"frame"`` emits each window end once and sums its panes with a
+    range frame (cheap for many windows per row); ``"auto"`` chooses by the
+    number of windows per row.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
@@ -60,9 +73,35 @@ def sliding_counts(df: DataFrame, time_col: str, size: int, slide: int, keys: Se
         .groupBy(*keys, floor_div(time_col, slide).alias("_pane"))
         .agg(F.sum(value).alias("_n"))
     )
-    spread = panes.select(
-        *keys, "_n", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window)).alias("_end")
-    )
-    return spread.groupBy(*keys, "_end").agg(F.sum("_n").alias(count_col)).select(
-        *keys, _to_ts(F.col("_end") * F.lit(slide), unit).alias("window_end"), count_col
-    )
+    if method == "frame" or (method == "auto" and per_window > SPREAD_LIMIT):
+        sums = _frame_sums(panes, list(keys), per_window)
+    else:
+        spread = panes.select(
+            *keys, "_n", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window)).alias("_end")
+        )
+        sums = spread.groupBy(*keys, "_end").agg(F.sum("_n").alias("_sum"))
+    return sums.select(*keys, _to_ts(F.col("_end") * F.lit(slide), unit).alias("window_end"),
+                       F.col("_sum").alias(count_col))
+
+
+def _frame_sums(panes: DataFrame, keys: list[str], per_window: int) -> DataFrame:
+    """Window sums from pane sums without spreading panes.
+
+    A pane ``p`` owns the window ends ``p+1 .. min(p + per_window, next pane)``,
+    so every non-empty window end is generated exactly once.  The end row then
+    sums the panes in ``[end - per_window, end - 1]`` with a range frame.  Both
+    steps run on ``(key, pane chunk)`` partitions with halo copies, so a key's
+    panes are spread over many tasks.
+    """
+    width = per_window * 16
+    ahead = with_halo(panes, "_pane", width, lookahead=per_window)
+    nxt = F.lead("_pane").over(Window.partitionBy(*keys, CHUNK).orderBy("_pane"))
+    owners = ahead.withColumn("_next", nxt).where(F.col(OWN))
+    last_end = F.least(F.col("_pane") + per_window, F.coalesce(F.col("_next"), F.col("_pane") + per_window))
+    ends = owners.select(*keys, F.explode(F.sequence(F.col("_pane") + 1, last_end)).alias("_end")).select(
+        *keys, (F.col("_end") - 1).alias("_pos"), F.lit(0).cast("long").alias("_n"), F.lit(True).alias("_is_end"))
+    rows = panes.select(*keys, F.col("_pane").alias("_pos"), "_n", F.lit(False).alias("_is_end")).unionByName(ends)
+    behind = with_halo(rows, "_pos", width, lookback=per_window - 1)
+    frame = Window.partitionBy(*keys, CHUNK).orderBy("_pos").rangeBetween(-(per_window - 1), 0)
+    summed = behind.withColumn("_sum", F.sum("_n").over(frame)).where(F.col(OWN) & F.col("_is_end"))
+    return summed.select(*keys, (F.col("_pos") + 1).alias("_end"), "_sum")
