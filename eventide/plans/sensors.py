@@ -65,6 +65,16 @@ def running_max_by(spark: SparkSession, base_dir: str, chunk_seconds: int = DEFA
                     best["t"].alias("max_temperature"))
 
 
+def jump_alerts_from_table(spark: SparkSession, base_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Batch form of the jump alerts (the registered job is the streaming one)."""
+    return sensor_jump_alerts(spark, base_dir, threshold)
+
+
+def latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, the latest-arriving non-null temperature (batch form of the upsert)."""
+    return latest_values_from(read_table(spark, base_dir, "sensor_readings"))
+
+
 def latest_values_from(rows: DataFrame) -> DataFrame:
     """Per sensor, the reading that arrived last (highest seq) among non-null temperatures."""
     latest = rows.where(F.col("temperature").isNotNull()).groupBy("id").agg(
