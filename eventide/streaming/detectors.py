@@ -68,25 +68,66 @@ class KeyedRecompute:
         return self.results.latest_group(spark, self.keys).where(~F.col(MARK)).drop(MARK)
 
 
+def near_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str], time_col: str, back: int,
+              ahead: int, width: int) -> DataFrame:
+    """History rows of the batch's keys lying within ``[t - back, t + ahead]``
+    (rounded out to ``width``-second buckets) of some batch row time ``t``.
+
+    The batch is reduced to its distinct (key, bucket) pairs first, so a busy
+    key costs one row per bucket, and the history is matched with a semi join:
+    no pairs of rows are formed.
+    """
+    lo, hi = -(-back // width), -(-ahead // width)
+    buckets = batch.select(*keys, floor_div(time_col, width).alias("_b")).distinct()
+    spread = buckets.select(*keys, F.explode(F.sequence(F.col("_b") - lo, F.col("_b") + hi)).alias("_b")).distinct()
+    tagged = history.withColumn("_b", floor_div(time_col, width))
+    return _null_safe_semi(tagged, spread, list(keys) + ["_b"]).drop("_b")
+
+
+def _hours(batch: DataFrame, time_col: str, back: int, ahead: int) -> list[int]:
+    """The event hours a batch's neighbourhoods can touch (a short list per batch)."""
+    lo = floor_div(F.col(time_col) - back, 3600)
+    hi = floor_div(F.col(time_col) + ahead, 3600)
+    spans = batch.select(F.explode(F.sequence(lo, hi)).alias("h")).distinct()
+    return [r[0] for r in spans.collect()]
+
+
 def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Two-failures warnings over the login stream, judged in (ts, seq) order."""
+                      max_files_per_trigger: int | None = None, within: int = 2) -> DataFrame:
+    """Two-failures warnings over the login stream, judged in (ts, seq) order.
+
+    A new row can only change the verdict on itself and on rows up to
+    ``within`` seconds after it, and each verdict looks at most ``within``
+    seconds back.  So a batch re-judges the rows within ``within`` after its own
+    rows, reading only history within ``2 * within`` of them (history is
+    partitioned by event hour), and logs one verdict per judged row, keyed by
+    ``seq``; the newest verdict of a row wins.
+    """
     home = out_dir or stream_home(spark, "login_fail", base_dir)
-    hist_schema = SCHEMAS["login_events"]
-    res_schema = _schema(("user_id", T.LongType()), ("first_fail_time", T.LongType()),
-                         ("last_fail_time", T.LongType()), ("warning_msg", T.StringType()), ("seq", T.LongType()))
-    job = KeyedRecompute(home, hist_schema, res_schema, ["user_id"])
+    hist_schema = T.StructType(SCHEMAS["login_events"].fields + [T.StructField("hour", T.LongType())])
+    history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["hour"])
+    verdicts = BatchLog(os.path.join(home, "verdicts"), _schema(
+        ("seq", T.LongType()), ("user_id", T.LongType()), ("first_fail_time", T.LongType()),
+        ("last_fail_time", T.LongType()), ("warning_msg", T.StringType()), ("warn", T.BooleanType())))
     src = stream_table(spark, base_dir, "login_events", max_files_per_trigger).where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
     def batch(df: DataFrame, bid: int) -> None:
-        job.history.write(df, bid)
-        touched = df.select("user_id").distinct()
-        rows = _null_safe_semi(job.history.read(spark).where(F.col("batch_id") <= bid), touched, ["user_id"])
-        job.write_results(spark, touched, logins.fail_pairs_from(rows), bid)
+        history.write(df.withColumn("hour", floor_div("ts", 3600)), bid)
+        fresh = history.read(spark).where(F.col("batch_id") == bid).drop("batch_id", "hour")
+        hours = _hours(fresh, "ts", 2 * within, 2 * within)
+        past = history.read(spark).where(F.col("hour").isin(hours) & (F.col("batch_id") <= bid)).drop(
+            "batch_id", "hour")
+        context = near_rows(past, fresh, ["user_id"], "ts", 2 * within, 2 * within, within)
+        judged = near_rows(context, fresh, ["user_id"], "ts", 0, within, within)
+        warnings = logins.fail_pairs_from(context, within)
+        out = judged.select("seq", "user_id").join(warnings.drop("user_id"), "seq", "left").withColumn(
+            "warn", F.col("warning_msg").isNotNull())
+        verdicts.write(out, bid)
 
     run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    return job.final(spark)
+    final = verdicts.latest(spark, ["seq"]).where(F.col("warn"))
+    return final.select("user_id", "first_fail_time", "last_fail_time", "warning_msg", "seq")
 
 
 def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
