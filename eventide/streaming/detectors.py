@@ -134,22 +134,59 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
                        max_files_per_trigger: int | None = None, threshold: float = 10.0) -> DataFrame:
     """Temperature jumps of ``threshold`` or more between consecutive readings,
     as a restartable stream (restart point in the checkpoint; failed runs retried
-    three times, ten seconds apart)."""
+    three times, ten seconds apart).
+
+    A new reading changes the verdict on itself and on the sensor's next
+    reading.  A batch therefore reads the history of its sensors in the event
+    hours it touches, plus, from a per-(sensor, hour) summary of first and last
+    readings, the last reading before and the first reading after each touched
+    hour; it re-judges its readings and their successors and logs one verdict
+    per judged reading (keyed by ``seq``; the newest wins).
+    """
     home = out_dir or stream_home(spark, "sensor_jumps", base_dir)
-    res_schema = _schema(("id", T.StringType()), ("previous", T.DoubleType()), ("current", T.DoubleType()),
-                         ("seq", T.LongType()))
-    job = KeyedRecompute(home, SCHEMAS["sensor_readings"], res_schema, ["id"])
+    reading = "struct<ts:bigint,seq:bigint,temperature:double>"
+    hist_schema = T.StructType(SCHEMAS["sensor_readings"].fields + [T.StructField("hour", T.LongType())])
+    history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["hour"])
+    edges = BatchLog(os.path.join(home, "hour_edges"), _schema(
+        ("id", T.StringType()), ("hour", T.LongType()), ("first", T._parse_datatype_string(reading)),
+        ("last", T._parse_datatype_string(reading))))
+    verdicts = BatchLog(os.path.join(home, "verdicts"), _schema(
+        ("seq", T.LongType()), ("id", T.StringType()), ("previous", T.DoubleType()), ("current", T.DoubleType()),
+        ("alert", T.BooleanType())))
     src = stream_table(spark, base_dir, "sensor_readings", max_files_per_trigger).where(
         F.col("id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
+    rec = F.struct("ts", "seq", "temperature")
 
     def batch(df: DataFrame, bid: int) -> None:
-        job.history.write(df, bid)
-        touched = df.select("id").distinct()
-        rows = _null_safe_semi(job.history.read(spark).where(F.col("batch_id") <= bid), touched, ["id"])
-        job.write_results(spark, touched, sensors.jump_alerts_from(rows, threshold), bid)
+        rows = df.withColumn("hour", floor_div("ts", 3600))
+        history.write(rows, bid)
+        edges.write(rows.groupBy("id", "hour").agg(F.min(rec).alias("first"), F.max(rec).alias("last")), bid)
+        fresh = history.read(spark).where(F.col("batch_id") == bid).drop("batch_id")
+        touched = fresh.select("id", "hour").distinct()
+        hours = [r[0] for r in touched.select("hour").distinct().collect()]  # event hours of one batch
+        core = _null_safe_semi(history.read(spark).where(F.col("hour").isin(hours) & (F.col("batch_id") <= bid)),
+                               touched, ["id", "hour"]).select("id", "ts", "seq", "temperature")
+        merged = _null_safe_semi(edges.read(spark).where(F.col("batch_id") <= bid), touched.select("id"), ["id"]) \
+            .groupBy("id", "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        by_hour = Window.partitionBy("id").orderBy("hour")
+        around = merged.select("id", "hour", F.lag("last").over(by_hour).alias("before"),
+                               F.lead("first").over(by_hour).alias("after"))
+        around = _null_safe_semi(around, touched, ["id", "hour"])
+        outer = around.select("id", F.explode(F.array("before", "after")).alias("r")).where(F.col("r").isNotNull())
+        context = core.unionByName(outer.select("id", "r.ts", "r.seq", "r.temperature")).dropDuplicates(["seq"])
+        order = Window.partitionBy("id").orderBy("ts", "seq")
+        fresh_seqs = fresh.select(F.col("seq").alias("_s"), F.lit(True).alias("_new"))
+        ctx = context.join(fresh_seqs, context["seq"] == fresh_seqs["_s"], "left").drop("_s")
+        ctx = ctx.withColumn("_prev", F.lag("temperature").over(order)).withColumn(
+            "_after_new", F.coalesce(F.lag("_new").over(order), F.lit(False)))
+        judged = ctx.where(F.coalesce(F.col("_new"), F.lit(False)) | F.col("_after_new"))
+        verdicts.write(judged.select(
+            "seq", "id", F.col("_prev").alias("previous"), F.col("temperature").alias("current"),
+            F.coalesce(F.abs(F.col("temperature") - F.col("_prev")) >= threshold, F.lit(False)).alias("alert")), bid)
 
     run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    return job.final(spark)
+    final = verdicts.latest(spark, ["seq"]).where(F.col("alert"))
+    return final.select("id", "previous", "current", "seq")
 
 
 CLICK_GROUP = ["user_id", "ad_id", "day"]
