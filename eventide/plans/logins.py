@@ -1,6 +1,6 @@
 """Login-failure detection over the login log.
 
-Rows need a user and a time; each user's rows are judged in ``(ts, seq)``
+Rows need a user and a time; each user's rows are evaluated in ``(ts, seq)``
 order.  A failure is a row whose state is exactly ``'fail'``; anything else,
 including other spellings and nulls, is a non-failure that breaks a chain.
 """

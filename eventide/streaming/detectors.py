@@ -94,19 +94,19 @@ def _hours(batch: DataFrame, time_col: str, back: int, ahead: int) -> list[int]:
 
 def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       max_files_per_trigger: int | None = None, within: int = 2) -> DataFrame:
-    """Two-failures warnings over the login stream, judged in (ts, seq) order.
+    """Two-failures warnings over the login stream, evaluated in (ts, seq) order.
 
-    A new row can only change the verdict on itself and on rows up to
-    ``within`` seconds after it, and each verdict looks at most ``within``
-    seconds back.  So a batch re-judges the rows within ``within`` after its own
+    A new row can only change the decision on itself and on rows up to
+    ``within`` seconds after it, and each decision looks at most ``within``
+    seconds back.  So a batch re-checks the rows within ``within`` after its own
     rows, reading only history within ``2 * within`` of them (history is
-    partitioned by event hour), and logs one verdict per judged row, keyed by
-    ``seq``; the newest verdict of a row wins.
+    partitioned by event hour), and logs one decision per rechecked row, keyed by
+    ``seq``; the newest decision of a row wins.
     """
     home = out_dir or stream_home(spark, "login_fail", base_dir)
     hist_schema = T.StructType(SCHEMAS["login_events"].fields + [T.StructField("hour", T.LongType())])
     history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["hour"])
-    verdicts = BatchLog(os.path.join(home, "verdicts"), _schema(
+    decisions = BatchLog(os.path.join(home, "decisions"), _schema(
         ("seq", T.LongType()), ("user_id", T.LongType()), ("first_fail_time", T.LongType()),
         ("last_fail_time", T.LongType()), ("warning_msg", T.StringType()), ("warn", T.BooleanType())))
     src = stream_table(spark, base_dir, "login_events", max_files_per_trigger).where(
@@ -119,14 +119,14 @@ def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
         past = history.read(spark).where(F.col("hour").isin(hours) & (F.col("batch_id") <= bid)).drop(
             "batch_id", "hour")
         context = near_rows(past, fresh, ["user_id"], "ts", 2 * within, 2 * within, within)
-        judged = near_rows(context, fresh, ["user_id"], "ts", 0, within, within)
+        rechecked = near_rows(context, fresh, ["user_id"], "ts", 0, within, within)
         warnings = logins.fail_pairs_from(context, within)
-        out = judged.select("seq", "user_id").join(warnings.drop("user_id"), "seq", "left").withColumn(
+        out = rechecked.select("seq", "user_id").join(warnings.drop("user_id"), "seq", "left").withColumn(
             "warn", F.col("warning_msg").isNotNull())
-        verdicts.write(out, bid)
+        decisions.write(out, bid)
 
     run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    final = verdicts.latest(spark, ["seq"]).where(F.col("warn"))
+    final = decisions.latest(spark, ["seq"]).where(F.col("warn"))
     return final.select("user_id", "first_fail_time", "last_fail_time", "warning_msg", "seq")
 
 
@@ -136,12 +136,12 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
     as a restartable stream (restart point in the checkpoint; failed runs retried
     three times, ten seconds apart).
 
-    A new reading changes the verdict on itself and on the sensor's next
+    A new reading changes the decision on itself and on the sensor's next
     reading.  A batch therefore reads the history of its sensors in the event
     hours it touches, plus, from a per-(sensor, hour) summary of first and last
     readings, the last reading before and the first reading after each touched
-    hour; it re-judges its readings and their successors and logs one verdict
-    per judged reading (keyed by ``seq``; the newest wins).
+    hour; it re-checks its readings and their successors and logs one decision
+    per rechecked reading (keyed by ``seq``; the newest wins).
     """
     home = out_dir or stream_home(spark, "sensor_jumps", base_dir)
     reading = "struct<ts:bigint,seq:bigint,temperature:double>"
@@ -150,7 +150,7 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
     edges = BatchLog(os.path.join(home, "hour_edges"), _schema(
         ("id", T.StringType()), ("hour", T.LongType()), ("first", T._parse_datatype_string(reading)),
         ("last", T._parse_datatype_string(reading))))
-    verdicts = BatchLog(os.path.join(home, "verdicts"), _schema(
+    decisions = BatchLog(os.path.join(home, "decisions"), _schema(
         ("seq", T.LongType()), ("id", T.StringType()), ("previous", T.DoubleType()), ("current", T.DoubleType()),
         ("alert", T.BooleanType())))
     src = stream_table(spark, base_dir, "sensor_readings", max_files_per_trigger).where(
@@ -179,13 +179,13 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
         ctx = context.join(fresh_seqs, context["seq"] == fresh_seqs["_s"], "left").drop("_s")
         ctx = ctx.withColumn("_prev", F.lag("temperature").over(order)).withColumn(
             "_after_new", F.coalesce(F.lag("_new").over(order), F.lit(False)))
-        judged = ctx.where(F.coalesce(F.col("_new"), F.lit(False)) | F.col("_after_new"))
-        verdicts.write(judged.select(
+        rechecked = ctx.where(F.coalesce(F.col("_new"), F.lit(False)) | F.col("_after_new"))
+        decisions.write(rechecked.select(
             "seq", "id", F.col("_prev").alias("previous"), F.col("temperature").alias("current"),
             F.coalesce(F.abs(F.col("temperature") - F.col("_prev")) >= threshold, F.lit(False)).alias("alert")), bid)
 
     run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    final = verdicts.latest(spark, ["seq"]).where(F.col("alert"))
+    final = decisions.latest(spark, ["seq"]).where(F.col("alert"))
     return final.select("id", "previous", "current", "seq")
 
 
