@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div
-from eventide.operators.scan import CHUNK, OWN, with_halo
+from eventide.operators.scan import CHUNK, OWN, carry, with_chunk, with_halo
 
-# above this many windows per row, "auto" sums panes with a range frame instead
-# of spreading every pane over all its windows; measured on local runs the
-# spread stays faster up to the 720 windows per row of the marketing job
-SPREAD_LIMIT = 4096
+# above this many windows per row, "auto" derives window counts from a running
+# sum of pane entries and exits instead of spreading every pane over all its
+# windows
+SPREAD_LIMIT = 48
 
 
 def _to_ts(units_col: Column, unit: str) -> Column:
@@ -60,9 +60,9 @@ def sliding_counts(df: DataFrame, time_col: str, size: int, slide: int, keys: Se
 
     ``method`` picks how pane counts become window counts: ``"spread"`` sends
     every pane to each of its windows and sums (cheap for a few windows per
-    row); ``"frame"`` emits each window end once and sums its panes with a
-    range frame (cheap for many windows per row); ``"auto"`` chooses by the
-    number of windows per row.
+    row); ``"delta"`` runs a sum over pane entries and exits and emits each
+    window end once (work grows with panes plus output, not panes times
+    windows); ``"auto"`` chooses by the number of windows per row.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
@@ -73,35 +73,66 @@ def sliding_counts(df: DataFrame, time_col: str, size: int, slide: int, keys: Se
         .groupBy(*keys, floor_div(time_col, slide).alias("_pane"))
         .agg(F.sum(value).alias("_n"))
     )
-    if method == "frame" or (method == "auto" and per_window > SPREAD_LIMIT):
-        sums = _frame_sums(panes, list(keys), per_window)
+    if method == "delta" or (method == "auto" and per_window > SPREAD_LIMIT):
+        sums = _delta_sums(panes, list(keys), per_window)
     else:
-        spread = panes.select(
-            *keys, "_n", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window)).alias("_end")
-        )
-        sums = spread.groupBy(*keys, "_end").agg(F.sum("_n").alias("_sum"))
+        sums = _spread_sums(panes, list(keys), per_window)
     return sums.select(*keys, _to_ts(F.col("_end") * F.lit(slide), unit).alias("window_end"),
                        F.col("_sum").alias(count_col))
 
 
-def _frame_sums(panes: DataFrame, keys: list[str], per_window: int) -> DataFrame:
-    """Window sums from pane sums without spreading panes.
+def _spread_sums(panes: DataFrame, keys: list[str], per_window: int, blocks_per_window: int = 8) -> DataFrame:
+    """Window sums by spreading each pane total over its windows.
 
-    A pane ``p`` owns the window ends ``p+1 .. min(p + per_window, next pane)``,
-    so every non-empty window end is generated exactly once.  The end row then
-    sums the panes in ``[end - per_window, end - 1]`` with a range frame.  Both
-    steps run on ``(key, pane chunk)`` partitions with halo copies, so a key's
-    panes are spread over many tasks.
+    Pane totals (small) are shuffled once, by key and block of window ends; a
+    pane goes to the one or two blocks its windows end in.  The spread and the
+    sum then run inside each partition: the ``per_window``-fold rows never
+    cross a shuffle, and the sum needs no further exchange because its keys
+    include the partitioning columns.
+    """
+    block = per_window * blocks_per_window
+    first = floor_div(F.col("_pane") + 1, block)
+    last = floor_div(F.col("_pane") + per_window, block)
+    placed = panes.select(*keys, "_pane", "_n", F.explode(F.sequence(first, last)).alias("_blk"))
+    placed = placed.repartition(*[F.col(k) for k in keys], F.col("_blk"))
+    lo = F.greatest(F.col("_pane") + 1, F.col("_blk") * block)
+    hi = F.least(F.col("_pane") + per_window, (F.col("_blk") + 1) * block - 1)
+    spread = placed.select(*keys, "_blk", "_n", F.explode(F.sequence(lo, hi)).alias("_end"))
+    return spread.groupBy(*keys, "_blk", "_end").agg(F.sum("_n").alias("_sum")).drop("_blk")
+
+
+def window_sums_from_panes(panes: DataFrame, keys: list[str], per_window: int,
+                           first: Column | None = None) -> DataFrame:
+    """``keys, _end, _sum`` from pane totals ``keys, _pane, _n`` (see ``_delta_sums``)."""
+    return _delta_sums(panes, keys, per_window, first)
+
+
+def _delta_sums(panes: DataFrame, keys: list[str], per_window: int, first: Column | None = None) -> DataFrame:
+    """Window sums from a running sum of pane entries and exits.
+
+    Pane ``p`` enters the windows ending at ``p + 1`` and leaves those ending
+    after ``p + per_window``.  Summing ``+n`` at ``p + 1`` and ``-n`` at
+    ``p + per_window + 1`` in order gives every window's total; between two
+    consecutive event positions the total is constant, so each positive
+    segment expands straight into its window ends.  The running sum is taken
+    per (key, chunk of positions) and completed with earlier chunks' sums, and
+    a positive segment always ends within ``per_window`` (at an exit), which a
+    look-ahead halo covers.  ``first`` overrides the first window end a pane
+    enters (default ``_pane + 1``), for rows that are too late for their
+    earliest windows.
     """
     width = per_window * 16
-    ahead = with_halo(panes, "_pane", width, lookahead=per_window)
-    nxt = F.lead("_pane").over(Window.partitionBy(*keys, CHUNK).orderBy("_pane"))
-    owners = ahead.withColumn("_next", nxt).where(F.col(OWN))
-    last_end = F.least(F.col("_pane") + per_window, F.coalesce(F.col("_next"), F.col("_pane") + per_window))
-    ends = owners.select(*keys, F.explode(F.sequence(F.col("_pane") + 1, last_end)).alias("_end")).select(
-        *keys, (F.col("_end") - 1).alias("_pos"), F.lit(0).cast("long").alias("_n"), F.lit(True).alias("_is_end"))
-    rows = panes.select(*keys, F.col("_pane").alias("_pos"), "_n", F.lit(False).alias("_is_end")).unionByName(ends)
-    behind = with_halo(rows, "_pos", width, lookback=per_window - 1)
-    frame = Window.partitionBy(*keys, CHUNK).orderBy("_pos").rangeBetween(-(per_window - 1), 0)
-    summed = behind.withColumn("_sum", F.sum("_n").over(frame)).where(F.col(OWN) & F.col("_is_end"))
-    return summed.select(*keys, (F.col("_pos") + 1).alias("_end"), "_sum")
+    start = F.col("_pane") + 1 if first is None else first
+    enters = panes.select(*keys, start.alias("_pos"), F.col("_n").alias("_d"))
+    exits = panes.select(*keys, (F.col("_pane") + per_window + 1).alias("_pos"), (-F.col("_n")).alias("_d"))
+    deltas = enters.unionByName(exits).groupBy(*keys, "_pos").agg(F.sum("_d").alias("_d"))
+    c = with_chunk(deltas, "_pos", width)
+    upto = Window.partitionBy(*keys, CHUNK).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    c = c.withColumn("_local", F.sum("_d").over(upto))
+    c = carry(c, keys, F.sum("_d"), "sum", "_before")
+    c = c.select(*keys, "_pos", (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))).alias("_value"))
+    h = with_halo(c, "_pos", width, lookahead=per_window)
+    nxt = F.lead("_pos").over(Window.partitionBy(*keys, CHUNK).orderBy("_pos"))
+    segs = h.withColumn("_next", nxt).where(F.col(OWN) & (F.col("_value") > 0))
+    last = F.coalesce(F.col("_next"), F.col("_pos") + 1) - 1
+    return segs.select(*keys, F.explode(F.sequence(F.col("_pos"), last)).alias("_end"), F.col("_value").alias("_sum"))
