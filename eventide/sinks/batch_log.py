@@ -34,7 +34,11 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows, replacing an earlier attempt of the same batch."""
-        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite")
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.partition_by:
+            # one writer per partition value, so a batch adds one file per partition
+            rows = rows.repartition(*[F.col(c) for c in self.partition_by])
+        writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))

@@ -84,11 +84,14 @@ def near_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str], time_co
     return _null_safe_semi(tagged, spread, list(keys) + ["_b"]).drop("_b")
 
 
-def _hours(batch: DataFrame, time_col: str, back: int, ahead: int) -> list[int]:
-    """The event hours a batch's neighbourhoods can touch (a short list per batch)."""
-    lo = floor_div(F.col(time_col) - back, 3600)
-    hi = floor_div(F.col(time_col) + ahead, 3600)
-    spans = batch.select(F.explode(F.sequence(lo, hi)).alias("h")).distinct()
+DAY = 86_400
+
+
+def _days(batch: DataFrame, time_col: str, back: int, ahead: int) -> list[int]:
+    """The event days a batch's neighbourhoods can touch (a short list per batch)."""
+    lo = floor_div(F.col(time_col) - back, DAY)
+    hi = floor_div(F.col(time_col) + ahead, DAY)
+    spans = batch.select(F.explode(F.sequence(lo, hi)).alias("d")).distinct()
     return [r[0] for r in spans.collect()]
 
 
@@ -100,12 +103,12 @@ def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
     ``within`` seconds after it, and each decision looks at most ``within``
     seconds back.  So a batch re-checks the rows within ``within`` after its own
     rows, reading only history within ``2 * within`` of them (history is
-    partitioned by event hour), and logs one decision per rechecked row, keyed by
+    partitioned by event day), and logs one decision per rechecked row, keyed by
     ``seq``; the newest decision of a row wins.
     """
     home = out_dir or stream_home(spark, "login_fail", base_dir)
-    hist_schema = T.StructType(SCHEMAS["login_events"].fields + [T.StructField("hour", T.LongType())])
-    history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["hour"])
+    hist_schema = T.StructType(SCHEMAS["login_events"].fields + [T.StructField("day", T.LongType())])
+    history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["day"])
     decisions = BatchLog(os.path.join(home, "decisions"), _schema(
         ("seq", T.LongType()), ("user_id", T.LongType()), ("first_fail_time", T.LongType()),
         ("last_fail_time", T.LongType()), ("warning_msg", T.StringType()), ("warn", T.BooleanType())))
@@ -113,11 +116,11 @@ def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
         F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
     def batch(df: DataFrame, bid: int) -> None:
-        history.write(df.withColumn("hour", floor_div("ts", 3600)), bid)
-        fresh = history.read(spark).where(F.col("batch_id") == bid).drop("batch_id", "hour")
-        hours = _hours(fresh, "ts", 2 * within, 2 * within)
-        past = history.read(spark).where(F.col("hour").isin(hours) & (F.col("batch_id") <= bid)).drop(
-            "batch_id", "hour")
+        history.write(df.withColumn("day", floor_div("ts", DAY)), bid)
+        fresh = history.read(spark).where(F.col("batch_id") == bid).drop("batch_id", "day")
+        days = _days(fresh, "ts", 2 * within, 2 * within)
+        past = history.read(spark).where(F.col("day").isin(days) & (F.col("batch_id") <= bid)).drop(
+            "batch_id", "day")
         context = near_rows(past, fresh, ["user_id"], "ts", 2 * within, 2 * within, within)
         rechecked = near_rows(context, fresh, ["user_id"], "ts", 0, within, within)
         warnings = logins.fail_pairs_from(context, within)
@@ -138,15 +141,15 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     A new reading changes the decision on itself and on the sensor's next
     reading.  A batch therefore reads the history of its sensors in the event
-    hours it touches, plus, from a per-(sensor, hour) summary of first and last
+    hours it touches (history is partitioned by event day), plus, from a per-(sensor, hour) summary of first and last
     readings, the last reading before and the first reading after each touched
     hour; it re-checks its readings and their successors and logs one decision
     per rechecked reading (keyed by ``seq``; the newest wins).
     """
     home = out_dir or stream_home(spark, "sensor_jumps", base_dir)
     reading = "struct<ts:bigint,seq:bigint,temperature:double>"
-    hist_schema = T.StructType(SCHEMAS["sensor_readings"].fields + [T.StructField("hour", T.LongType())])
-    history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["hour"])
+    hist_schema = T.StructType(SCHEMAS["sensor_readings"].fields + [T.StructField("day", T.LongType())])
+    history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["day"])
     edges = BatchLog(os.path.join(home, "hour_edges"), _schema(
         ("id", T.StringType()), ("hour", T.LongType()), ("first", T._parse_datatype_string(reading)),
         ("last", T._parse_datatype_string(reading))))
@@ -158,14 +161,15 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
     rec = F.struct("ts", "seq", "temperature")
 
     def batch(df: DataFrame, bid: int) -> None:
-        rows = df.withColumn("hour", floor_div("ts", 3600))
-        history.write(rows, bid)
-        edges.write(rows.groupBy("id", "hour").agg(F.min(rec).alias("first"), F.max(rec).alias("last")), bid)
-        fresh = history.read(spark).where(F.col("batch_id") == bid).drop("batch_id")
+        history.write(df.withColumn("day", floor_div("ts", DAY)), bid)
+        fresh = history.read(spark).where(F.col("batch_id") == bid).drop("batch_id").withColumn(
+            "hour", floor_div("ts", 3600))
+        edges.write(fresh.groupBy("id", "hour").agg(F.min(rec).alias("first"), F.max(rec).alias("last")), bid)
         touched = fresh.select("id", "hour").distinct()
-        hours = [r[0] for r in touched.select("hour").distinct().collect()]  # event hours of one batch
-        core = _null_safe_semi(history.read(spark).where(F.col("hour").isin(hours) & (F.col("batch_id") <= bid)),
-                               touched, ["id", "hour"]).select("id", "ts", "seq", "temperature")
+        days = [r[0] for r in fresh.select("day").distinct().collect()]  # event days of one batch
+        past = history.read(spark).where(F.col("day").isin(days) & (F.col("batch_id") <= bid)).withColumn(
+            "hour", floor_div("ts", 3600))
+        core = _null_safe_semi(past, touched, ["id", "hour"]).select("id", "ts", "seq", "temperature")
         merged = _null_safe_semi(edges.read(spark).where(F.col("batch_id") <= bid), touched.select("id"), ["id"]) \
             .groupBy("id", "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         by_hour = Window.partitionBy("id").orderBy("hour")
