@@ -35,12 +35,22 @@ def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_items_from(read_table(spark, base_dir, "user_behavior"))
 
 
+# Hot items in SQL over the named view: counts per five-minute pane first (so a
+# hot item collapses before anything fans out), then each pane total joins the
+# twelve one-hour windows that contain it, then the top five per window end.
 HOT_ITEMS_VIEW_SQL = """
-SELECT window_end, CAST(rn AS INT) AS rank, item_id, cnt FROM (
-  SELECT window.end AS window_end, item_id, COUNT(*) AS cnt,
-         ROW_NUMBER() OVER (PARTITION BY window.end ORDER BY COUNT(*) DESC, item_id) AS rn
-  FROM {view}
-  GROUP BY window(event_time, '1 hour', '5 minutes'), item_id
+WITH panes AS (
+  SELECT item_id, floor(unix_seconds(event_time) / 300) AS pane, COUNT(*) AS n
+  FROM {view} GROUP BY item_id, floor(unix_seconds(event_time) / 300)
+), windows AS (
+  SELECT item_id, explode(sequence(pane + 1, pane + 12)) AS end_pane, n FROM panes
+), counts AS (
+  SELECT end_pane, item_id, SUM(n) AS cnt FROM windows GROUP BY end_pane, item_id
+)
+SELECT timestamp_seconds(end_pane * 300) AS window_end, CAST(rn AS INT) AS rank, item_id, cnt FROM (
+  SELECT end_pane, item_id, cnt,
+         ROW_NUMBER() OVER (PARTITION BY end_pane ORDER BY cnt DESC, item_id) AS rn
+  FROM counts
 ) WHERE rn <= 5
 """
 
