@@ -271,10 +271,12 @@ def order_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
         before = ticks.where(F.col("batch_id") < bid).agg(F.max("t")).first()[0]
         now = ticks.agg(F.max("t")).first()[0]
         merged = firsts.read(spark).where(F.col("batch_id") <= bid)
-        # orders touched by this batch, plus created orders whose deadline this batch's clock passed
+        # orders touched by this batch, plus created orders whose deadline this batch's clock passed;
+        # the log is partitioned by deadline day, so only the days between the two clocks are read
         due = merged.where(F.col("c").isNotNull() & (F.col("c") + deadline <= F.lit(now)))
         if before is not None:
-            due = due.where(F.col("c") + deadline > F.lit(before))
+            due = due.where(F.col("deadline_day").between(before // 86400, now // 86400)
+                            & (F.col("c") + deadline > F.lit(before)))
         touched = inc.select("order_id").unionByName(due.select("order_id")).distinct()
         totals = _null_safe_semi(merged, touched, ["order_id"]).groupBy("order_id").agg(
             F.min("c").alias("c"), F.min("p").alias("p"))
