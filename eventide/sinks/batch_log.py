@@ -43,31 +43,82 @@ class BatchLog:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All logged rows with their ``batch_id`` (empty before the first batch)."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+    @property
+    def _full(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+
+    def _read_folder(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            return spark.read.schema(full).parquet(self.path)
-        except Exception as err:  # no batch written yet
+            return spark.read.schema(schema).parquet(path)
+        except Exception as err:  # nothing written there yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-                return spark.createDataFrame([], full)
+                return None
             raise
 
-    def totals(self, spark: SparkSession, keys: Sequence[str], measures: dict[str, str]) -> DataFrame:
+    def snapshot_upto(self, spark: SparkSession) -> int | None:
+        """Batch id covered by the newest completed snapshot, if any."""
+        marks = self._read_folder(spark, self.path + "_marks", T.StructType([T.StructField("upto", T.LongType())]))
+        return None if marks is None else marks.agg(F.max("upto")).first()[0]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All logged rows with their ``batch_id`` (empty before the first batch)."""
+        upto = self.snapshot_upto(spark)
+        batches = self._read_folder(spark, self.path, self._full)
+        if batches is None:
+            batches = spark.createDataFrame([], self._full)
+        if upto is None:
+            return batches
+        snap = spark.read.schema(self.schema).parquet(os.path.join(self.path + "_snapshots", f"upto={upto}"))
+        return snap.withColumn(BATCH, F.lit(upto).cast("long")).unionByName(batches.where(F.col(BATCH) > upto))
+
+    def compact(self, spark: SparkSession, upto: int, merged: DataFrame) -> None:
+        """Record ``merged`` (this log's merge over batches ``<= upto``) as a snapshot."""
+        folder = os.path.join(self.path + "_snapshots", f"upto={upto}")
+        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
+        mark = spark.createDataFrame([(upto,)], "upto long")
+        mark.write.mode("overwrite").parquet(os.path.join(self.path + "_marks", f"mark={upto}"))
+
+    def totals(self, spark: SparkSession, keys: Sequence[str], measures: dict[str, str],
+               rows: DataFrame | None = None) -> DataFrame:
         """Per key, ``measures`` (column -> ``sum`` / ``min`` / ``max``) over all batches."""
         aggs = [getattr(F, how)(c).alias(c) for c, how in measures.items()]
-        return self.read(spark).groupBy(*keys).agg(*aggs)
+        rows = self.read(spark) if rows is None else rows
+        return rows.groupBy(*keys).agg(*aggs)
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str] = (),
+               rows: DataFrame | None = None) -> DataFrame:
         """Per key, the row with the highest ``(order..., batch_id)``."""
-        rows = self.read(spark)
+        rows = self.read(spark) if rows is None else rows
         others = [c for c in self.schema.fieldNames() if c not in keys]
         rank_key: Column = F.struct(*[F.col(c) for c in order], F.col(BATCH))
         best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), rank_key).alias("_w"))
         return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
 
-    def latest_group(self, spark: SparkSession, group: Sequence[str]) -> DataFrame:
+    def latest_group(self, spark: SparkSession, group: Sequence[str], rows: DataFrame | None = None) -> DataFrame:
         """Per group, the rows written by the newest batch that wrote the group."""
-        rows = self.read(spark)
+        rows = self.read(spark) if rows is None else rows
         newest = F.max(BATCH).over(Window.partitionBy(*group))
         return rows.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH)
+
+
+COMPACT_EVERY = 50
+
+
+def due(batch_id: int, every: int | None) -> bool:
+    """Whether a job compacts its logs after ``batch_id``."""
+    return bool(every) and batch_id % every == every - 1
+
+
+def compact_totals(log: BatchLog, spark: SparkSession, bid: int, keys: Sequence[str], measures: dict[str, str]) -> None:
+    rows = log.read(spark).where(F.col(BATCH) <= bid)
+    log.compact(spark, bid, log.totals(spark, keys, measures, rows))
+
+
+def compact_latest(log: BatchLog, spark: SparkSession, bid: int, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+    rows = log.read(spark).where(F.col(BATCH) <= bid)
+    log.compact(spark, bid, log.latest(spark, keys, order, rows))
+
+
+def compact_groups(log: BatchLog, spark: SparkSession, bid: int, group: Sequence[str]) -> None:
+    rows = log.read(spark).where(F.col(BATCH) <= bid)
+    log.compact(spark, bid, log.latest_group(spark, group, rows))

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import floor_div
 from eventide.plans import ads, logins, orders, sensors
-from eventide.sinks.batch_log import BatchLog
+from eventide.sinks.batch_log import COMPACT_EVERY, BatchLog, compact_groups, compact_latest, due
 from eventide.sources.tables import SCHEMAS, stream_table
 from eventide.streaming.runner import run_until_drained, stream_home
 
@@ -63,6 +63,8 @@ class KeyedRecompute:
                                          else F.lit(None).cast(f.dataType))
         res = results.withColumn(MARK, F.lit(False)).select(*self.results.schema.fieldNames())
         self.results.write(res.unionByName(marks.select(*self.results.schema.fieldNames())), bid)
+        if due(bid, COMPACT_EVERY):
+            compact_groups(self.results, spark, bid, self.keys)
 
     def final(self, spark: SparkSession) -> DataFrame:
         return self.results.latest_group(spark, self.keys).where(~F.col(MARK)).drop(MARK)
@@ -127,6 +129,8 @@ def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
         out = rechecked.select("seq", "user_id").join(warnings.drop("user_id"), "seq", "left").withColumn(
             "warn", F.col("warning_msg").isNotNull())
         decisions.write(out, bid)
+        if due(bid, COMPACT_EVERY):
+            compact_latest(decisions, spark, bid, ["seq"])
 
     run_until_drained(src, batch, os.path.join(home, "checkpoint"))
     final = decisions.latest(spark, ["seq"]).where(F.col("warn"))
@@ -187,6 +191,8 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
         decisions.write(rechecked.select(
             "seq", "id", F.col("_prev").alias("previous"), F.col("temperature").alias("current"),
             F.coalesce(F.abs(F.col("temperature") - F.col("_prev")) >= threshold, F.lit(False)).alias("alert")), bid)
+        if due(bid, COMPACT_EVERY):
+            compact_latest(decisions, spark, bid, ["seq"])
 
     run_until_drained(src, batch, os.path.join(home, "checkpoint"))
     final = decisions.latest(spark, ["seq"]).where(F.col("alert"))

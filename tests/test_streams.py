@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, TimestampType
+
 from eventide.plans import ads, changes, logins, orders, sensors, traffic
 from eventide.sinks.batch_log import BatchLog
 from eventide.streaming import detectors, tables, traffic as stream_traffic
@@ -14,6 +16,9 @@ from tests.conftest import data_root
 from tests.tables import split_table
 
 
+T_TS, T_L = TimestampType(), LongType()
+
+
 def _comparable(df):
     from pyspark.sql import types as T
 
@@ -102,3 +107,30 @@ def test_top_n_changelog_replays_to_the_ranking(spark, cut_dir, tmp_path):
     # each retract removes a row added by an earlier batch; what remains is the final ranking
     final = adds.drop("batch_id").exceptAll(retracts.drop("batch_id"))
     same(final, traffic.hot_items(spark, cut_dir))
+
+
+def test_compacted_logs_read_the_same(spark, cut_dir, tmp_path):
+    got = stream_traffic.page_views_stream(spark, cut_dir, out_dir=str(tmp_path / "pv"), max_files_per_trigger=1,
+                                           compact_every=2)
+    same(got, traffic.page_views(spark, cut_dir))
+    log = BatchLog(str(tmp_path / "pv" / "counts"), stream_traffic._schema(("window_end", T_TS), ("cnt", T_L)))
+    assert log.snapshot_upto(spark) == 3
+
+
+def test_compacted_latest_and_groups(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from eventide.sinks.batch_log import compact_groups, compact_latest
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = BatchLog(str(tmp_path / "latest"), schema)
+    log.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    log.write(spark.createDataFrame([("a", 3)], schema), 1)
+    compact_latest(log, spark, 1, ["k"])
+    log.write(spark.createDataFrame([("b", 4)], schema), 2)
+    assert sorted(map(tuple, log.latest(spark, ["k"]).collect())) == [("a", 3), ("b", 4)]
+    groups = BatchLog(str(tmp_path / "groups"), schema)
+    groups.write(spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], schema), 0)
+    groups.write(spark.createDataFrame([("a", 7)], schema), 1)
+    compact_groups(groups, spark, 1, ["k"])
+    assert sorted(map(tuple, groups.latest_group(spark, ["k"]).collect())) == [("a", 7), ("b", 5)]
