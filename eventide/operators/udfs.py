@@ -164,6 +164,20 @@ def keyed_process(stream: DataFrame, keys: Sequence[str], time_col: str, fn: Key
         run, out_schema, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def grouped_aggregate(fn: Callable[[pd.Series], Any], return_type: T.DataType) -> Callable:
+    """Turn ``fn(values) -> scalar`` into a grouped aggregate usable in
+    ``groupBy(...).agg(...)`` and over windows; values arrive as Arrow batches."""
+    return F.pandas_udf(fn, return_type)
+
+
+def _long_sum(values: pd.Series) -> int:
+    return int(values.dropna().astype("int64").sum())
+
+
+# Example caller aggregate: a 64-bit sum of whole numbers.
+long_sum = grouped_aggregate(_long_sum, T.LongType())
+
+
 def rows_from_values(spark: SparkSession, values: Iterable[Any], schema: T.StructType | str) -> DataFrame:
     """A table from values held by the job: scalars, tuples, dicts (records) or
     map entries (``dict.items()``)."""

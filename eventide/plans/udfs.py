@@ -19,7 +19,7 @@ from eventide.operators.udfs import (
 )
 from eventide.plans.topics import people_rows, topic
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import stream_home
+from eventide.streaming.runner import stream_home, with_event_time
 
 ship_by_value(__name__)
 
@@ -118,7 +118,7 @@ def keyed_process(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Login events through a keyed process function with state and event-time timers."""
     home = out_dir or stream_home(spark, "keyed_process", base_dir)
     src = stream_table(spark, base_dir, "login_events").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    timed = src.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "3 seconds")
+    timed = with_event_time(src, "ts", disorder="3 seconds")
     out = ext.keyed_process(timed.select("user_id", "event_time", "ts", "login_state"), ["user_id"], "event_time",
                         FailBurstWarning(),
                         "user_id long, first_fail_time long, last_fail_time long, warning_msg string")

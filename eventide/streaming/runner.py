@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.session import scratch_path
@@ -22,6 +23,18 @@ def stream_home(spark: SparkSession, job: str, base_dir: str) -> str:
     return scratch_path(spark, "streams", f"{job}-{tag}")
 
 
+def with_event_time(stream: DataFrame, ts_col: str, unit: str = "s", disorder: str = "1 millisecond",
+                    name: str = "event_time") -> DataFrame:
+    """Add an event-time column from epoch ``ts_col`` and track a watermark.
+
+    ``disorder`` is how far behind the largest time seen a row may still
+    arrive: ``"1 millisecond"`` for input in time order, a few seconds for
+    bounded disorder.
+    """
+    to_ts = F.timestamp_seconds if unit == "s" else F.timestamp_millis
+    return stream.withColumn(name, to_ts(F.col(ts_col))).withWatermark(name, disorder)
+
+
 def start(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, name: str | None = None,
           interval: str | None = "1 second") -> StreamingQuery:
     """Start a continuous query; the checkpoint (its restart point) is written

@@ -74,3 +74,20 @@ def test_approximate_visitors_within_bound(spark, sf001):
     assert j.where("uv is null or uv_estimate is null").count() == 0
     over = j.where("abs(uv_estimate - uv) > greatest(0.05 * uv, CASE WHEN uv < 20 THEN 1 ELSE 0 END)")
     assert over.count() == 0
+
+
+def test_grouped_aggregate_matches_builtin(spark, sf001):
+    from eventide.operators.udfs import long_sum
+
+    rows = spark.read.parquet(f"{sf001}/sensor_readings.parquet").where("ts is not null")
+    got = rows.groupBy("id").agg(long_sum("ts").alias("s"))
+    want = rows.groupBy("id").agg(F.sum("ts").alias("s"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_event_time_helper(spark, tmp_path):
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.runner import with_event_time
+
+    stream = with_event_time(stream_table(spark, str(tmp_path), "login_events"), "ts", disorder="3 seconds")
+    assert stream.isStreaming and "event_time" in stream.columns
