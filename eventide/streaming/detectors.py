@@ -298,17 +298,30 @@ def order_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def payment_reconcile_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, before: int = 3,
+                             after: int = 5) -> DataFrame:
     """Reconciliation over payments and receipts read as two streams (merged
-    into one tagged stream).  Each batch re-reconciles the transaction ids it
-    touched from their history, so a receipt arriving after its payment was
-    reported unmatched replaces that report with the matched pair."""
+    into one tagged stream).
+
+    A new row can only change rows of its transaction lying within
+    ``before + after`` seconds of it.  Each batch reads the history (partitioned
+    by event day) within twice that reach of its rows, groups identical rows
+    with their multiplicity, and rewrites the results of the affected payment
+    and receipt identities: a payment's matched pairs or its unmatched row, a
+    receipt's unmatched row.  A receipt arriving after its payment was reported
+    unmatched thus replaces that report with the matched pair.
+    """
+    reach = before + after
     home = out_dir or stream_home(spark, "payment_reconcile", base_dir)
     hist_schema = _schema(("side", T.StringType()), ("order_id", T.LongType()), ("tx_id", T.StringType()),
-                          ("ts", T.LongType()), ("pay_channel", T.StringType()))
-    res_schema = _schema(("status", T.StringType()), ("order_id", T.LongType()), ("tx_id", T.StringType()),
-                         ("pay_ts", T.LongType()), ("receipt_ts", T.LongType()), ("pay_channel", T.StringType()))
-    job = KeyedRecompute(home, hist_schema, res_schema, ["tx_id"])
+                          ("ts", T.LongType()), ("pay_channel", T.StringType()), ("day", T.LongType()))
+    history = BatchLog(os.path.join(home, "history"), hist_schema, partition_by=["day"])
+    ident = ["side", "tx_id", "ts", "order_id", "pay_channel"]
+    res_schema = _schema(("side", T.StringType()), ("tx_id", T.StringType()), ("ts", T.LongType()),
+                         ("order_id", T.LongType()), ("pay_channel", T.StringType()), ("status", T.StringType()),
+                         ("pay_ts", T.LongType()), ("receipt_ts", T.LongType()),
+                         ("pair_channel", T.StringType()), ("pair_order", T.LongType()))
+    job = KeyedRecompute(home, hist_schema, res_schema, ident)
     pays = stream_table(spark, base_dir, "order_events", max_files_per_trigger).where(
         (F.col("event_type") == "pay") & F.col("ts").isNotNull() & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
     ).select(F.lit("pay").alias("side"), "order_id", "tx_id", "ts", F.lit(None).cast("string").alias("pay_channel"))
@@ -316,13 +329,35 @@ def payment_reconcile_stream(spark: SparkSession, base_dir: str, out_dir: str |
         F.lit("receipt").alias("side"), F.lit(None).cast("long").alias("order_id"), "tx_id", "ts", "pay_channel")
 
     def batch(df: DataFrame, bid: int) -> None:
-        job.history.write(df, bid)
-        touched = df.select("tx_id").distinct()
-        rows = _null_safe_semi(job.history.read(spark).where(F.col("batch_id") <= bid), touched, ["tx_id"])
-        p = rows.where(F.col("side") == "pay").select("order_id", "tx_id", F.col("ts").alias("pay_ts"))
-        r = rows.where(F.col("side") == "receipt").select(F.col("tx_id").alias("r_tx_id"),
-                                                           F.col("ts").alias("receipt_ts"), "pay_channel")
-        job.write_results(spark, touched, orders.reconcile_from(p, r), bid)
+        history.write(df.withColumn("day", floor_div("ts", DAY)), bid)
+        fresh = history.read(spark).where(F.col("batch_id") == bid).drop("batch_id", "day")
+        days = _days(fresh, "ts", 2 * reach, 2 * reach)
+        past = history.read(spark).where(F.col("day").isin(days) & (F.col("batch_id") <= bid)).drop("batch_id", "day")
+        context = near_rows(past, fresh, ["tx_id"], "ts", 2 * reach, 2 * reach, reach)
+        affected = near_rows(context, fresh, ["tx_id"], "ts", reach, reach, reach).select(*ident).distinct()
+        p = context.where(F.col("side") == "pay").groupBy("order_id", "tx_id", "ts").agg(F.count(F.lit(1)).alias("m"))
+        r = context.where(F.col("side") == "receipt").groupBy("tx_id", "ts", "pay_channel").agg(
+            F.count(F.lit(1)).alias("k"))
+        pr = p.alias("p").join(r.alias("r"), (F.col("p.tx_id") == F.col("r.tx_id")) & F.col("r.ts").between(
+            F.col("p.ts") - before, F.col("p.ts") + after), "full_outer")
+        pay_side = pr.where(F.col("p.ts").isNotNull()).select(
+            F.lit("pay").alias("side"), F.col("p.tx_id").alias("tx_id"), F.col("p.ts").alias("ts"),
+            F.col("p.order_id").alias("order_id"), F.lit(None).cast("string").alias("pay_channel"),
+            F.when(F.col("r.ts").isNotNull(), "matched-pays").otherwise("unmatched-pays").alias("status"),
+            F.col("p.ts").alias("pay_ts"), F.col("r.ts").alias("receipt_ts"), F.col("r.pay_channel").alias("pair_channel"),
+            F.col("p.order_id").alias("pair_order"),
+            (F.col("m") * F.coalesce(F.col("k"), F.lit(1))).alias("_copies"))
+        rec_side = pr.where(F.col("p.ts").isNull()).select(
+            F.lit("receipt").alias("side"), F.col("r.tx_id").alias("tx_id"), F.col("r.ts").alias("ts"),
+            F.lit(None).cast("long").alias("order_id"), F.col("r.pay_channel").alias("pay_channel"),
+            F.lit("unmatched-receipts").alias("status"), F.lit(None).cast("long").alias("pay_ts"),
+            F.col("r.ts").alias("receipt_ts"), F.col("r.pay_channel").alias("pair_channel"),
+            F.lit(None).cast("long").alias("pair_order"), F.col("k").alias("_copies"))
+        rows = _null_safe_semi(pay_side.unionByName(rec_side), affected, ident)
+        rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
+        job.write_results(spark, affected, rows, bid)
 
     run_until_drained(pays.unionByName(recs), batch, os.path.join(home, "checkpoint"))
-    return job.final(spark)
+    final = job.final(spark)
+    return final.select("status", F.col("pair_order").alias("order_id"), "tx_id", "pay_ts", "receipt_ts",
+                        F.col("pair_channel").alias("pay_channel"))
