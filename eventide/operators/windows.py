@@ -102,12 +102,19 @@ def _spread_sums(panes: DataFrame, keys: list[str], per_window: int, blocks_per_
 
 
 def window_sums_from_panes(panes: DataFrame, keys: list[str], per_window: int,
-                           first: Column | None = None) -> DataFrame:
-    """``keys, _end, _sum`` from pane totals ``keys, _pane, _n`` (see ``_delta_sums``)."""
-    return _delta_sums(panes, keys, per_window, first)
+                           first: Column | None = None, by_time: bool = False) -> DataFrame:
+    """``keys, _end, _sum`` from pane totals ``keys, _pane, _n`` (see ``_delta_sums``).
+
+    With ``by_time`` the constant-count segments are first moved to partitions
+    by block of window ends (column ``_block``) and expanded there, so a later
+    per-window step partitioned by ``(_block, window)`` needs no shuffle of the
+    expanded rows.
+    """
+    return _delta_sums(panes, keys, per_window, first, by_time)
 
 
-def _delta_sums(panes: DataFrame, keys: list[str], per_window: int, first: Column | None = None) -> DataFrame:
+def _delta_sums(panes: DataFrame, keys: list[str], per_window: int, first: Column | None = None,
+                by_time: bool = False) -> DataFrame:
     """Window sums from a running sum of pane entries and exits.
 
     Pane ``p`` enters the windows ending at ``p + 1`` and leaves those ending
@@ -135,4 +142,14 @@ def _delta_sums(panes: DataFrame, keys: list[str], per_window: int, first: Colum
     nxt = F.lead("_pos").over(Window.partitionBy(*keys, CHUNK).orderBy("_pos"))
     segs = h.withColumn("_next", nxt).where(F.col(OWN) & (F.col("_value") > 0))
     last = F.coalesce(F.col("_next"), F.col("_pos") + 1) - 1
-    return segs.select(*keys, F.explode(F.sequence(F.col("_pos"), last)).alias("_end"), F.col("_value").alias("_sum"))
+    if not by_time:
+        return segs.select(*keys, F.explode(F.sequence(F.col("_pos"), last)).alias("_end"),
+                           F.col("_value").alias("_sum"))
+    # a positive segment is at most per_window long, so it touches at most two blocks
+    span = per_window * 2
+    pieces = segs.select(*keys, "_value", F.col("_pos").alias("_a"), last.alias("_z")).select(
+        "*", F.explode(F.sequence(floor_div("_a", span), floor_div("_z", span))).alias("_block"))
+    pieces = pieces.repartition(F.col("_block"))
+    lo = F.greatest(F.col("_a"), F.col("_block") * span)
+    hi = F.least(F.col("_z"), (F.col("_block") + 1) * span - 1)
+    return pieces.select(*keys, "_block", F.explode(F.sequence(lo, hi)).alias("_end"), F.col("_value").alias("_sum"))
