@@ -16,11 +16,15 @@ from eventide.session import scratch_path
 
 BatchFn = Callable[[DataFrame, int], None]
 
+# Layout version of the checkpoints and result logs under a stream's default
+# folder; a job never resumes from a folder written in another layout.
+LOG_FORMAT = 2
+
 
 def stream_home(spark: SparkSession, job: str, base_dir: str) -> str:
     """Default folder of a streaming job's checkpoint and result logs for one input."""
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return scratch_path(spark, "streams", f"{job}-{tag}")
+    return scratch_path(spark, "streams", f"format-{LOG_FORMAT}", f"{job}-{tag}")
 
 
 def with_event_time(stream: DataFrame, ts_col: str, unit: str = "s", disorder: str = "1 millisecond",
