@@ -134,3 +134,9 @@ def test_compacted_latest_and_groups(spark, tmp_path):
     groups.write(spark.createDataFrame([("a", 7)], schema), 1)
     compact_groups(groups, spark, 1, ["k"])
     assert sorted(map(tuple, groups.latest_group(spark, ["k"]).collect())) == [("a", 7), ("b", 5)]
+
+
+def test_visitor_state_bound_keeps_exact_counts_within_lateness(spark, cut_dir, tmp_path):
+    got = stream_traffic.unique_visitors_stream(spark, cut_dir, out_dir=str(tmp_path / "uv"),
+                                                max_files_per_trigger=1, state_lateness="30 days")
+    same(got, traffic.unique_visitors(spark, cut_dir))
