@@ -4,10 +4,11 @@ Times are whole epoch units (seconds or milliseconds).  A window is
 ``[start, end)``, aligned to the epoch, and is labelled with its end.
 
 Sliding windows are computed from panes: rows are first counted per
-slide-sized pane (a partial aggregate that collapses hot keys map-side), and
-each pane count is then spread over the ``size / slide`` windows that contain
-the pane.  The fan-out thus applies to pre-aggregated panes, whose number is
-bounded by keys x time range / slide, not to raw rows.
+slide-sized pane (a partial aggregate that collapses hot keys map-side).  Pane
+counts then become window counts either by spreading each pane over the
+``size / slide`` windows that contain it, or, for many windows per row, from a
+running sum of pane entries and exits that emits every window end once.
+Either way the work is bounded by keys x time range / slide, not by raw rows.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ def sliding_counts(df: DataFrame, time_col: str, size: int, slide: int, keys: Se
         .groupBy(*keys, floor_div(time_col, slide).alias("_pane"))
         .agg(F.sum(value).alias("_n"))
     )
-    if method == "delta" or (method == "auto" and per_window > SPREAD_LIMIT):
+    # the running-sum method keeps windows whose total is positive, so it needs counts, not weights
+    if method == "delta" or (method == "auto" and weight is None and per_window > SPREAD_LIMIT):
         sums = _delta_sums(panes, list(keys), per_window)
     else:
         sums = _spread_sums(panes, list(keys), per_window)
