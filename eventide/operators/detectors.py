@@ -86,17 +86,22 @@ def failure_bursts(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, i
 
     A failure while no burst is open anchors one over ``[anchor, anchor + span]``;
     failures inside join it, any other row inside cancels it, and the first row
-    after the span closes it.  A gap longer than ``span`` between consecutive
-    rows always separates bursts, so each key's rows are split into runs at such
-    gaps and each run is folded on its own.  Returns ``keys, first_ts,
-    last_ts, fails``.
+    after the span closes it.  No burst is open after a gap longer than
+    ``span`` or after a non-failure row, so each key's rows are split into runs
+    at those points and each run (a stretch of failures, closed by at most one
+    other row) is folded on its own.  Returns ``keys, first_ts, last_ts,
+    fails``.
     """
     base = df.select(*keys, F.col(ts).alias("ts"), F.col(tiebreak).alias("_tb"), is_fail.alias("fail"))
     halo = with_halo(base, "ts", max(chunk_seconds, span), lookback=span)
     w = Window.partitionBy(*keys, CHUNK).orderBy("ts", "_tb")
-    marked = halo.withColumn("_prev_ts", F.lag("ts").over(w)).where(F.col(OWN)).drop(OWN)
+    marked = halo.withColumn("_prev_ts", F.lag("ts").over(w)).withColumn("_prev_fail", F.lag("fail").over(w)) \
+        .where(F.col(OWN)).drop(OWN)
+    # no burst is open after a gap longer than the span, nor after any non-failure row (it either
+    # cancels the open burst or finds none), so a new run starts there; the non-failure row itself
+    # stays with the run it ends, whose last burst it may cancel
     marked = marked.withColumn(
-        "_start", F.when(F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > span),
+        "_start", F.when(F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > span) | ~F.col("_prev_fail"),
                          F.struct("ts", "_tb"))
     )
     w_run = w.rowsBetween(Window.unboundedPreceding, 0)
