@@ -85,3 +85,36 @@ def test_order_status_matches_model(spark, rows):
         want.add((o, state))
     assert got == want
     assert os.path.isdir(base)
+
+
+crossing_events = st.lists(
+    st.tuples(st.integers(1, 2), st.integers(0, 60), st.sampled_from(["fail", "fail", "fail", "success"])),
+    min_size=0, max_size=40)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(crossing_events)
+def test_bursts_across_fold_chunks_match_model(spark, rows):
+    from eventide.operators.detectors import failure_bursts
+
+    df = spark.createDataFrame([(u, T0 + dt, seq, s == "fail") for seq, (u, dt, s) in enumerate(rows)],
+                               "user_id long, ts long, seq long, fail boolean")
+    got = failure_bursts(df, ["user_id"], "ts", "seq", df["fail"], span=2, min_fails=2, fold_seconds=5)
+    got = {(r["user_id"], r["first_fail_time"] if "first_fail_time" in r else r["first_ts"], r["last_ts"])
+           for r in got.collect()}
+    assert got == model_bursts(rows)
+
+
+def test_long_failure_stretch(spark):
+    from eventide.operators.detectors import failure_bursts
+
+    # one failure per second for 200 s, a success at 101 s, then more failures
+    rows = [(1, T0 + t, t, t != 101) for t in range(200)]
+    df = spark.createDataFrame(rows, "user_id long, ts long, seq long, fail boolean")
+    got = sorted((r["first_ts"], r["last_ts"], r["fails"]) for r in
+                 failure_bursts(df, ["user_id"], "ts", "seq", df["fail"], fold_seconds=7).collect())
+    # bursts of three from 0 s; the one at 99 s is cancelled by the success; bursts of three from 102 s,
+    # and a last burst of two that the end of input closes
+    want = sorted([(T0 + t, T0 + t + 2, 3) for t in range(0, 99, 3)] + [(T0 + t, T0 + t + 2, 3)
+                  for t in range(102, 198, 3)] + [(T0 + 198, T0 + 199, 2)])
+    assert got == want
