@@ -248,53 +248,57 @@ def order_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
                         max_files_per_trigger: int | None = None, deadline: int = orders.DEADLINE) -> DataFrame:
     """Order statuses over the order stream.
 
-    Each batch logs its per-order earliest create and pay (merged by ``min``)
-    and its latest event time.  Touched orders get their status from the merged
-    times; a created, unpaid order is reported ``timeout`` once event time
-    passes its deadline (or the input ends), and a later pay corrects it.
+    Spark's streaming aggregation keeps every order's earliest create and pay
+    (checkpointed state) and hands each batch only the orders it changed.
+    Their statuses are logged as of the batch; a created, unpaid order whose
+    deadline is still ahead is logged as pending, partitioned by deadline day.
+    When the event clock (the largest time seen) passes deadlines, the batch
+    reads just those days of the pending log and reports ``timeout`` as of the
+    batch that left the order pending, so any later change of the order wins.
+    The end of input passes every deadline.
     """
     home = out_dir or stream_home(spark, "order_status", base_dir)
-    firsts = BatchLog(os.path.join(home, "firsts"), _schema(
-        ("order_id", T.LongType()), ("c", T.LongType()), ("p", T.LongType()), ("deadline_day", T.LongType())),
-        partition_by=["deadline_day"])
     clock = BatchLog(os.path.join(home, "clock"), _schema(("t", T.LongType())))
-    status = BatchLog(os.path.join(home, "status"), _schema(("order_id", T.LongType()), ("result_state", T.StringType())))
+    pending = BatchLog(os.path.join(home, "pending"), _schema(
+        ("order_id", T.LongType()), ("c", T.LongType()), ("deadline_day", T.LongType())), partition_by=["deadline_day"])
+    status = BatchLog(os.path.join(home, "status"), _schema(
+        ("order_id", T.LongType()), ("result_state", T.StringType()), ("as_of", T.LongType())))
     src = stream_table(spark, base_dir, "order_events", max_files_per_trigger).where(
         F.col("order_id").isNotNull() & F.col("ts").isNotNull())
+    firsts = src.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("c"),
+        F.min(F.when(F.col("event_type") == "pay", F.col("ts"))).alias("p"),
+        F.max("ts").alias("seen"))
 
-    def status_of(merged: DataFrame, now: Column) -> DataFrame:
-        s = orders.order_status_from_firsts(merged, deadline)
-        pending = (F.col("result_state") == orders.TIMEOUT) & (F.col("c") + deadline > now)
-        return s.where(~pending).select("order_id", "result_state")
-
-    def batch(df: DataFrame, bid: int) -> None:
-        inc = df.groupBy("order_id").agg(
-            F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("c"),
-            F.min(F.when(F.col("event_type") == "pay", F.col("ts"))).alias("p"))
-        firsts.write(inc.withColumn("deadline_day", floor_div(F.coalesce("c", "p") + deadline, 86400)), bid)
-        clock.write(df.agg(F.max("ts").alias("t")), bid)
+    def batch(changed: DataFrame, bid: int) -> None:
+        clock.write(changed.agg(F.max("seen").alias("t")), bid)
         ticks = clock.read(spark).where(F.col("batch_id") <= bid)
         before = ticks.where(F.col("batch_id") < bid).agg(F.max("t")).first()[0]
         now = ticks.agg(F.max("t")).first()[0]
-        merged = firsts.read(spark).where(F.col("batch_id") <= bid)
-        # orders touched by this batch, plus created orders whose deadline this batch's clock passed;
-        # the log is partitioned by deadline day, so only the days between the two clocks are read
-        due = merged.where(F.col("c").isNotNull() & (F.col("c") + deadline <= F.lit(now)))
-        if before is not None:
-            due = due.where(F.col("deadline_day").between(before // 86400, now // 86400)
-                            & (F.col("c") + deadline > F.lit(before)))
-        touched = inc.select("order_id").unionByName(due.select("order_id")).distinct()
-        totals = _null_safe_semi(merged, touched, ["order_id"]).groupBy("order_id").agg(
-            F.min("c").alias("c"), F.min("p").alias("p"))
-        status.write(status_of(totals, F.lit(now)), bid)
-
-    run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    # end of input: event time advances past every deadline
-    final_totals = firsts.totals(spark, ["order_id"], {"c": "min", "p": "min"})
-    ended = orders.order_status_from_firsts(final_totals, deadline).select("order_id", "result_state")
-    emitted = status.latest(spark, ["order_id"])
-    return ended.join(emitted.withColumnRenamed("result_state", "_emitted"), "order_id", "left").select(
-        "order_id", F.coalesce("_emitted", "result_state").alias("result_state"))
+        if now is None:
+            return
+        s = orders.order_status_from_firsts(changed, deadline)
+        waiting = (F.col("result_state") == orders.TIMEOUT) & (F.col("c") + deadline > F.lit(now))
+        pending.write(s.where(waiting).select("order_id", "c", floor_div(F.col("c") + deadline, DAY).alias(
+            "deadline_day")), bid)
+        fresh = s.where(~waiting).select("order_id", "result_state", F.lit(bid).cast("long").alias("as_of"))
+        due = spark.createDataFrame([], status.schema)
+        if before is not None and now > before:
+            days = list(range((before + 1) // DAY - 1, now // DAY + 1))  # deadline days the clock crossed
+            due = pending.read(spark).where(
+                F.col("deadline_day").isin(days) & (F.col("batch_id") < bid)
+                & (F.col("c") + deadline > F.lit(before)) & (F.col("c") + deadline <= F.lit(now))
+            ).select("order_id", F.lit(orders.TIMEOUT).alias("result_state"), F.col("batch_id").alias("as_of"))
+        status.write(fresh.unionByName(due), bid)
+
+    run_until_drained(firsts, batch, os.path.join(home, "checkpoint"), output_mode="update")
+    # end of input: every order still pending (no status as of its pending batch or later) times out
+    latest = status.latest(spark, ["order_id"], order=["as_of"]).select("order_id", "result_state", "as_of")
+    waits = pending.read(spark).groupBy("order_id").agg(F.max("batch_id").alias("_pb"))
+    ended = waits.join(latest, "order_id", "full_outer").select(
+        "order_id", F.when(F.col("as_of").isNull() | (F.col("_pb") > F.col("as_of")), F.lit(orders.TIMEOUT))
+        .otherwise(F.col("result_state")).alias("result_state"))
+    return ended
 
 
 def payment_reconcile_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -18,7 +18,7 @@ BatchFn = Callable[[DataFrame, int], None]
 
 # Layout version of the checkpoints and result logs under a stream's default
 # folder; a job never resumes from a folder written in another layout.
-LOG_FORMAT = 2
+LOG_FORMAT = 3
 
 
 def stream_home(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -52,17 +52,18 @@ def start(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, name: str | Non
 
 
 def run_until_drained(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, retries: int = 3,
-                      retry_wait_s: float = 10.0) -> None:
+                      retry_wait_s: float = 10.0, output_mode: str = "append") -> None:
     """Process everything available now, then stop.
 
     After a failure the query is restarted from its checkpoint, up to
     ``retries`` times, ``retry_wait_s`` apart; batches already committed are not
-    repeated and the failed batch is re-run in full.
+    repeated and the failed batch is re-run in full.  ``output_mode`` is
+    ``"update"`` for streams that aggregate with Spark state.
     """
     attempt = 0
     while True:
-        q = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint).trigger(
-            availableNow=True).start()
+        q = stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn).option(
+            "checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             q.awaitTermination()
             return
