@@ -156,9 +156,11 @@ def failure_bursts(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, i
     starts = ", ".join(["cast(null as bigint)"] + [f"_ck * {fold_seconds} - {span - i}" for i in range(span)])
     chunks = rows.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("ts", "_tb", "fail"))).alias("ev")) \
         .withColumn("variants", F.expr(f"transform(array({starts}), a -> {_chunk_fold(span, min_fails)})")).drop("ev")
+    # only each variant's few state fields travel to the per-run stitch; the bursts inside a chunk stay
+    # with the chunk and are picked up by the join below
+    states = F.transform("variants", lambda v: F.struct(*[v[f].alias(f) for f in ("ef", "ea", "el", "xa", "xf", "xl")]))
     per_run = chunks.groupBy(*keys, "_run").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_ck").alias("ck"), F.col("variants").alias("variants"))))
-        .alias("chunks"))
+        F.sort_array(F.collect_list(F.struct(F.col("_ck").alias("ck"), states.alias("variants")))).alias("chunks"))
     stitched = per_run.select(*keys, "_run", F.expr(_stitch(span, fold_seconds, min_fails)).alias("st"))
     crossing = stitched.select(*keys, F.explode("st.emits").alias("b"))
     picks = stitched.select(*keys, "_run", F.explode("st.picks").alias("p")).select(
