@@ -39,3 +39,16 @@ def test_rankings_limit_before_the_shuffle(spark, sf0001):
 def test_order_pay_timeout_has_no_self_join(spark, sf0001):
     plan = plan_of(orders.order_pay_timeout(spark, sf0001))
     assert "Join" not in plan
+
+
+def test_hot_page_counts_are_ranked_where_they_are_expanded(spark, sf0001):
+    plan = pages.hot_pages(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    ranking = plan.split("Generate explode(sequence(greatest(_a")[0]
+    # between the window expansion and the ranking there is only sort, limit and window work
+    assert "Exchange" not in ranking and "WindowGroupLimit" in ranking
+
+
+def test_wide_windows_do_not_spread_panes(spark, sf0001):
+    plan = plan_of(marketing.marketing_by_channel(spark, sf0001))
+    # the spread form would explode sequence(_pane + 1, _pane + 720) for every pane
+    assert "sequence((_pane" not in plan and "sequence(_pos" in plan
