@@ -41,6 +41,7 @@ from eventide.llm.corpus import materialised, read_corpus
 GROUPS = "text_id bigint, at int, lo int, n int, place int, bucket bigint, covered bigint, copies bigint"
 NAMES = [x.split()[0] for x in GROUPS.split(", ")]
 BLOCK = 16
+CONTEXT = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.struct([(c, pa.int64()) for c in ("lo", "n", "copies")]))]
 
 
 def _groups(text_id, at, lo, n, place, bucket, covered, copies) -> pa.RecordBatch:
@@ -81,7 +82,11 @@ def _sorted_out(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _contexts(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes that each open group covers. Copies of a text follow each other, and the first one is enough."""
+    """The bytes that open groups cover, and as ``parts`` the groups that start there.
+
+    Copies of a text follow each other, and the first one is enough. Their
+    strings can have been grouped differently, so several groups may share a start.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -89,15 +94,18 @@ def _contexts(texts: DataFrame, length: int) -> DataFrame:
             for text_id, text, groups in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if text_id == before or not groups:
                     continue
-                before, data = text_id, text.encode()
-                rows = [(text_id, g["lo"], g["n"], g["place"], g["copies"], data[g["lo"] : g["lo"] + g["n"] - 1 + length]) for g in groups]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["text_id", "at", "n", "place", "copies", "data"])
+                before, data, by_start = text_id, text.encode(), {}
+                for g in groups:
+                    by_start.setdefault((g["lo"], g["place"]), []).append({"lo": g["lo"], "n": g["n"], "copies": g["copies"]})
+                rows = [(text_id, lo, place, data[lo : lo + max(p["n"] for p in parts) - 1 + length], parts) for (lo, place), parts in by_start.items()]
+                columns = [pa.array(c, type=k) for c, k in zip(zip(*rows, strict=True), CONTEXT, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["text_id", "at", "place", "data", "parts"])
 
-    return texts.mapInArrow(run, "text_id bigint, at bigint, n bigint, place bigint, copies bigint, data binary")
+    return texts.mapInArrow(run, "text_id bigint, at bigint, place bigint, data binary, parts array<struct<lo: bigint, n: bigint, copies: bigint>>")
 
 
 def _refined(contexts: DataFrame, width: int, length: int) -> DataFrame:
-    """Blocks of ``width`` strings of the contexts' groups, or of their ``parts`` (first string, number, copies)."""
+    """The ``parts`` of contexts (first string, number, copies) in blocks of ``width`` strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,11 +172,10 @@ def without_repeats(docs: DataFrame, result: Callable[[Column], Column], length:
     sharing = found.where("text is not null")
 
     contexts = materialised(_contexts(sharing.where("open is not null").select("text_id", "text", "open"), length), "repeats-contexts")
-    whole = F.array(F.struct(F.col("at").alias("lo"), "n", "copies")).alias("parts")
-    repeated, open_blocks = _sorted_out(_refined(contexts.select("text_id", "at", "place", "data", whole), BLOCK, length))
+    repeated, open_blocks = _sorted_out(_refined(contexts, BLOCK, length))
     marks.append(repeated)
     parts = open_blocks.groupBy("text_id", "at").agg(F.collect_list(F.struct("lo", "n", "copies")).alias("parts"))
-    single = _refined(contexts.drop("copies", "n").join(parts, ["text_id", "at"]), 1, length)
+    single = _refined(contexts.drop("parts").join(parts, ["text_id", "at"]), 1, length)
     marks.append(_sorted_out(single)[0])
 
     every = marks[0].unionByName(marks[1]).unionByName(marks[2])

@@ -56,3 +56,12 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = without_repeats(frame(spark, [(None, text), (None, text), (3, text[50:]), (4, None)]), F.length, 60, 20).collect()
     assert sorted((r.kept, r.n_spans) for r in rows) == [(0, 0), (0, 1), (0, 1), (0, 1)]
     assert without_repeats(frame(spark, []), F.length).count() == 0
+
+
+def test_copies_on_both_sides_of_a_hashed_segment(spark):
+    """Long texts are hashed in segments that cut copies of a text at different places."""
+    base = sentences(3, 30_000, 5000)
+    texts = ["x" * 1000 + base, base, base + "y", base[:150_000] + "#" + base[150_000:], sentences(4, 200)]
+    found = without_repeats(frame(spark, list(enumerate([*texts, texts[1]]))).coalesce(1), lambda kept: kept, 400, 128).collect()
+    expected = dict(enumerate(plain([*texts, texts[1]], 400)))
+    assert {r.doc.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == expected
