@@ -15,7 +15,7 @@ DELIMITERS = "[ ,]"
 
 def strip_trailing_delimiters(value: str | Column) -> Column:
     v = F.col(value) if isinstance(value, str) else value
-    return F.regexp_replace(v, DELIMITERS + "+$", "")
+    return F.regexp_replace(v, DELIMITERS + r"+\z", "")
 
 
 def tokens(value: str | Column) -> Column:

@@ -30,8 +30,7 @@ def millis_to_ts(c: str | Column) -> Column:
 def floor_div(c: str | Column, width: int) -> Column:
     """``floor(c / width)`` as a whole number, exact for any 64-bit epoch value."""
     c = col_of(c).cast("long")
-    q = (c - F.pmod(c, F.lit(width))) / F.lit(width)
-    return q.cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(width)), F.lit(width)).cast("long")
 
 
 def window_end_index(c: str | Column, width: int) -> Column:

@@ -71,7 +71,7 @@ def flatmap_udtf(df: DataFrame, input_col: str, fn: Callable[[Any], Iterable[tup
         def eval(self, value: Any) -> Iterator[tuple]:
             yield from fn(value)
 
-    table_fn = F.udtf(_Flat, returnType=schema)
+    table_fn = F.udtf(_Flat, returnType=schema, useArrow=True)
     out_cols = [f.name for f in T._parse_datatype_string(schema).fields]
     return df.lateralJoin(table_fn(F.col(input_col).outer()).alias("u")).select(
         *[df[c] for c in keep], *[F.col(f"u.{c}") for c in out_cols])
@@ -94,74 +94,76 @@ def apply_per_window(df: DataFrame, keys: Sequence[str], time_col: str, size: st
     return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
 
 
-class TimerContext:
-    """What a keyed process function sees: its state, its timers and the watermark."""
+class KeyedState:
+    """What a keyed function sees of its key: ``values`` to keep, and timers to set or cancel."""
 
-    def __init__(self, state: dict, timers: list[int], watermark_ms: int | None):
-        self.state = state
-        self.timers = timers
-        self.watermark_ms = watermark_ms
+    def __init__(self, values: dict, timers: list[int], clock: int | None, calls: int):
+        self.values, self.timers, self.clock, self.calls = values, set(timers), clock, calls
 
-    def register_timer(self, ts_ms: int) -> None:
-        if ts_ms not in self.timers:
-            self.timers.append(ts_ms)
-            self.timers.sort()
-
-    def delete_timer(self, ts_ms: int) -> None:
-        if ts_ms in self.timers:
-            self.timers.remove(ts_ms)
+    def due(self, time: float) -> Iterator[int]:
+        """Timers up to ``time``, earliest first, including those set meanwhile."""
+        while self.timers and (first := min(self.timers)) <= time:
+            self.timers.remove(first)
+            yield first
 
 
 class KeyedProcessFunction:
-    """Per-key logic: ``process_element`` for each row (in event-time order
-    within a micro-batch) and ``on_timer`` when the watermark passes a timer."""
+    """Per-key logic: ``on_row`` for each row in order, ``on_timer`` for each timer before any later row."""
 
-    def process_element(self, key: tuple, row: dict, ctx: TimerContext) -> Iterable[tuple]:
+    def on_row(self, key: tuple, row: dict, state: KeyedState) -> Iterable[tuple]:
         return ()
 
-    def on_timer(self, key: tuple, ts_ms: int, ctx: TimerContext) -> Iterable[tuple]:
+    def on_timer(self, key: tuple, time: int, state: KeyedState) -> Iterable[tuple]:
         return ()
 
 
-_STATE_SCHEMA = "state STRING, timers STRING"
-
+def keyed_process(stream: DataFrame, keys: Sequence[str], order: Sequence[str], fn: KeyedProcessFunction, schema: str) -> DataFrame:
+    """Run ``fn`` over a stream, each key's rows in the ``order`` of whole-number columns, time first.
 
-def keyed_process(stream: DataFrame, keys: Sequence[str], time_col: str, fn: KeyedProcessFunction,
-                  schema: T.StructType | str) -> DataFrame:
-    """Run ``fn`` per key with JSON-kept state and event-time timers.
+    A key's clock is the time of its latest row. Rows behind it that come with a
+    later batch are not processed and not lost: they are given out as ``late``.
+    Output rows have the columns of ``schema`` and
 
-    ``stream`` must carry a watermark on ``time_col``.  The earliest pending
-    timer is armed as the group's event-time timeout; when it fires, every
-    timer at or before the watermark runs in time order.
+    * ``kind``: ``result``; ``pending``, what the timers would give if the input
+      ended here; or ``late``, with the row as JSON in ``late_row``;
+    * ``calls``: how often the key has had rows. Its newest number tells which
+      pending rows still stand (see ``drained``).
     """
-    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    columns = T._parse_datatype_string(schema).fieldNames()
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame], gs: GroupState) -> Iterator[pd.DataFrame]:
-        if gs.exists:
-            saved, timers = gs.get
-            ctx = TimerContext(json.loads(saved), json.loads(timers), None)
-        else:
-            ctx = TimerContext({}, [], None)
-        wm = gs.getCurrentWatermarkMs()
-        ctx.watermark_ms = wm if wm and wm > 0 else None
+    def run(key: tuple, batches: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
+        state = KeyedState(*json.loads(saved.get[0])) if saved.exists else KeyedState({}, [], None, 0)
+        state.calls += 1
         out: list[tuple] = []
-        if gs.hasTimedOut:
-            while ctx.timers and ctx.watermark_ms is not None and ctx.timers[0] <= ctx.watermark_ms:
-                out.extend(fn.on_timer(key, ctx.timers.pop(0), ctx))
-        else:
-            rows = pd.concat(list(batches), ignore_index=True)
-            for row in rows.sort_values(time_col, kind="stable").to_dict("records"):
-                out.extend(fn.process_element(key, row, ctx))
-        if ctx.state or ctx.timers:
-            gs.update((json.dumps(ctx.state), json.dumps(ctx.timers)))
-            if ctx.timers:
-                gs.setTimeoutTimestamp(max(ctx.timers[0], (ctx.watermark_ms or 0) + 1))
-        else:
-            gs.remove()
-        yield pd.DataFrame(out, columns=out_schema.fieldNames())
+        give = lambda kind, rows: out.extend((*r, kind, state.calls, None) for r in rows)
+        known = state.clock
+        for row in pd.concat(list(batches)).sort_values(list(order), kind="stable").to_dict("records"):
+            time = int(row[order[0]])
+            if known is not None and time < known:
+                out.append((*[None] * len(columns), "late", state.calls, json.dumps(row, default=str)))
+                continue
+            for timer in state.due(time):
+                give("result", fn.on_timer(key, timer, state))
+            give("result", fn.on_row(key, row, state))
+            state.clock = time
+        kept = json.dumps([state.values, sorted(state.timers), state.clock, state.calls])
+        saved.update((kept,))
+        ahead = KeyedState(*json.loads(kept))
+        for timer in ahead.due(float("inf")):
+            give("pending", fn.on_timer(key, timer, ahead))
+        if not any(r[-3] == "pending" for r in out):  # earlier pending rows no longer stand
+            out.append((*[None] * len(columns), "none", state.calls, None))
+        yield pd.DataFrame(out, columns=[*columns, "kind", "calls", "late_row"], dtype="object")
 
     return stream.groupBy(*keys).applyInPandasWithState(
-        run, out_schema, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        run, f"{schema}, kind string, calls long, late_row string", "kept string", "append", GroupStateTimeout.NoTimeout)
+
+
+def drained(output: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Results of ``keyed_process`` once its input has ended: pending timers have fired."""
+    newest = output.where("kind in ('pending', 'none')").groupBy(*keys).agg(F.max("calls").alias("calls"))
+    standing = output.where("kind = 'pending'").join(newest, [*keys, "calls"], "left_semi").select(*output.columns)
+    return output.where("kind = 'result'").unionByName(standing).drop("kind", "calls", "late_row")
 
 
 def grouped_aggregate(fn: Callable[[pd.Series], Any], return_type: T.DataType) -> Callable:

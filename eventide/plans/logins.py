@@ -37,6 +37,15 @@ def login_fail_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return fail_pairs_from(logins(spark, base_dir))
 
 
+def login_fail_by_ip(spark: SparkSession, base_dir: str, within: int = 2) -> DataFrame:
+    """Two failures in a row from one address within two seconds, for attacks that try one user after another."""
+    rows, fail = read_table(spark, base_dir, "gateway_logins").where("ip is not null and ts is not null"), is_failure()
+    m = consecutive_matches(rows, ["ip"], "ts", "seq", [fail, fail], within, inclusive=True, payload=["user_id"])
+    return m.select(
+        "ip", F.col("step1.user_id").alias("user_id"), F.col("step0.ts").alias("first_fail_time"), F.col("step1.ts").alias("last_fail_time"),
+        F.lit(f"login fail 2 times in {within}s").alias("warning_msg"), F.col("step1.seq").alias("seq"))
+
+
 def login_fail_burst(spark: SparkSession, base_dir: str, span: int = 2, min_fails: int = 2) -> DataFrame:
     """One warning per closed burst of at least ``min_fails`` failures (see ``failure_bursts``)."""
     b = failure_bursts(logins(spark, base_dir), ["user_id"], "ts", "seq", is_failure(), span, min_fails)
@@ -76,6 +85,13 @@ SELECT user_id, pts AS first_fail_time, ts AS last_fail_time, 'login fail 2 time
 ) WHERE f AND pf AND ts - pts <= 2
 """
 
+LOGIN_FAIL_BY_IP_SQL = """
+WITH e AS (SELECT *, coalesce(login_state = 'fail', false) AS f FROM gateway_logins WHERE ip IS NOT NULL AND ts IS NOT NULL)
+SELECT ip, user_id, pts AS first_fail_time, ts AS last_fail_time, 'login fail 2 times in 2s' AS warning_msg, seq FROM (
+  SELECT *, lag(f) OVER w AS pf, lag(ts) OVER w AS pts FROM e WINDOW w AS (PARTITION BY ip ORDER BY ts, seq)
+) WHERE f AND pf AND ts - pts <= 2
+"""
+
 _TRIPLES = f"""
 SELECT *, lead(f, 1) OVER w AS f1, lead(f, 2) OVER w AS f2, lead(ts, 2) OVER w AS ts2
 FROM {_E} e WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)

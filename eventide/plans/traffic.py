@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.hashing import bitmap_offset
 from eventide.functions.report import ranking_report as _report
 from eventide.operators.ranking import top_n
+from eventide.operators.sessions import sessions
 from eventide.operators.windows import sliding_counts, tumbling_end
 from eventide.sources.tables import read_table
 
@@ -55,6 +56,21 @@ SELECT timestamp_seconds(end_pane * 300) AS window_end, CAST(rn AS INT) AS rank,
 """
 
 
+def category_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five categories per one-hour window sliding every five minutes."""
+    rows = views(read_table(spark, base_dir, "user_behavior")).where(F.col("category_id").isNotNull())
+    counts = sliding_counts(rows, "ts", HOUR, 300, keys=["category_id"])
+    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("category_id").asc()], 5)
+    return ranked.select("window_end", "rank", "category_id", "cnt")
+
+
+def user_sessions(spark: SparkSession, base_dir: str, idle: int = 1800) -> DataFrame:
+    """Each user's visits, which end after ``idle`` seconds without an action, with their actions, views and buys."""
+    rows = read_table(spark, base_dir, "user_behavior").where("user_id is not null and ts is not null")
+    kinds = {"actions": F.lit(True), "views": F.col("behavior") == "pv", "buys": F.col("behavior") == "buy"}
+    return sessions(rows, "user_id", "ts", idle, kinds)
+
+
 def hot_items_sql(spark: SparkSession, base_dir: str, view: str = "behavior_views") -> DataFrame:
     """The same ranking written in SQL over a named view with an event-time column."""
     behavior = read_table(spark, base_dir, "user_behavior")
@@ -158,6 +174,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY we ORDER BY cnt DESC, item_id) A
 SELECT to_timestamp(we) AS window_end, CAST(rn AS INTEGER) AS rank, item_id, cnt FROM r WHERE rn <= 5
 """
 
+CATEGORY_HOT_SQL = HOT_ITEMS_SQL.replace("item_id", "category_id")
+
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS gap FROM user_behavior WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN gap < 1800 THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM e)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS actions,
+       count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS buys
+FROM s GROUP BY user_id, n
+"""
+
 PAGE_VIEWS_SQL = f"""
 SELECT to_timestamp((CAST(floor(ts / 3600.0) AS BIGINT) + 1) * 3600) AS window_end, count(*) AS cnt
 FROM ({_VIEWS}) GROUP BY 1

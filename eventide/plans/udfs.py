@@ -10,16 +10,15 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.operators import udfs as ext
 from eventide.operators.udfs import (
-    KeyedProcessFunction, RowFunction, TimerContext, apply_per_window, flatmap_udtf, map_with_lifecycle,
+    KeyedProcessFunction, KeyedState, RowFunction, apply_per_window, flatmap_udtf, map_with_lifecycle,
     partition_by_key, rows_from_values, ship_by_value,
 )
 from eventide.plans.topics import people_rows, topic
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import stream_home, with_event_time
+from eventide.streaming.runner import stream_home
 
 ship_by_value(__name__)
 
@@ -33,9 +32,10 @@ class AgeBands(RowFunction):
         self.bands = [(0, "child"), (18, "adult"), (65, "senior")]
 
     def map(self, rows: pd.DataFrame) -> pd.DataFrame:
-        age = pd.to_numeric(rows["age"].where(rows["age"].astype("string").str.fullmatch(r"[0-9]+", na=False)),
-                            errors="coerce").astype("Int64")
-        band = pd.Series([None] * len(rows), dtype="object")
+        digits = rows["age"].astype("string").str.extract(r"\A0*([0-9]{1,19})\Z", expand=False)
+        # numbers that no 64-bit integer holds count as missing
+        age = pd.Series([int(d) if pd.notna(d) and int(d) < 2**63 else None for d in digits], index=rows.index, dtype="Int64")
+        band = pd.Series([None] * len(rows), index=rows.index, dtype="object")
         for lo, name in self.bands:
             band = band.mask(age.ge(lo).fillna(False), name)
         return pd.DataFrame({"msg_offset": rows["msg_offset"], "name": rows["name"], "age": age,
@@ -70,10 +70,11 @@ def udtf_flatmap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _channel_window_summary(key: tuple, start: pd.Timestamp, end: pd.Timestamp, rows: pd.DataFrame) -> pd.DataFrame:
     """Example window function: actions, distinct users and the busiest action."""
-    top = rows["behavior"].value_counts(dropna=False)
+    top = rows["behavior"].value_counts(dropna=False).rename_axis("name").reset_index(name="n")
+    top = top.sort_values(["n", "name"], ascending=[False, True], na_position="last")
     return pd.DataFrame({
         "channel": [key[0]], "window_start": [start], "window_end": [end], "actions": [len(rows)],
-        "users": [rows["user_id"].nunique()], "top_behavior": [None if top.empty else top.index[0]],
+        "users": [rows["user_id"].nunique()], "top_behavior": [top["name"].iloc[0]],
     })
 
 
@@ -86,50 +87,38 @@ def window_function_udf(spark: SparkSession, base_dir: str) -> DataFrame:
         "channel string, window_start timestamp, window_end timestamp, actions long, users long, top_behavior string")
 
 
-class FailBurstWarning(KeyedProcessFunction):
-    """Example keyed process: failures are kept in state, the first arms a timer
-    two seconds later, a success clears everything, and the timer warns when at
-    least two failures were kept."""
-
-    def __init__(self, min_fails: int = 2, span_ms: int = 2000):
-        self.min_fails, self.span_ms = min_fails, span_ms
-
-    def process_element(self, key: tuple, row: dict, ctx: TimerContext) -> Iterable[tuple]:
-        t = int(row["ts"]) * 1000
-        if row["login_state"] == "fail":
-            ctx.state.setdefault("fails", []).append(t)
-            if "timer" not in ctx.state:
-                ctx.state["timer"] = t + self.span_ms
-                ctx.register_timer(t + self.span_ms)
-        else:
-            if "timer" in ctx.state:
-                ctx.delete_timer(ctx.state["timer"])
-            ctx.state.clear()
+class LoginSessions(KeyedProcessFunction):
+    """Example keyed function: attempts of a user until none comes for ``idle`` seconds."""
+
+    def __init__(self, idle: int = 1800):
+        self.idle = idle
+
+    def on_row(self, key: tuple, row: dict, state: KeyedState) -> Iterable[tuple]:
+        seen = state.values or {"start": row["ts"], "attempts": 0, "failures": 0}
+        failed = row["login_state"] == "fail"
+        state.values = seen | {"end": row["ts"], "attempts": seen["attempts"] + 1, "failures": seen["failures"] + failed}
+        state.timers = {row["ts"] + self.idle}
         return ()
 
-    def on_timer(self, key: tuple, ts_ms: int, ctx: TimerContext) -> Iterable[tuple]:
-        fails = ctx.state.get("fails", [])
-        ctx.state.clear()
-        if len(fails) >= self.min_fails:
-            yield key[0], fails[0] // 1000, fails[-1] // 1000, f"login fail in 2s for {len(fails)} times"
-
-
-def keyed_process(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Login events through a keyed process function with state and event-time timers."""
-    home = out_dir or stream_home(spark, "keyed_process", base_dir)
-    src = stream_table(spark, base_dir, "login_events").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    timed = with_event_time(src, "ts", disorder="3 seconds")
-    out = ext.keyed_process(timed.select("user_id", "event_time", "ts", "login_state"), ["user_id"], "event_time",
-                        FailBurstWarning(),
-                        "user_id long, first_fail_time long, last_fail_time long, warning_msg string")
-    sink = os.path.join(home, "warnings")
-    q = out.writeStream.format("parquet").option("path", sink).option(
-        "checkpointLocation", os.path.join(home, "checkpoint")).outputMode("append").trigger(availableNow=True).start()
-    q.awaitTermination()
-    schema = T.StructType([T.StructField(n, t) for n, t in (
-        ("user_id", T.LongType()), ("first_fail_time", T.LongType()), ("last_fail_time", T.LongType()),
-        ("warning_msg", T.StringType()))])
-    return spark.read.schema(schema).parquet(sink)
+    def on_timer(self, key: tuple, time: int, state: KeyedState) -> Iterable[tuple]:
+        seen, state.values = state.values, {}
+        yield key[0], seen["start"], seen["end"], seen["attempts"], seen["failures"]
+
+
+def keyed_process(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Login sessions of every user by keyed state and timers over the login stream.
+
+    Rows that come behind their user's clock are found in the written
+    ``output`` under the kind ``late``.
+    """
+    home = out_dir or stream_home(spark, "login_sessions", base_dir)
+    rows = stream_table(spark, base_dir, "login_events", max_files_per_trigger).where("user_id is not null and ts is not null")
+    schema = "user_id long, session_start long, session_end long, attempts long, failures long"
+    found = ext.keyed_process(rows.select("user_id", "ts", "seq", "login_state"), ["user_id"], ["ts", "seq"], LoginSessions(), schema)
+    sink = os.path.join(home, "output")
+    found.writeStream.format("parquet").option("path", sink).option("checkpointLocation", os.path.join(home, "checkpoint")).outputMode(
+        "append").trigger(availableNow=True).start().awaitTermination()
+    return ext.drained(spark.read.schema(found.schema).parquet(sink), ["user_id"])
 
 
 def key_partition(spark: SparkSession, base_dir: str, tasks: int = 8) -> DataFrame:
@@ -138,9 +127,9 @@ def key_partition(spark: SparkSession, base_dir: str, tasks: int = 8) -> DataFra
     return partition_by_key(rows, ["id"], tasks).select("id", "seq", "task")
 
 
-# Temperature bands used as a literal lookup table: (name, lower bound, upper bound), degrees Celsius.
-TEMPERATURE_BANDS = [("freezing", -1000.0, 0.0), ("cold", 0.0, 15.0), ("mild", 15.0, 25.0),
-                     ("warm", 25.0, 35.0), ("hot", 35.0, 1000.0)]
+# Temperature bands used as a literal lookup table: (name, lower bound, upper bound), degrees Celsius; the outer bands are open.
+TEMPERATURE_BANDS = [("freezing", None, 0.0), ("cold", 0.0, 15.0), ("mild", 15.0, 25.0),
+                     ("warm", 25.0, 35.0), ("hot", 35.0, None)]
 
 
 def literal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,5 +139,5 @@ def literal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     bands = rows_from_values(spark, TEMPERATURE_BANDS, "band string, lo double, hi double")
     readings = read_table(spark, base_dir, "sensor_readings").where(F.col("temperature").isNotNull())
-    joined = readings.join(F.broadcast(bands), (readings["temperature"] >= bands["lo"]) & (readings["temperature"] < bands["hi"]))
+    joined = readings.join(F.broadcast(bands), (bands["lo"].isNull() | (readings["temperature"] >= bands["lo"])) & (bands["hi"].isNull() | (readings["temperature"] < bands["hi"])))
     return joined.groupBy("band", "lo", "hi").agg(F.count(F.lit(1)).alias("readings"))

@@ -9,6 +9,7 @@ folder is created only when the session names none (local runs and tests).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
     if not root:
         root = tempfile.mkdtemp(prefix="eventide-")
         spark.conf.set(CHECKPOINT_CONF, root)

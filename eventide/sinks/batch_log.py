@@ -55,17 +55,25 @@ class BatchLog:
                 return None
             raise
 
-    def snapshot_upto(self, spark: SparkSession) -> int | None:
-        """Batch id covered by the newest completed snapshot, if any."""
+    def snapshot_upto(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Batch id covered by the newest completed snapshot (older than batch ``before``), if any."""
         marks = self._read_folder(spark, self.path + "_marks", T.StructType([T.StructField("upto", T.LongType())]))
+        if marks is not None and before is not None:
+            marks = marks.where(F.col("upto") < before)
         return None if marks is None else marks.agg(F.max("upto")).first()[0]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All logged rows with their ``batch_id`` (empty before the first batch)."""
-        upto = self.snapshot_upto(spark)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All logged rows with their ``batch_id`` (empty before the first batch).
+
+        With ``before``, the log as that batch found it, also when the batch is
+        run again after a snapshot that includes it.
+        """
+        upto = self.snapshot_upto(spark, before)
         batches = self._read_folder(spark, self.path, self._full)
         if batches is None:
             batches = spark.createDataFrame([], self._full)
+        if before is not None:
+            batches = batches.where(F.col(BATCH) < before)
         if upto is None:
             return batches
         snap = spark.read.schema(self.schema).parquet(os.path.join(self.path + "_snapshots", f"upto={upto}"))

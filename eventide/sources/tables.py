@@ -25,6 +25,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_behavior": _schema(("user_id", _L), ("item_id", _L), ("category_id", _I), ("behavior", _S), ("ts", _L)),
     "access_log": _schema(("line_no", _L), ("line", _S)),
     "login_events": _schema(("user_id", _L), ("ip", _S), ("login_state", _S), ("ts", _L), ("seq", _L)),
+    "gateway_logins": _schema(("user_id", _L), ("ip", _S), ("login_state", _S), ("ts", _L), ("seq", _L)),
     "order_events": _schema(("order_id", _L), ("event_type", _S), ("tx_id", _S), ("ts", _L)),
     "receipts": _schema(("tx_id", _S), ("pay_channel", _S), ("ts", _L)),
     "ad_clicks": _schema(("user_id", _L), ("ad_id", _L), ("province", _S), ("city", _S), ("ts", _L)),

@@ -221,7 +221,7 @@ def click_cap_stream(spark: SparkSession, base_dir: str, out_dir: str | None = N
     def batch(df: DataFrame, bid: int) -> None:
         fresh = ads.ranked_clicks(df, cap).drop("click_no")
         days = [r[0] for r in fresh.select("day").distinct().collect()]  # the calendar days of one batch
-        before = kept.results.read(spark).where(F.col("day").isin(days) & (F.col("batch_id") < bid))
+        before = kept.results.read(spark, before=bid).where(F.col("day").isin(days))
         newest = F.max("batch_id").over(Window.partitionBy(*CLICK_GROUP))
         prior = _null_safe_semi(before, fresh, CLICK_GROUP).withColumn("_n", newest).where(
             (F.col("batch_id") == F.col("_n")) & ~F.col(MARK)).select(*ads.CLICK_COLS, "day")

@@ -13,6 +13,9 @@ CASES = [
     (traffic.hot_items, traffic.HOT_ITEMS_SQL),
     (traffic.hot_items_sql, traffic.HOT_ITEMS_SQL),
     (traffic.ranking_report, traffic.RANKING_REPORT_SQL),
+    (traffic.category_hot, traffic.CATEGORY_HOT_SQL),
+    (traffic.user_sessions, traffic.USER_SESSIONS_SQL),
+    (logins.login_fail_by_ip, logins.LOGIN_FAIL_BY_IP_SQL),
     (traffic.page_views, traffic.PAGE_VIEWS_SQL),
     (traffic.page_views_salted, traffic.PAGE_VIEWS_SQL),
     (traffic.unique_visitors, traffic.UNIQUE_VISITORS_SQL),
