@@ -60,14 +60,14 @@ def fit_nonnegative(toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: i
 
     ``toxic`` and ``mixed`` (unlabelled text) have a row for each document.
     """
-    w = np.zeros(toxic.shape[1] + 1)
+    w = np.zeros(toxic.shape[1] + 1, dtype=toxic.dtype)
     w[-1] = np.log(prior / (1 - prior))
     mean, spread = np.zeros_like(w), np.zeros_like(w)
     chance = lambda x: 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -60, 60)))
-    slope = lambda x, g: np.append(g @ x, g.sum()) / max(len(x), 1)
+    slope = lambda x, g: np.append(g.astype(x.dtype, copy=False) @ x, g.sum()).astype(x.dtype) / max(len(x), 1)
     for step in range(1, steps + 1):
         p, u = chance(toxic), chance(mixed)
-        clean_risk = -np.log1p(-np.minimum(u, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(p, 1 - 1e-12)).mean()
+        clean_risk = -np.log1p(-np.minimum(u, 1 - 1e-6)).mean() + prior * np.log1p(-np.minimum(p, 1 - 1e-6)).mean()
         clean = slope(mixed, u) - prior * slope(toxic, p)
         gradient = prior * slope(toxic, p - 1) + clean if clean_risk >= 0 else -clean
         gradient[:-1] += decay * w[:-1]
@@ -99,13 +99,17 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, most_t
     common = rows.where("is_toxic").select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
     vocabulary = [r.word for r in common.orderBy(F.desc("count"), "word").limit(most_words).collect()]
     place = {w: i for i, w in enumerate(vocabulary)}
-    columns = F.pandas_udf(lambda s: s.map(lambda t: sorted(place[w] for w in words_of(t) & place.keys())), "array<int>")
-    rows = docs.join(F.broadcast(sample), "doc_id").select("is_toxic", columns("text").alias("columns")).collect()
-    present = np.zeros((len(rows), len(vocabulary)), dtype=np.float32)
-    for i, r in enumerate(rows):
-        present[i, r.columns] = 1
-    is_toxic = np.array([r.is_toxic for r in rows])
-    weights, bias = fit_nonnegative(present[is_toxic], present[~is_toxic], min(max(prior, 1e-3), 1 - 1e-3))
+    columns = F.pandas_udf(lambda s: s.map(lambda t: np.array([place[w] for w in words_of(t) & place.keys()], dtype="<u4").tobytes()), "binary")
+    rows = docs.join(F.broadcast(sample), "doc_id").select("is_toxic", columns("text").alias("columns"))
+
+    def matrix(found: list) -> np.ndarray:
+        present = np.zeros((len(found), len(vocabulary)), dtype=np.float32)
+        for row, r in zip(present, found, strict=True):
+            row[np.frombuffer(r.columns, "<u4")] = 1
+        return present
+
+    examples = [matrix(rows.where(F.col("is_toxic") == toxic).collect()) for toxic in (True, False)]
+    weights, bias = fit_nonnegative(*examples, min(max(prior, 1e-3), 1 - 1e-3))
     return ToxicityModel({w: float(x) for w, x in zip(vocabulary, weights, strict=True)}, bias)
 
 
