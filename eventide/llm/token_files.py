@@ -14,30 +14,20 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.corpus import fresh_folder, read_corpus, tokenizer_file
-from eventide.llm.tokens import encoded, with_stream_start
+from eventide.llm.tokens import TOKEN_SCHEMA, encoded, with_stream_start
 
-FILE_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
+FILE_SCHEMA = f"{TOKEN_SCHEMA}, ids array<int>"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: bytes, end_id: int = 0) -> None:
     """Encode every text, append ``end_id`` and write the ids to ``path`` in ascending doc_id order."""
-
-    def as_integers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(4).to_pylist()
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.ListArray.from_arrays(pa.array(ends), values)],
-                                             names=batch.schema.names)
-
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = encoded(in_order, tokenizer_json, end_id).mapInArrow(as_integers, FILE_SCHEMA)
+    files = encoded(in_order, tokenizer_json, end_id, integers=True)
     files.write.option("compression", "zstd").option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", 1000).orc(path)
 
 

@@ -73,10 +73,10 @@ def encoder_for(tokenizer_json: bytes) -> ByteLevelEncoder:
     return _encoders[key]
 
 
-TOKEN_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids binary"
+TOKEN_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint"
 
 
-def encoded(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0) -> DataFrame:
+def encoded(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, integers: bool = False) -> DataFrame:
     """Token ids of each document followed by ``end_id``, in the order in which tasks read the documents.
 
     Columns: ``doc_id``, ``part`` (the task), ``part_start`` (ids before the
@@ -94,13 +94,17 @@ def encoded(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0) -> DataFram
                 ids = [encoder.encode(x).tobytes() + end for x in rows.column(1).to_pylist()]
                 n = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 ends = start + np.cumsum(n)
+                if integers:
+                    bounds = pa.array(np.append(0, ends - start).astype(np.int32))
+                    column = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+                else:
+                    column = pa.array(ids, type=pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(n), part, dtype=np.int32)), pa.array(ends - n), pa.array(n),
-                     pa.array(ids, type=pa.binary())],
+                    [rows.column(0), pa.array(np.full(len(n), part, dtype=np.int32)), pa.array(ends - n), pa.array(n), column],
                     names=["doc_id", "part", "part_start", "n_tokens", "ids"])
                 start = int(ends[-1])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, TOKEN_SCHEMA)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, f"{TOKEN_SCHEMA}, ids {'array<int>' if integers else 'binary'}")
 
 
 def with_stream_start(tokens: DataFrame) -> DataFrame:
