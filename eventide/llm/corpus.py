@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read_corpus(spark: SparkSession, base_dir: str, table: str = "documents") -> DataFrame:
+    """A table of the corpus.
+
+    Spark hands 10,000 rows at once to Python by default, which is much memory
+    for rows that hold whole texts. A session with that default gets 1,000.
+    """
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")
     return spark.read.parquet(f"{base_dir}/{table}.parquet")
 
 
