@@ -1,4 +1,4 @@
-"""Extension points for a caller's own logic, all Arrow-batched.
+"""Extension points for a caller's own logic. Rows travel in Arrow batches.
 
 * ``map_with_lifecycle``: a row function with setup once per task before its
   first row and teardown after its last (``mapInPandas``);
