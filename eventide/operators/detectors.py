@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div
-from eventide.operators.scan import CHUNK, OWN, carry, with_chunk, with_halo
+from eventide.operators.scan import CHUNK, OWN, carry, with_halo, with_previous
 
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -181,21 +181,10 @@ def value_jumps(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, valu
                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous row by ``>= threshold``.
 
-    Adds ``previous``.  The previous row may lie arbitrarily far back: inside a
-    chunk it is a ``lag``; for a chunk's first row it is the last row of the
-    nearest earlier chunk of the key.
+    Adds ``previous``, the value of that row, which may lie arbitrarily far back.
     """
-    c = with_chunk(df, ts, chunk_seconds)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(ts, tiebreak)
-    rec = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("b"), F.col(value).alias("v"))
-    c = c.withColumn("_prev", F.lag(rec).over(w))
-    c = carry(c, keys, F.max(rec), "last", "_prev_chunk")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk"))["v"]
-    return (
-        c.withColumn("previous", prev)
-        .where(F.col("previous").isNotNull() & (F.abs(F.col(value) - F.col("previous")) >= threshold))
-        .drop("_prev", "_prev_chunk", CHUNK)
-    )
+    found = with_previous(df, keys, ts, tiebreak, [value], "_prev", chunk_seconds).withColumn("previous", F.col("_prev")[value])
+    return found.where(F.abs(F.col(value) - F.col("previous")) >= threshold).drop("_prev")
 
 
 def first_n_per_group(df: DataFrame, group: Sequence[Column | str], order: Sequence[Column], n: int,

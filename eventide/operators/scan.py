@@ -91,3 +91,17 @@ def carry(df: DataFrame, keys: Sequence[str], summary: Column, combine: str, nam
         across = agg("_s").over(earlier)
     carried = per_chunk.select(*keys, CHUNK, across.alias(name))
     return _null_safe_join(df, carried, list(keys) + [CHUNK])
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str, fields: Sequence[str], name: str,
+                  width: int) -> DataFrame:
+    """Attach ``name``: a struct of ``fields`` of the key's previous row, however far back it lies.
+
+    Inside a chunk that is a ``lag``; for a chunk's first row it is the last row
+    of the nearest earlier chunk of the key.
+    """
+    row = F.struct(time_col, tiebreak, F.struct(*fields).alias("_fields"))
+    c = with_chunk(df, time_col, width)
+    c = c.withColumn("_near", F.lag(row).over(Window.partitionBy(*keys, CHUNK).orderBy(time_col, tiebreak)))
+    c = carry(c, keys, F.max(row), "last", "_far")
+    return c.withColumn(name, F.coalesce("_near", "_far")["_fields"]).drop("_near", "_far", CHUNK)

@@ -25,6 +25,7 @@ from eventide.operators.scan import CHUNK, OWN, carry, with_chunk, with_halo
 # sum of pane entries and exits instead of spreading every pane over all its
 # windows
 SPREAD_LIMIT = 48
+KEY_PARTS = 16
 
 
 def _to_ts(units_col: Column, unit: str) -> Column:
@@ -108,9 +109,9 @@ def window_sums_from_panes(panes: DataFrame, keys: list[str], per_window: int,
     """``keys, _end, _sum`` from pane totals ``keys, _pane, _n`` (see ``_delta_sums``).
 
     With ``by_time`` the constant-count segments are first moved to partitions
-    by block of window ends (column ``_block``) and expanded there, so a later
-    per-window step partitioned by ``(_block, window)`` needs no shuffle of the
-    expanded rows.
+    by block of window ends (``_block``) and share of the keys (``_part``) and
+    expanded there, so a later per-window step within these needs no shuffle of
+    the expanded rows, and a busy time is spread over ``KEY_PARTS`` tasks.
     """
     return _delta_sums(panes, keys, per_window, first, by_time)
 
@@ -151,7 +152,7 @@ def _delta_sums(panes: DataFrame, keys: list[str], per_window: int, first: Colum
     span = per_window * 2
     pieces = segs.select(*keys, "_value", F.col("_pos").alias("_a"), last.alias("_z")).select(
         "*", F.explode(F.sequence(floor_div("_a", span), floor_div("_z", span))).alias("_block"))
-    pieces = pieces.repartition(F.col("_block"))
+    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS))).repartition("_block", "_part")
     lo = F.greatest(F.col("_a"), F.col("_block") * span)
     hi = F.least(F.col("_z"), (F.col("_block") + 1) * span - 1)
-    return pieces.select(*keys, "_block", F.explode(F.sequence(lo, hi)).alias("_end"), F.col("_value").alias("_sum"))
+    return pieces.select(*keys, "_block", "_part", F.explode(F.sequence(lo, hi)).alias("_end"), F.col("_value").alias("_sum"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import local_day
 from eventide.operators.detectors import first_n_per_group
 from eventide.operators.windows import sliding_counts
-from eventide.sinks.labelled import write_labelled
+from eventide.sinks.labelled import with_outputs
 from eventide.sources.tables import read_table
 
 CAP = 100
@@ -61,14 +61,11 @@ def ad_clicks_by_province(spark: SparkSession, base_dir: str, warnings_dir: str
     clicks per province in one-minute windows sliding every thirty seconds.
 
     The ranked clicks feed both outputs: ranks up to the cap are counted, the
-    rank just past it is a warning (written under ``warnings_dir`` if given).
+    rank just past it is a warning (written under ``warnings_dir``).
     """
-    ranked = ranked_clicks(read_table(spark, base_dir, "ad_clicks"))
-    if warnings_dir:
-        warnings = ranked.where(F.col("click_no") == CAP + 1).select(
-            F.lit("blacklist").alias("label"), "user_id", "ad_id", "day", F.col("ts").alias("warn_ts"),
-            F.lit(WARNING.format(cap=CAP)).alias("warning_msg"))
-        write_labelled(warnings, warnings_dir, "label")
+    clicks = read_table(spark, base_dir, "ad_clicks")
+    with_outputs(blacklist_from(clicks).withColumn("label", F.lit("blacklist")), "ad_warnings", warnings_dir)
+    ranked = ranked_clicks(clicks)
     return province_counts_from(ranked.where(F.col("click_no") <= CAP))
 
 

@@ -57,8 +57,12 @@ def login_fail_burst(spark: SparkSession, base_dir: str, span: int = 2, min_fail
 
 def login_fail_repeat(spark: SparkSession, base_dir: str, times: int = 3, within: int = 5) -> DataFrame:
     """``times`` consecutive failures spanning less than ``within`` seconds; matches overlap."""
+    return fail_repeats_from(logins(spark, base_dir), times, within)
+
+
+def fail_repeats_from(events: DataFrame, times: int = 3, within: int = 5) -> DataFrame:
     fail = is_failure()
-    m = consecutive_matches(logins(spark, base_dir), ["user_id"], "ts", "seq", [fail] * times, within)
+    m = consecutive_matches(events, ["user_id"], "ts", "seq", [fail] * times, within)
     return m.select(
         "user_id", F.col("step0.ts").alias("first_fail_time"), F.col(f"step{times - 1}.ts").alias("last_fail_time"),
         F.lit(f"login fail {times} times").alias("warning_msg"), F.col("step0.seq").alias("first_seq"),

@@ -20,7 +20,10 @@ SLIDE_MS = 5_000
 
 def actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows with a time whose behavior is not exactly ``'UNINSTALL'`` (nulls kept)."""
-    rows = read_table(spark, base_dir, "marketing_events")
+    return actions_from(read_table(spark, base_dir, "marketing_events"))
+
+
+def actions_from(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ts").isNotNull() & ~F.col("behavior").eqNullSafe("UNINSTALL"))
 
 

@@ -16,7 +16,7 @@ from eventide.functions.text import explode_tokens
 from eventide.operators.scan import CHUNK, carry, with_chunk
 from eventide.session import scratch_path
 from eventide.sinks.labelled import write_text_lines
-from eventide.sources.ingest import WHOLE_NUMBER, accepted, parse_clicks, rejected
+from eventide.sources.ingest import WHOLE_NUMBER, ingested, parse_clicks, rejected
 from eventide.sources.tables import read_table
 
 OFFSET_CHUNK = 1 << 20
@@ -61,9 +61,9 @@ def parsed_clicks(spark: SparkSession, base_dir: str, strict: bool = False) -> D
     return parse_clicks(topic(spark, base_dir, "clicks").select("msg_offset", "value"), strict=strict)
 
 
-def ingest_delimited(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
-    """Typed click rows from the ``clicks`` topic; bad messages are quarantined."""
-    return accepted(parsed_clicks(spark, base_dir, strict)).drop("value")
+def ingest_delimited(spark: SparkSession, base_dir: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Typed click rows from the ``clicks`` topic; bad messages are quarantined under ``out_dir``."""
+    return ingested(parsed_clicks(spark, base_dir, strict), "value", "clicks", out_dir)
 
 
 def click_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ Only rows whose behavior is exactly ``'pv'`` are views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import bitmap_offset
 from eventide.functions.report import ranking_report as _report
 from eventide.operators.ranking import top_n
+from eventide.operators.scan import CHUNK, carry, with_chunk
 from eventide.operators.sessions import sessions
 from eventide.operators.windows import sliding_counts, tumbling_end
 from eventide.sources.tables import read_table
@@ -100,10 +101,10 @@ def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_views_salted_from(behavior: DataFrame, buckets: int = 10) -> DataFrame:
     """Hourly views counted first in ``buckets`` partial counts per hour, then summed.
 
-    The bucket is a hash of the whole row, so a hot hour's rows are spread over
-    ``buckets`` aggregation keys in the first stage.
+    The bucket is that of the task that read the row, so a hot hour's rows are
+    spread over ``buckets`` aggregation keys and no further column is read.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in behavior.columns]), F.lit(buckets))
+    salt = F.pmod(F.spark_partition_id(), F.lit(buckets))
     partial = views(behavior).groupBy(tumbling_end("ts", HOUR).alias("window_end"), salt.alias("bucket")).agg(
         F.count(F.lit(1)).alias("part")
     )
@@ -140,10 +141,15 @@ def unique_visitors_early_fire(spark: SparkSession, base_dir: str, bits: int = 2
     """Every count an hour's bitmap passes through: each new position raises it by one.
 
     Whatever the arrival order, an hour ending with N positions fires
-    1, 2, ..., N exactly once each.
+    1, 2, ..., N exactly once each: the positions are numbered within 512
+    stretches of the bitmap, after those of all earlier stretches.
     """
-    final = unique_visitors_bitmap(spark, base_dir, bits)
-    return final.select("window_end", F.explode(F.sequence(F.lit(1).cast("long"), F.col("uv"))).alias("uv"))
+    rows = _visitor_rows(read_table(spark, base_dir, "user_behavior")).distinct()
+    places = rows.select("window_end", bitmap_offset("user_id", bits).alias("offset")).distinct()
+    c = with_chunk(places, "offset", 1 << max(bits - 9, 0))
+    c = carry(c, ["window_end"], F.count(F.lit(1)), "sum", "_before")
+    number = F.row_number().over(Window.partitionBy("window_end", CHUNK).orderBy("offset"))
+    return c.select("window_end", (number + F.coalesce("_before", F.lit(0))).cast("long").alias("uv"))
 
 
 def unique_visitors_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import floor_div
-from eventide.plans import ads, logins, orders, sensors
+from eventide.operators.scan import with_previous
+from eventide.plans import ads, logins, orders
 from eventide.sinks.batch_log import COMPACT_EVERY, BatchLog, compact_groups, compact_latest, due
 from eventide.sources.tables import SCHEMAS, stream_table
 from eventide.streaming.runner import run_until_drained, stream_home
@@ -182,11 +183,11 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
         around = _null_safe_semi(around, touched, ["id", "hour"])
         outer = around.select("id", F.explode(F.array("before", "after")).alias("r")).where(F.col("r").isNotNull())
         context = core.unionByName(outer.select("id", "r.ts", "r.seq", "r.temperature")).dropDuplicates(["seq"])
-        order = Window.partitionBy("id").orderBy("ts", "seq")
         fresh_seqs = fresh.select(F.col("seq").alias("_s"), F.lit(True).alias("_new"))
         ctx = context.join(fresh_seqs, context["seq"] == fresh_seqs["_s"], "left").drop("_s")
-        ctx = ctx.withColumn("_prev", F.lag("temperature").over(order)).withColumn(
-            "_after_new", F.coalesce(F.lag("_new").over(order), F.lit(False)))
+        ctx = with_previous(ctx, ["id"], "ts", "seq", ["temperature", "_new"], "_before", 3600)
+        ctx = ctx.withColumn("_prev", F.col("_before.temperature")).withColumn(
+            "_after_new", F.coalesce(F.col("_before._new"), F.lit(False)))
         rechecked = ctx.where(F.coalesce(F.col("_new"), F.lit(False)) | F.col("_after_new"))
         decisions.write(rechecked.select(
             "seq", "id", F.col("_prev").alias("previous"), F.col("temperature").alias("current"),
@@ -216,6 +217,7 @@ def click_cap_stream(spark: SparkSession, base_dir: str, out_dir: str | None = N
     kept_schema = _schema(*[(c, SCHEMAS["ad_clicks"][c].dataType) for c in ads.CLICK_COLS],
                           ("day", T.DateType()), ("click_no", T.IntegerType()))
     kept = KeyedRecompute(home, kept_schema, kept_schema, CLICK_GROUP, partition_by=["day"])
+    warnings = _warning_log(home)
     src = stream_table(spark, base_dir, "ad_clicks", max_files_per_trigger).where(F.col("ts").isNotNull())
 
     def batch(df: DataFrame, bid: int) -> None:
@@ -229,19 +231,23 @@ def click_cap_stream(spark: SparkSession, base_dir: str, out_dir: str | None = N
             F.col("ts").asc(), F.col("province").asc_nulls_first(), F.col("city").asc_nulls_first()], cap,
             rank_col="click_no")
         kept.write_results(spark, fresh, ranked, bid)
+        over = kept.results.read(spark).where((F.col("batch_id") == bid) & (F.col("click_no") == cap + 1))
+        warnings.write(over.select("user_id", "ad_id", "day", F.col("ts").alias("warn_ts"),
+                                   F.lit(ads.WARNING.format(cap=cap)).alias("warning_msg")), bid)
 
     run_until_drained(src, batch, os.path.join(home, "checkpoint"))
     return kept.final(spark).where(F.col("click_no") <= cap).select(*ads.CLICK_COLS)
 
 
-def click_cap_stream_warnings(spark: SparkSession, out_dir: str, cap: int = ads.CAP) -> DataFrame:
-    """The blacklist warnings of a drained ``click_cap_stream`` run kept under ``out_dir``."""
-    kept_schema = _schema(*[(c, SCHEMAS["ad_clicks"][c].dataType) for c in ads.CLICK_COLS],
-                          ("day", T.DateType()), ("click_no", T.IntegerType()))
-    kept = KeyedRecompute(out_dir, kept_schema, kept_schema, CLICK_GROUP, partition_by=["day"])
-    over = kept.final(spark).where(F.col("click_no") == cap + 1)
-    return over.select("user_id", "ad_id", "day", F.col("ts").alias("warn_ts"),
-                       F.lit(ads.WARNING.format(cap=cap)).alias("warning_msg"))
+def _warning_log(home: str) -> BatchLog:
+    return BatchLog(os.path.join(home, "warnings"), _schema(
+        ("user_id", T.LongType()), ("ad_id", T.LongType()), ("day", T.DateType()), ("warn_ts", T.LongType()),
+        ("warning_msg", T.StringType())))
+
+
+def click_cap_stream_warnings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The blacklist warnings that ``click_cap_stream`` wrote under ``out_dir``, one for each group over the cap."""
+    return _warning_log(out_dir).latest(spark, CLICK_GROUP)
 
 
 def order_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -284,9 +290,8 @@ def order_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
         fresh = s.where(~waiting).select("order_id", "result_state", F.lit(bid).cast("long").alias("as_of"))
         due = spark.createDataFrame([], status.schema)
         if before is not None and now > before:
-            days = list(range((before + 1) // DAY - 1, now // DAY + 1))  # deadline days the clock crossed
             due = pending.read(spark).where(
-                F.col("deadline_day").isin(days) & (F.col("batch_id") < bid)
+                F.col("deadline_day").between(before // DAY, now // DAY) & (F.col("batch_id") < bid)
                 & (F.col("c") + deadline > F.lit(before)) & (F.col("c") + deadline <= F.lit(now))
             ).select("order_id", F.lit(orders.TIMEOUT).alias("result_state"), F.col("batch_id").alias("as_of"))
         status.write(fresh.unionByName(due), bid)

@@ -11,9 +11,16 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def pay_timeouts(spark, base_dir):
+    return orders.pay_timeout_from(orders.order_rows(spark, base_dir))
+
+
+def reconciled(spark, base_dir):
+    return orders.reconcile_from(orders.payments(spark, base_dir), orders.receipts(spark, base_dir))
+
+
 NATIVE = [traffic.hot_items, traffic.hourly_traffic_summary, marketing.marketing_total, pages.hot_pages,
-          ads.click_cap, logins.login_fail_pairs, logins.login_fail_burst, orders.order_pay_timeout,
-          orders.payment_reconcile, sensors.running_max_by, sensors.sensor_jump_alerts, topics.running_word_count,
+          ads.click_cap, logins.login_fail_pairs, logins.login_fail_burst, pay_timeouts, reconciled, sensors.running_max_by, sensors.sensor_jump_alerts, topics.running_word_count,
           topics.watermark_from_payload]
 
 
@@ -37,15 +44,22 @@ def test_rankings_limit_before_the_shuffle(spark, sf0001):
 
 
 def test_order_pay_timeout_has_no_self_join(spark, sf0001):
-    plan = plan_of(orders.order_pay_timeout(spark, sf0001))
+    plan = plan_of(pay_timeouts(spark, sf0001))
     assert "Join" not in plan
 
 
 def test_hot_page_counts_are_ranked_where_they_are_expanded(spark, sf0001):
     plan = pages.hot_pages(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     ranking = plan.split("Generate explode(sequence(greatest(_a")[0]
-    # between the window expansion and the ranking there is only sort, limit and window work
-    assert "Exchange" not in ranking and "WindowGroupLimit" in ranking
+    # the expanded counts are ranked where they are; only the leaders of each share of the urls move
+    first = ranking.split("Exchange")[-1]
+    assert ranking.count("Exchange") <= 1 and "WindowGroupLimit" in first and "_part" in first
+
+
+def test_a_busy_transaction_is_split_by_time(spark, sf0001):
+    plan = reconciled(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 2 and all("_slot" in line for line in joins)
 
 
 def test_wide_windows_do_not_spread_panes(spark, sf0001):

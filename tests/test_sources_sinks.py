@@ -35,14 +35,15 @@ def test_click_messages_quarantine_and_strict(spark, tmp_path):
         topics.ingest_delimited(spark, base, strict=True).collect()
 
 
-def test_labelled_folders_replace_earlier_output(spark, sf001, tmp_path):
+def test_labelled_folders_keep_earlier_output(spark, sf001, tmp_path):
     out = str(tmp_path / "labelled")
     got = orders.order_results_labelled(spark, sf001, out_dir=out)
     assert sorted(d for d in os.listdir(out) if d.startswith("label=")) == ["label=main", "label=timeout"]
     main = read_label(spark, out, "main")
     assert main.count() == got.where("label = 'main'").count() > 0
     assert main.where("result_state != 'payed successfully'").count() == 0
-    orders.order_results_labelled(spark, sf001, out_dir=out)
+    with pytest.raises(Exception, match="already exists"):
+        orders.order_results_labelled(spark, sf001, out_dir=out)
     assert spark.read.parquet(out).count() == got.count()
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import LongType, TimestampType
 
-from eventide.plans import ads, changes, logins, orders, sensors, traffic
+from eventide.plans import ads, changes, devices, logins, marketing, orders, sensors, traffic
 from eventide.sinks.batch_log import BatchLog
-from eventide.streaming import detectors, tables, traffic as stream_traffic
+from eventide.streaming import counts, detectors, patterns, tables, traffic as stream_traffic
 from tests.conftest import data_root
 from tests.tables import split_table
 
@@ -37,7 +37,7 @@ def cut_dir(tmp_path_factory):
     dest = str(tmp_path_factory.mktemp("cut"))
     src = os.path.join(data_root(), "sf0.01")
     for name in ["user_behavior", "login_events", "ad_clicks", "order_events", "receipts", "sensor_readings",
-                 "change_records", "access_log"]:
+                 "change_records", "access_log", "marketing_events", "device_readings"]:
         split_table(src, name, dest, parts=5)
     return dest
 
@@ -52,6 +52,10 @@ CASES = [
     ("payment_reconcile", detectors.payment_reconcile_stream, orders.payment_reconcile),
     ("sensor_jumps", detectors.sensor_jump_alerts, sensors.jump_alerts_from_table),
     ("latest_value", tables.latest_value_upsert, sensors.latest_values),
+    ("marketing", counts.marketing_stream, marketing.marketing_by_channel),
+    ("province_clicks", counts.province_clicks_stream, ads.ad_clicks_by_province),
+    ("login_fail_repeat", patterns.login_fail_repeat_stream, logins.login_fail_repeat),
+    ("device_clean", patterns.device_clean_stream, devices.device_clean_timeout),
     ("cdc_apply", tables.cdc_apply_stream, changes.change_replication),
 ]
 
