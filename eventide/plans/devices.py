@@ -42,7 +42,11 @@ def clean_results_from(rows: DataFrame, within: int = WITHIN) -> DataFrame:
 def device_clean_timeout(spark: SparkSession, base_dir: str, reading: str = "10", within: int = WITHIN,
                          out_dir: str | None = None) -> DataFrame:
     """Whether each cleaning recurred in time; timeouts are also an output of their own under ``out_dir``."""
-    found = clean_results_from(cleanings(read_table(spark, base_dir, "device_readings"), reading), within)
+    return with_timeouts_apart(clean_results_from(cleanings(read_table(spark, base_dir, "device_readings"), reading), within), out_dir)
+
+
+def with_timeouts_apart(found: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write successes and timeouts as outputs of their own and return both."""
     label = F.when(F.col("result_state") == CLEANED, "main").otherwise("timeout")
     return with_outputs(found.withColumn("label", label), "device_clean", out_dir).drop("label")
 

@@ -59,9 +59,14 @@ def login_fail_repeat_stream(spark: SparkSession, base_dir: str, out_dir: str |
 
 def device_clean_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None, within: int = devices.WITHIN) -> DataFrame:
-    """Whether each cleaning recurs within ``within`` seconds, over the device stream; the end of input ends the wait."""
+    """Whether each cleaning recurs within ``within`` seconds, over the device stream.
+
+    The end of input ends the wait. The results that stand are written as two
+    outputs, successes and timeouts, to a new folder for each run.
+    """
     rows = devices.cleanings(stream_table(spark, base_dir, "device_readings", max_files_per_trigger))
-    return found_ahead(
+    found = found_ahead(
         rows, out_dir or stream_home(spark, "device_clean", base_dir), "device_id", within,
         lambda context: devices.clean_results_from(context, within), "start_ts",
         "device_id bigint, start_ts bigint, result_state string")
+    return devices.with_timeouts_apart(found, None)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from eventide.plans import ads, changes, devices, logins, marketing, orders, pages, sensors, topics, traffic
+from eventide.plans import ads, changes, devices, logins, marketing, orders, pages, purchases, sensors, topics, traffic
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -38,6 +38,8 @@ CASES = [
     (orders.payment_interval_join, orders.PAYMENT_INTERVAL_JOIN_SQL),
     (orders.payment_reconcile, orders.PAYMENT_RECONCILE_SQL),
     (devices.device_clean_timeout, devices.DEVICE_CLEAN_TIMEOUT_SQL),
+    (purchases.purchase_funnel, purchases.PURCHASE_FUNNEL_SQL),
+    (purchases.purchases_by_channel, purchases.PURCHASES_BY_CHANNEL_SQL),
     (sensors.sensor_jump_alerts, sensors.SENSOR_JUMP_ALERTS_SQL),
     (sensors.running_min, sensors.RUNNING_MIN_SQL),
     (sensors.running_max_by, sensors.RUNNING_MAX_BY_SQL),
