@@ -22,22 +22,12 @@ def seconds_to_ts(c: str | Column) -> Column:
     return F.timestamp_seconds(col_of(c))
 
 
-def millis_to_ts(c: str | Column) -> Column:
-    """Epoch milliseconds to a UTC timestamp."""
-    return F.timestamp_millis(col_of(c))
-
-
 def floor_div(c: str | Column, width: int) -> Column:
     """``floor(c / width)`` as a whole number, exact for any 64-bit epoch value."""
     c = col_of(c).cast("long")
     return F.call_function("div", c - F.pmod(c, F.lit(width)), F.lit(width)).cast("long")
 
 
-def window_end_index(c: str | Column, width: int) -> Column:
-    """Index of the end of the epoch-aligned tumbling window holding ``c``."""
-    return floor_div(c, width) + 1
-
-
 def local_day(epoch_seconds: str | Column, utc_offset_seconds: int = 8 * 3600) -> Column:
     """Calendar date of an epoch-second instant at a fixed UTC offset (default UTC+8)."""
     shifted = col_of(epoch_seconds).cast("long") + F.lit(utc_offset_seconds)

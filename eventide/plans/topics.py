@@ -154,8 +154,8 @@ _LINES = r"""(SELECT msg_offset, regexp_replace(value, '[ ,]+$', '') AS s FROM t
 
 FLATMAP_TOKENS_SQL = f"""
 SELECT msg_offset, CAST(p AS INTEGER) AS pos, arr[p] AS token FROM (
-  SELECT msg_offset, regexp_split_to_array(s, '[ ,]') AS arr FROM {_LINES} WHERE s <> ''), range(1, 100000) t(p)
-WHERE p <= len(arr)
+  SELECT msg_offset, arr, unnest(range(1, len(arr) + 1)) AS p FROM (
+    SELECT msg_offset, regexp_split_to_array(s, '[ ,]') AS arr FROM {_LINES} WHERE s <> ''))
 """
 
 WORD_COUNT_SQL = f"SELECT token AS word, count(*) AS cnt FROM ({FLATMAP_TOKENS_SQL}) GROUP BY token"
