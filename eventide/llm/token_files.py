@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.llm.corpus import fresh_folder, read_corpus, tokenizer_file
 from eventide.llm.tokens import TOKEN_SCHEMA, encoded, with_stream_start
