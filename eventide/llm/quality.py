@@ -3,12 +3,17 @@
 A document fails the base rules when it is too short or mostly repeats itself.
 Of the others, further rules reject those with too large a share of symbols,
 repeated lines, repeated words or capitals. Their cutoffs are not set by hand:
-labelled documents show how many good ones a cutoff would reject, and a cutoff
-is used only if an exact binomial test shows that it rejects at most a given
-share of the good documents of its stratum (language). All tests together err
-with at most the given probability (each gets an equal part of it). Of the
-cutoffs that pass, the strictest is used; where labels are too few for a
-guarantee, the rule rejects nothing.
+they are tightened in steps, and a step is taken only if an exact binomial test
+on labelled documents shows that all rules together reject at most a given share
+of the good documents of the stratum (language).
+
+Steps are tested one after another until one fails, each rejecting all that the
+one before does. Only the first step that rejects too much can then be wrongly
+passed, so a stratum's tests need not share the permitted error. Strata do share
+it, and one that passes all its steps leaves its part to the others. The order
+of steps comes from the labelled junk, not from the good documents it is tested
+on: first those that catch most of it. Rules that catch no more junk are not
+used, and where labels are too few for a guarantee, nothing more is rejected.
 
 Null texts have no words and fail the base rules. Null languages form a stratum
 of their own; labels that are null, or belong to no document, are not used.
@@ -18,10 +23,13 @@ no rows.
 
 from __future__ import annotations
 
+import json
 import math
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.corpus import materialised, read_corpus
@@ -119,24 +127,78 @@ def binomial_tail(n: Column, k: Column, share: float) -> Column:
     return F.when(near, 1.0).otherwise(F.exp(log_term) * total)
 
 
+def _steps(junk: dict[tuple[int, ...], int]) -> list[tuple[int, ...]]:
+    """The order of tests: for each step, how many cutoffs of each rule are in use, counted from the loosest.
+
+    ``junk`` counts documents by the first cutoff of each rule that rejects them.
+    """
+    steps, at = [], [0] * len(MEASURES)
+
+    def tighten(rule: int, to: int) -> None:
+        for at[rule] in range(at[rule] + 1, to + 1):
+            steps.append(tuple(at))
+
+    while junk:
+        moves = [(r, to) for r in range(len(at)) for to in range(at[r] + 1, len(CUTOFFS) + 1)]
+        gains = [sum(n for first, n in junk.items() if first[r] <= to) / (to - at[r]) for r, to in moves]
+        if not any(gains):
+            break
+        rule, to = moves[gains.index(max(gains))]
+        tighten(rule, to)
+        junk = {first: n for first, n in junk.items() if first[rule] > to}
+    for rule in range(len(at)):
+        if at[rule]:
+            tighten(rule, len(CUTOFFS))
+    return steps
+
+
+def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
 def safe_cutoffs(measures: DataFrame, labels: DataFrame, most_rejected: float = 0.01, error: float = 0.05) -> DataFrame:
     """``stratum``, ``rule`` and ``cutoff`` for all rules with a cutoff that is proven safe.
 
     Over all rules together at most ``most_rejected`` of a stratum's good
-    documents are rejected, except with probability ``error``.
+    documents are rejected, except with probability ``error`` for all strata
+    together. Of the safe steps, the one that catches most labelled junk is used,
+    then the one that rejects fewest good documents, then the strictest.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    held = measures.where(~base_failed()).join(good, "doc_id", "left_semi")
-    strictness = lambda m: F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: m > c))  # cutoffs that reject it
-    rules = F.array(*[F.struct(F.lit(r).alias("rule"), strictness(F.expr(m)).alias("fails")) for r, m in MEASURES.items()])
-    counts = held.select("stratum", F.inline(rules)).groupBy("stratum", "rule", "fails").agg(F.count(F.lit(1)).alias("n"))
-    by_rule = counts.groupBy("stratum", "rule").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("fails", "n"))).alias("by"))
-    tried = by_rule.select("stratum", "rule", "n", "by", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("i", "cutoff"))
-    rejected = F.aggregate(F.map_values(F.map_filter("by", lambda f, _: f > F.col("i"))), F.lit(0).cast("bigint"), lambda a, x: a + x)
-    tests = F.count(F.lit(1)).over(Window.partitionBy())
-    tried = tried.select("stratum", "rule", "cutoff", tests.alias("tests"),
-                         binomial_tail(F.col("n"), rejected, most_rejected / len(MEASURES)).alias("chance"))
-    return tried.where(F.col("chance") <= error / F.col("tests")).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    spark = measures.sparkSession
+    marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    held = measures.where(~base_failed()).join(marked, "doc_id")
+    passed = lambda m: F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: ~F.coalesce(m > c, F.lit(False))))
+    first = F.array(*[passed(F.expr(m)) + 1 for m in MEASURES.values()]).alias("first")
+    counts = defaultdict(lambda: {True: {}, False: {}})
+    for r in held.groupBy("stratum", "good", first).agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r.stratum][r.good][tuple(r["first"])] = r.n
+
+    tests = []
+    for stratum, by in counts.items():
+        n = sum(by[True].values())
+        if (1 - most_rejected) ** n > error:
+            continue  # too few labels for any cutoff
+        for i, at in enumerate(_steps(by[False])):
+            good, junk = (sum(k for f, k in by[g].items() if any(x <= y for x, y in zip(f, at, strict=True))) for g in (True, False))
+            tests.append({"stratum": stratum, "i": i, "at": at, "n": n, "good": good, "junk": junk})
+    tested = _small_table(spark, tests, "stratum string, i int, at array<int>, n bigint, good bigint, junk bigint")
+    strata = defaultdict(list)
+    for r in tested.withColumn("chance", binomial_tail(F.col("n"), F.col("good"), most_rejected)).orderBy("i").collect():
+        strata[r.stratum].append(r)
+
+    open_strata = len(strata)
+    for highest in sorted(max(r.chance for r in steps) for steps in strata.values()):
+        if open_strata == 1 or highest > error / open_strata:
+            break
+        open_strata -= 1
+    cutoffs = []
+    for stratum, steps in strata.items():
+        highest = accumulate((r.chance for r in steps), max)
+        safe = [r for r, chance in zip(steps, highest, strict=True) if chance <= error / open_strata]
+        if safe:
+            best = max(safe, key=lambda r: (r.junk, -r.good, r.i))
+            cutoffs += [{"stratum": stratum, "rule": rule, "cutoff": CUTOFFS[-k]} for rule, k in zip(MEASURES, best["at"], strict=True) if k]
+    return _small_table(spark, cutoffs, "stratum string, rule string, cutoff double")
 
 
 def judged(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -105,6 +105,18 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     assert dict(map(tuple, kept)) == {"aa": 18_000, "bb": 50, None: 50}
 
 
+def test_a_few_hundred_labels_give_cutoffs(spark):
+    """Four languages with 310 to 2,000 good documents, some with repeated lines; one with 100, too few for a guarantee."""
+    sizes, rows = {"aa": 2000, "bb": 500, "cc": 480, "dd": 310, "ee": 100}, []
+    for stratum, n in sizes.items():
+        for i in range(n + 40):  # the last 40 are junk
+            rows.append((len(rows), stratum, 100, 1000, 0 if i < n else 60 + 10 * (i - n), 10, 2 if i % 20 == 0 else 0, 0, 20, int(i < n)))
+    names = "doc_id bigint, stratum string, n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, n_repeat_words bigint, n_capitals bigint, quality int"
+    docs = spark.createDataFrame(rows, names)
+    found = judged(docs, safe_cutoffs(docs, docs.select("doc_id", "quality"))).where("kept").groupBy("stratum", "quality").count().collect()
+    assert {(r.stratum, r.quality): r["count"] for r in found} == {(s, 1): n for s, n in sizes.items()} | {("ee", 0): 40}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert words_taken(none).count() == 0
