@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.corpus import materialised, read_corpus, tokenizer_file
 from eventide.llm.mixing import shared_out
 from eventide.llm.packing import pack
 from eventide.llm.repeats import without_repeats
-from eventide.llm.simhash import near_duplicates
+from eventide.llm.simhash import without_near_duplicates
 from eventide.llm.toxicity import train
 
 
@@ -27,18 +27,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
-
-    Of rows that repeat this id one stays. A group without any id keeps one row.
-    """
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    named = groups.where("component_id is not null and doc_id = component_id").select("doc_id").distinct()
-    nameless = groups.where("component_id is null").select(F.lit(None).cast("bigint").alias("doc_id")).distinct()
-    # a missing id is matched as a text, so that equal keys stay in one partition for all steps
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))
-    kept = docs.withColumn("_key", key).join(named.unionByName(nameless).select(key.alias("_key")), "_key", "left_semi")
-    first = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text")))
-    return kept.withColumn("_first", first).where("_first = 1").drop("_key", "_first")
+    """One document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    return without_near_duplicates(docs, shingle=4, max_bits=4)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

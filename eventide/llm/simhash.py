@@ -157,6 +157,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
         "doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each component: the one with the smallest doc_id, then the smallest hash of its text.
+
+    Rows are told apart by a number of their own, so missing and repeated
+    doc_ids are no reason to drop a text that occurs once.
+    """
+    prints = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle)).astype("int64"), "bigint")
+    rows = docs.select("*", F.xxhash64("text").alias("_hash"), prints(F.coalesce("text", F.lit(""))).alias("_fingerprint"))
+    rows = materialised(rows.withColumn("_row", F.monotonically_increasing_id()), "simhash-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_hash", "_row")
+    nodes = rows.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(order).alias("first"))
+    nodes = materialised(nodes, "simhash-nodes")
+    groups = components(fingerprint_links(nodes, max_bits))
+    nodes = nodes.join(groups, F.col("fingerprint") == F.col("node"), "left")
+    kept = nodes.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents with their fingerprint in hexadecimal and the group of near copies they belong to."""
     found = near_duplicates(read_corpus(spark, base_dir))

@@ -40,6 +40,13 @@ def test_each_stage_does_its_work(spark, corpus):
     assert {r.doc_id for r in by_name["source_mix"]} <= left.keys() and max(ids["source_mix"].values()) <= 3
 
 
+def test_missing_and_repeated_ids_lose_no_texts(spark, corpus):
+    texts = [sentences(700 + i, 60) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (8, texts[2]), (8, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4]), (7, texts[5]), (8, texts[5])]
+    kept = corpus_pipeline.without_near_copies(spark, frame(spark, rows), corpus[0]).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(zip([None, None, 8, 8, 9, 7], texts, strict=True))
+
+
 def test_run_gives_full_sequences(spark, corpus):
     sequences = corpus_pipeline.run(spark, corpus[0]).collect()
     assert len(sequences) > 5 and sorted(s.n_tokens for s in sequences)[1:] == [1024] * (len(sequences) - 1)
