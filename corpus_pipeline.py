@@ -43,7 +43,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; the last time it may take only a document's first words."""
+    """Whole documents, as often as the mix of sources takes them."""
     return shared_out(docs)
 
 

@@ -130,8 +130,7 @@ def copy_number() -> Column:
 def shared_out(docs: DataFrame, block: int = 4_096) -> DataFrame:
     """``docs`` as the mix takes them: each document once for every time it is used.
 
-    The last use may take only its first words; then the text is cut there and
-    ``n_chars``, if there is such a column, counts the rest. Columns stay as they are.
+    Documents stay whole, so a source can exceed its target by a part of the last one taken.
     """
     taken = words_taken(docs, block).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "size", "taken")
     shuffle = F.xxhash64(F.col("doc_id").cast("bigint"), "text")
@@ -139,14 +138,7 @@ def shared_out(docs: DataFrame, block: int = 4_096) -> DataFrame:
     same = F.col("_d.doc_id").eqNullSafe(F.col("_id")) & (F.col("_c") == F.col("_copy"))
     used = docs.select(F.struct(*docs.columns).alias("_d"), copy.alias("_c")).join(taken, same)
     uses = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("taken") - 1) / F.col("size")))
-    used = used.withColumn("_left", F.explode(F.transform(uses, lambda u: F.col("taken") - u * F.col("size"))))
-    # a word with the white space before it; only the last documents of a source are cut
-    words = F.regexp_extract_all("_d.text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"))
-    whole = F.col("_left") >= F.col("size")
-    text = F.when(whole, F.col("_d.text")).otherwise(F.array_join(F.slice(words, 1, F.col("_left").cast("int")), ""))
-    used = used.select("_d", text.alias("_text"), whole.alias("_whole"))
-    own = {"text": F.col("_text"), "n_chars": F.when(F.col("_whole"), F.col("_d.n_chars")).otherwise(F.length("_text"))} if "n_chars" in docs.columns else {"text": F.col("_text")}
-    return used.select(*[own.get(c, F.col("_d")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    return used.select("_d", F.explode(uses)).select("_d.*")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm.mixing import mix, source_targets, words_taken
+from eventide.llm.mixing import mix, shared_out, source_targets, words_taken
 from eventide.llm.quality import CUTOFFS, base_failed, binomial_tail, judged, measured, safe_cutoffs
 from tests.llm.texts import frame, odd_texts, sentences
 
@@ -55,6 +55,19 @@ def test_sources_meet_their_targets(sources, block):
     assert sorted(map(tuple, found), key=str) == sorted(map(tuple, words_taken(sources.repartition(5), block).collect()), key=str)
 
 
+def test_documents_of_the_mix_are_whole(sources):
+    rows, used = sources.collect(), shared_out(sources).collect()
+    assert sum(r not in rows for r in used) == 0
+    sizes, taken, longest = Counter(), Counter(), Counter()
+    for r in rows:
+        words = len(WORD.findall(r.text or ""))
+        sizes[r.source] += words
+        longest[r.source] = max(longest[r.source], words)
+    for r in used:
+        taken[r.source] += len(WORD.findall(r.text))
+    assert all(target - 1 <= taken[s] <= target + longest[s] for s, target in fair_targets(sizes).items())
+
+
 def test_every_stretch_of_the_mix_has_the_shares(spark):
     sized = spark.range(4000).selectExpr("id doc_id", "concat('s', id % 3) source", "10L size", "xxhash64(id) shuffle")
     targets = source_targets(sized)
