@@ -64,12 +64,15 @@ def test_nodes_equal_sequences_put_together(spark):
 
 def test_long_conversations_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie_module, "BLOCK", 32)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(5, t, "user", f"{t % 7}", 0, 3) for t in range(700)] + [(0, 0, "user", "first", 0, 0)]
     rows += [(6 + c, t, "bot", f"{t % 7}", 5, 300 + 100 * c) for c in range(3) for t in range(480 + c)]
     turns = frame(spark, rows)
     ranges = prefix_trie_module._multiplied(turns.selectExpr("conv_id", "base_id", "bigint(head) head", "turn", "role", "1L chars", "unhex(sha2(text, 256)) digest"))
     assert ranges.where("conv_id = 5").select("part").distinct().count() > 1
-    assert sorted(map(tuple, prefix_trie(turns).collect()), key=str) == plain(rows)
+    found = prefix_trie(turns).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(map(tuple, found), key=str) == plain(rows)
 
 
 def test_no_conversations(spark):
