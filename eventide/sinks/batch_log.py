@@ -1,90 +1,131 @@
 """Replay-safe result logs written batch by batch.
 
 A streaming job's ``foreachBatch`` writes each micro-batch's output into its
-own folder ``<path>/batch_id=<n>``, in overwrite mode.  If Spark re-runs a batch
-after a failure, the rerun replaces the folder, so every batch is applied
-exactly once.  Readers merge the folders:
+own folder, in overwrite mode.  If Spark re-runs a batch after a failure, the
+rerun replaces the folder, so every batch is applied exactly once.  Readers
+merge the folders:
 
 * ``totals``: sum (or min / max) of increments per key;
 * ``latest``: per key, the row of the newest batch (and an optional order);
 * ``latest_group``: per group, all rows written by the newest batch that wrote
   the group (a batch replaces a group's whole result set).
 
+Every now and then the newest folders are merged into one (``merge``), together
+with earlier merged ones that cover no more batches.  A log of n batches thus
+consists of about log(n) merged folders and the few batches since, and a row is
+written about log(n) times.  Readers open only these.  Merged folders go once
+the next merge has ended, if this run wrote them; what an earlier run left
+behind is no longer read.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.sinks import folders
+
 BATCH = "batch_id"
+_SPAN = re.compile(r"batches=b([0-9]+)_([0-9]+)")
 
 
 class BatchLog:
-    """A folder of per-batch result folders under ``path``."""
+    """Folders ``batches=b<first>_<last>`` under ``path``, one for each batch or several merged ones."""
 
     def __init__(self, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._written: set[tuple[int, int]] = set()
+        self._merged: list[tuple[int, int]] = []
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows, replacing an earlier attempt of the same batch."""
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+    def _folder(self, span: tuple[int, int]) -> str:
+        return f"{self.path}/batches=b{span[0]}_{span[1]}"
+
+    @property
+    def _full(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+
+    def _store(self, rows: DataFrame, span: tuple[int, int]) -> None:
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self._full.fields])
         if self.partition_by:
-            # one writer per partition value, so a batch adds one file per partition
+            # one writer per partition value, so a folder gets one file per partition
             rows = rows.repartition(*[F.col(c) for c in self.partition_by])
         writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
-
-    @property
-    def _full(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+        writer.parquet(self._folder(span))
+        self._written.add(span)
 
-    def _read_folder(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception as err:  # nothing written there yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-                return None
-            raise
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows, replacing an earlier attempt of the same batch."""
+        self._store(df.withColumn(BATCH, F.lit(batch_id).cast("long")), (batch_id, batch_id))
+
+    def spans(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, int]]:
+        """First and last batch of the folders that make up the log, older than batch ``before``."""
+        every = [tuple(map(int, m.groups())) for n in folders.names(spark, self.path) if (m := _SPAN.fullmatch(n))]
+        live: list[tuple[int, int]] = []
+        for first, last in sorted(every, key=lambda s: (s[0], -s[1])):
+            if (before is None or last < before) and (not live or first > live[-1][1]) and (
+                    first == last or folders.is_complete(spark, self._folder((first, last)))):
+                live.append((first, last))
+        return live
+
+    def _rows(self, spark: SparkSession, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        if not spans:
+            return spark.createDataFrame([], self._full)
+        found = spark.read.schema(self._full).option("basePath", self.path).parquet(*map(self._folder, spans))
+        return found.select(*self._full.fieldNames())
 
     def snapshot_upto(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """Batch id covered by the newest completed snapshot (older than batch ``before``), if any."""
-        marks = self._read_folder(spark, self.path + "_marks", T.StructType([T.StructField("upto", T.LongType())]))
-        if marks is not None and before is not None:
-            marks = marks.where(F.col("upto") < before)
-        return None if marks is None else marks.agg(F.max("upto")).first()[0]
+        """Last batch of the merged folder that the log starts with, if any."""
+        first = self.spans(spark, before)[:1]
+        return first[0][1] if first and first[0][1] > first[0][0] else None
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote, as long as it is not merged."""
+        return self._rows(spark, [(batch_id, batch_id)])
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All logged rows with their ``batch_id`` (empty before the first batch).
 
         With ``before``, the log as that batch found it, also when the batch is
-        run again after a snapshot that includes it.
+        run again after a merge that includes it.
         """
-        upto = self.snapshot_upto(spark, before)
-        batches = self._read_folder(spark, self.path, self._full)
-        if batches is None:
-            batches = spark.createDataFrame([], self._full)
-        if before is not None:
-            batches = batches.where(F.col(BATCH) < before)
-        if upto is None:
-            return batches
-        snap = spark.read.schema(self.schema).parquet(os.path.join(self.path + "_snapshots", f"upto={upto}"))
-        return snap.withColumn(BATCH, F.lit(upto).cast("long")).unionByName(batches.where(F.col(BATCH) > upto))
+        return self._rows(spark, self.spans(spark, before))
+
+    def _replace(self, spark: SparkSession, rows: DataFrame, spans: Sequence[tuple[int, int]], upto: int) -> None:
+        """Store ``rows`` instead of ``spans``; what the merge before replaced is removed."""
+        span = (min((s[0] for s in spans), default=0), upto)
+        self._store(rows, span)
+        if folders.is_complete(spark, self._folder(span)):
+            for old in self._merged:
+                folders.remove(spark, self._folder(old))
+            self._merged = [s for s in spans if s in self._written and s != span]
+            self._written -= set(self._merged)
 
     def compact(self, spark: SparkSession, upto: int, merged: DataFrame) -> None:
-        """Record ``merged`` (this log's merge over batches ``<= upto``) as a snapshot."""
-        folder = os.path.join(self.path + "_snapshots", f"upto={upto}")
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
-        mark = spark.createDataFrame([(upto,)], "upto long")
-        mark.write.mode("overwrite").parquet(os.path.join(self.path + "_marks", f"mark={upto}"))
+        """Record ``merged`` instead of all batches up to ``upto``."""
+        spans = [s for s in self.spans(spark) if s[1] <= upto]
+        self._replace(spark, merged.withColumn(BATCH, F.lit(upto).cast("long")), spans, upto)
+
+    def merge(self, spark: SparkSession, upto: int, reduced: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Put the newest folders up to batch ``upto`` into one.
+
+        ``reduced`` turns their rows into fewer ones that mean the same to the
+        log's readers; without it all rows stay, with their ``batch_id``.
+        """
+        spans = self.spans(spark, upto + 1)
+        taken: list[tuple[int, int]] = []
+        while spans and (not taken or spans[-1][1] - spans[-1][0] <= upto - taken[-1][0]):
+            taken.append(spans.pop())
+        if len(taken) > 1:
+            rows = self._rows(spark, taken)
+            self._replace(spark, rows if reduced is None else reduced(rows).withColumn(BATCH, F.lit(upto).cast("long")), taken, upto)
 
     def totals(self, spark: SparkSession, keys: Sequence[str], measures: dict[str, str],
                rows: DataFrame | None = None) -> DataFrame:
@@ -118,15 +159,12 @@ def due(batch_id: int, every: int | None) -> bool:
 
 
 def compact_totals(log: BatchLog, spark: SparkSession, bid: int, keys: Sequence[str], measures: dict[str, str]) -> None:
-    rows = log.read(spark).where(F.col(BATCH) <= bid)
-    log.compact(spark, bid, log.totals(spark, keys, measures, rows))
+    log.merge(spark, bid, lambda rows: log.totals(spark, keys, measures, rows))
 
 
 def compact_latest(log: BatchLog, spark: SparkSession, bid: int, keys: Sequence[str], order: Sequence[str] = ()) -> None:
-    rows = log.read(spark).where(F.col(BATCH) <= bid)
-    log.compact(spark, bid, log.latest(spark, keys, order, rows))
+    log.merge(spark, bid, lambda rows: log.latest(spark, keys, order, rows))
 
 
 def compact_groups(log: BatchLog, spark: SparkSession, bid: int, group: Sequence[str]) -> None:
-    rows = log.read(spark).where(F.col(BATCH) <= bid)
-    log.compact(spark, bid, log.latest_group(spark, group, rows))
+    log.merge(spark, bid, lambda rows: log.latest_group(spark, group, rows))

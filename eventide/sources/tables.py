@@ -58,6 +58,10 @@ def as_stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+#: Files that a stream reads in one batch unless told otherwise, so that waiting input gets many restart points.
+FILES_PER_BATCH = 64
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a stream of its files, oldest first.
 
@@ -65,7 +69,6 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     the stream's checkpoint records which files were processed.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false").option(
+        "maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
     return reader.parquet(as_stream_glob(table_path(base_dir, name)))

@@ -28,7 +28,7 @@ from eventide.operators.scan import with_previous
 from eventide.plans import ads, logins, orders
 from eventide.sinks.batch_log import COMPACT_EVERY, BatchLog, compact_groups, compact_latest, due
 from eventide.sources.tables import SCHEMAS, stream_table
-from eventide.streaming.runner import run_until_drained, stream_home
+from eventide.streaming.runner import StreamJob, stream_home, stream_job
 
 MARK = "_marker"
 
@@ -98,8 +98,9 @@ def _days(batch: DataFrame, time_col: str, back: int, ahead: int) -> list[int]:
     return [r[0] for r in spans.collect()]
 
 
+@stream_job
 def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None, within: int = 2) -> DataFrame:
+                      max_files_per_trigger: int | None = None, within: int = 2) -> StreamJob:
     """Two-failures warnings over the login stream, evaluated in (ts, seq) order.
 
     A new row can only change the decision on itself and on rows up to
@@ -131,15 +132,19 @@ def login_fail_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
             "warn", F.col("warning_msg").isNotNull())
         decisions.write(out, bid)
         if due(bid, COMPACT_EVERY):
+            history.merge(spark, bid)
             compact_latest(decisions, spark, bid, ["seq"])
 
-    run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    final = decisions.latest(spark, ["seq"]).where(F.col("warn"))
-    return final.select("user_id", "first_fail_time", "last_fail_time", "warning_msg", "seq")
+    def results() -> DataFrame:
+        final = decisions.latest(spark, ["seq"]).where(F.col("warn"))
+        return final.select("user_id", "first_fail_time", "last_fail_time", "warning_msg", "seq")
 
+    return StreamJob(src, batch, os.path.join(home, "checkpoint"), results)
 
+
+@stream_job
 def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None, threshold: float = 10.0) -> DataFrame:
+                       max_files_per_trigger: int | None = None, threshold: float = 10.0) -> StreamJob:
     """Temperature jumps of ``threshold`` or more between consecutive readings,
     as a restartable stream (restart point in the checkpoint; failed runs retried
     three times, ten seconds apart).
@@ -193,18 +198,22 @@ def sensor_jump_alerts(spark: SparkSession, base_dir: str, out_dir: str | None =
             "seq", "id", F.col("_prev").alias("previous"), F.col("temperature").alias("current"),
             F.coalesce(F.abs(F.col("temperature") - F.col("_prev")) >= threshold, F.lit(False)).alias("alert")), bid)
         if due(bid, COMPACT_EVERY):
+            history.merge(spark, bid)
+            edges.merge(spark, bid)
             compact_latest(decisions, spark, bid, ["seq"])
 
-    run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    final = decisions.latest(spark, ["seq"]).where(F.col("alert"))
-    return final.select("id", "previous", "current", "seq")
+    def results() -> DataFrame:
+        return decisions.latest(spark, ["seq"]).where(F.col("alert")).select("id", "previous", "current", "seq")
+
+    return StreamJob(src, batch, os.path.join(home, "checkpoint"), results)
 
 
 CLICK_GROUP = ["user_id", "ad_id", "day"]
 
 
+@stream_job
 def click_cap_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None, cap: int = ads.CAP) -> DataFrame:
+                     max_files_per_trigger: int | None = None, cap: int = ads.CAP) -> StreamJob:
     """The click cap over the click stream, counters restarting at each local
     midnight of event time.
 
@@ -226,32 +235,43 @@ def click_cap_stream(spark: SparkSession, base_dir: str, out_dir: str | None = N
         before = kept.results.read(spark, before=bid).where(F.col("day").isin(days))
         newest = F.max("batch_id").over(Window.partitionBy(*CLICK_GROUP))
         prior = _null_safe_semi(before, fresh, CLICK_GROUP).withColumn("_n", newest).where(
-            (F.col("batch_id") == F.col("_n")) & ~F.col(MARK)).select(*ads.CLICK_COLS, "day")
-        ranked = ads.first_n_per_group(fresh.unionByName(prior), CLICK_GROUP, [
+            (F.col("batch_id") == F.col("_n")) & ~F.col(MARK)).select(*ads.CLICK_COLS, "day", "click_no")
+        ranked = ads.first_n_per_group(fresh.unionByName(prior.drop("click_no")), CLICK_GROUP, [
             F.col("ts").asc(), F.col("province").asc_nulls_first(), F.col("city").asc_nulls_first()], cap,
             rank_col="click_no")
         kept.write_results(spark, fresh, ranked, bid)
-        over = kept.results.read(spark).where((F.col("batch_id") == bid) & (F.col("click_no") == cap + 1))
-        warnings.write(over.select("user_id", "ad_id", "day", F.col("ts").alias("warn_ts"),
-                                   F.lit(ads.WARNING.format(cap=cap)).alias("warning_msg")), bid)
+        now, earlier = (rows.where(F.col("click_no") == cap + 1).select(
+            "user_id", "ad_id", "day", F.col("ts").alias("warn_ts"), F.lit(ads.WARNING.format(cap=cap)).alias("warning_msg"))
+            for rows in (kept.results.batch(spark, bid), prior))
+        warnings.write(now.exceptAll(earlier).withColumn("is_add", F.lit(True)).unionByName(
+            earlier.exceptAll(now).withColumn("is_add", F.lit(False))), bid)
+        if due(bid, COMPACT_EVERY):
+            warnings.merge(spark, bid)
 
-    run_until_drained(src, batch, os.path.join(home, "checkpoint"))
-    return kept.final(spark).where(F.col("click_no") <= cap).select(*ads.CLICK_COLS)
+    def results() -> DataFrame:
+        return kept.final(spark).where(F.col("click_no") <= cap).select(*ads.CLICK_COLS)
+
+    return StreamJob(src, batch, os.path.join(home, "checkpoint"), results, keep_batch=True)
 
 
 def _warning_log(home: str) -> BatchLog:
     return BatchLog(os.path.join(home, "warnings"), _schema(
         ("user_id", T.LongType()), ("ad_id", T.LongType()), ("day", T.DateType()), ("warn_ts", T.LongType()),
-        ("warning_msg", T.StringType())))
+        ("warning_msg", T.StringType()), ("is_add", T.BooleanType())))
 
 
 def click_cap_stream_warnings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The blacklist warnings that ``click_cap_stream`` wrote under ``out_dir``, one for each group over the cap."""
-    return _warning_log(out_dir).latest(spark, CLICK_GROUP)
+    """The blacklist warnings that ``click_cap_stream`` wrote under ``out_dir``, one for each group over the cap.
+
+    The log has a warning once; if a late click changes it, the log takes it back and adds the new one.
+    """
+    log = _warning_log(out_dir).read(spark).drop("batch_id")
+    return log.where("is_add").drop("is_add").exceptAll(log.where("not is_add").drop("is_add"))
 
 
+@stream_job
 def order_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None, deadline: int = orders.DEADLINE) -> DataFrame:
+                        max_files_per_trigger: int | None = None, deadline: int = orders.DEADLINE) -> StreamJob:
     """Order statuses over the order stream.
 
     Spark's streaming aggregation keeps every order's earliest create and pay
@@ -288,27 +308,33 @@ def order_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
         pending.write(s.where(waiting).select("order_id", "c", floor_div(F.col("c") + deadline, DAY).alias(
             "deadline_day")), bid)
         fresh = s.where(~waiting).select("order_id", "result_state", F.lit(bid).cast("long").alias("as_of"))
-        due = spark.createDataFrame([], status.schema)
+        passed = spark.createDataFrame([], status.schema)
         if before is not None and now > before:
-            due = pending.read(spark).where(
+            passed = pending.read(spark).where(
                 F.col("deadline_day").between(before // DAY, now // DAY) & (F.col("batch_id") < bid)
                 & (F.col("c") + deadline > F.lit(before)) & (F.col("c") + deadline <= F.lit(now))
             ).select("order_id", F.lit(orders.TIMEOUT).alias("result_state"), F.col("batch_id").alias("as_of"))
-        status.write(fresh.unionByName(due), bid)
+        status.write(fresh.unionByName(passed), bid)
+        if due(bid, COMPACT_EVERY):
+            for log in (clock, pending):
+                log.merge(spark, bid)
+            compact_latest(status, spark, bid, ["order_id"], ["as_of"])
+
+    def results() -> DataFrame:
+        # end of input: every order still pending (no status as of its pending batch or later) times out
+        latest = status.latest(spark, ["order_id"], order=["as_of"]).select("order_id", "result_state", "as_of")
+        waits = pending.read(spark).groupBy("order_id").agg(F.max("batch_id").alias("_pb"))
+        return waits.join(latest, "order_id", "full_outer").select(
+            "order_id", F.when(F.col("as_of").isNull() | (F.col("_pb") > F.col("as_of")), F.lit(orders.TIMEOUT))
+            .otherwise(F.col("result_state")).alias("result_state"))
 
-    run_until_drained(firsts, batch, os.path.join(home, "checkpoint"), output_mode="update")
-    # end of input: every order still pending (no status as of its pending batch or later) times out
-    latest = status.latest(spark, ["order_id"], order=["as_of"]).select("order_id", "result_state", "as_of")
-    waits = pending.read(spark).groupBy("order_id").agg(F.max("batch_id").alias("_pb"))
-    ended = waits.join(latest, "order_id", "full_outer").select(
-        "order_id", F.when(F.col("as_of").isNull() | (F.col("_pb") > F.col("as_of")), F.lit(orders.TIMEOUT))
-        .otherwise(F.col("result_state")).alias("result_state"))
-    return ended
+    return StreamJob(firsts, batch, os.path.join(home, "checkpoint"), results, "update", keep_batch=True)
 
 
+@stream_job
 def payment_reconcile_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None, before: int = 3,
-                             after: int = 5) -> DataFrame:
+                             after: int = 5) -> StreamJob:
     """Reconciliation over payments and receipts read as two streams (merged
     into one tagged stream).
 
@@ -365,8 +391,11 @@ def payment_reconcile_stream(spark: SparkSession, base_dir: str, out_dir: str |
         rows = _null_safe_semi(pay_side.unionByName(rec_side), affected, ident)
         rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
         job.write_results(spark, affected, rows, bid)
+        if due(bid, COMPACT_EVERY):
+            history.merge(spark, bid)
+
+    def results() -> DataFrame:
+        return job.final(spark).select("status", F.col("pair_order").alias("order_id"), "tx_id", "pay_ts", "receipt_ts",
+                                       F.col("pair_channel").alias("pay_channel"))
 
-    run_until_drained(pays.unionByName(recs), batch, os.path.join(home, "checkpoint"))
-    final = job.final(spark)
-    return final.select("status", F.col("pair_order").alias("order_id"), "tx_id", "pay_ts", "receipt_ts",
-                        F.col("pair_channel").alias("pay_channel"))
+    return StreamJob(pays.unionByName(recs), batch, os.path.join(home, "checkpoint"), results)

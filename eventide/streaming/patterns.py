@@ -8,6 +8,7 @@ Late rows thus correct earlier results, and nothing is dropped.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,15 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import floor_div
 from eventide.plans import devices, logins
+from eventide.sinks.batch_log import COMPACT_EVERY, due
 from eventide.sources.tables import stream_table
 from eventide.streaming.detectors import DAY, KeyedRecompute, _days, _null_safe_semi, near_rows
-from eventide.streaming.runner import run_until_drained, stream_home
+from eventide.streaming.runner import StreamJob, stream_home, stream_job
 
 
 def found_ahead(rows: DataFrame, home: str, key: str, ahead: int, rule: Callable[[DataFrame], DataFrame],
-                start: str, result: str) -> DataFrame:
-    """What ``rule`` finds in the stream ``rows`` (``key``, ``ts`` and more), drained.
+                start: str, result: str) -> StreamJob:
+    """A job that keeps what ``rule`` finds in the stream ``rows`` (``key``, ``ts`` and more).
 
     ``start`` names the result column with the time of the row that a finding
     starts from; all its other rows follow within ``ahead`` seconds. ``result``
@@ -42,13 +44,15 @@ def found_ahead(rows: DataFrame, home: str, key: str, ahead: int, rule: Callable
         past = log.where(F.col("day").isin(_days(fresh, "ts", 2 * width, 2 * width))).drop("batch_id", "day")
         found = rule(near_rows(past, fresh, [key], "ts", width, width, width)).withColumn("slot", floor_div(start, width))
         job.write_results(spark, touched, _null_safe_semi(found, touched, [key, "slot"]), bid)
+        if due(bid, COMPACT_EVERY):
+            job.history.merge(spark, bid)
 
-    run_until_drained(rows, batch, f"{home}/checkpoint")
-    return job.final(spark).drop("slot", "batch_id")
+    return StreamJob(rows, batch, f"{home}/checkpoint", lambda: job.final(spark).drop("slot", "batch_id"))
 
 
+@stream_job
 def login_fail_repeat_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int | None = None, times: int = 3, within: int = 5) -> DataFrame:
+                             max_files_per_trigger: int | None = None, times: int = 3, within: int = 5) -> StreamJob:
     """``times`` login failures in a row within ``within`` seconds, over the login stream."""
     rows = stream_table(spark, base_dir, "login_events", max_files_per_trigger).where("user_id is not null and ts is not null")
     return found_ahead(
@@ -57,8 +61,9 @@ def login_fail_repeat_stream(spark: SparkSession, base_dir: str, out_dir: str |
         "user_id bigint, first_fail_time bigint, last_fail_time bigint, warning_msg string, first_seq bigint")
 
 
+@stream_job
 def device_clean_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None, within: int = devices.WITHIN) -> DataFrame:
+                        max_files_per_trigger: int | None = None, within: int = devices.WITHIN) -> StreamJob:
     """Whether each cleaning recurs within ``within`` seconds, over the device stream.
 
     The end of input ends the wait. The results that stand are written as two
@@ -69,4 +74,4 @@ def device_clean_stream(spark: SparkSession, base_dir: str, out_dir: str | None
         rows, out_dir or stream_home(spark, "device_clean", base_dir), "device_id", within,
         lambda context: devices.clean_results_from(context, within), "start_ts",
         "device_id bigint, start_ts bigint, result_state string")
-    return devices.with_timeouts_apart(found, None)
+    return dataclasses.replace(found, results=lambda: devices.with_timeouts_apart(found.results(), None))

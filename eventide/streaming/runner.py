@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +22,20 @@ BatchFn = Callable[[DataFrame, int], None]
 
 # Layout version of the checkpoints and result logs under a stream's default
 # folder; a job never resumes from a folder written in another layout.
-LOG_FORMAT = 3
+LOG_FORMAT = 4
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_home(spark: SparkSession, job: str, base_dir: str) -> str:
-    """Default folder of a streaming job's checkpoint and result logs for one input."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    """Default folder of a streaming job's checkpoint and result logs for one input.
+
+    A path with a scheme (``s3://``, ``hdfs://``) is taken as it is, so a job
+    that restarts on another machine or in another folder finds its own again.
+    """
+    located = base_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", base_dir) else os.path.abspath(base_dir)
+    tag = hashlib.sha1(located.encode()).hexdigest()[:12]
     return scratch_path(spark, "streams", f"format-{LOG_FORMAT}", f"{job}-{tag}")
 
 
@@ -39,36 +51,80 @@ def with_event_time(stream: DataFrame, ts_col: str, unit: str = "s", disorder: s
     return stream.withColumn(name, to_ts(F.col(ts_col))).withWatermark(name, disorder)
 
 
-def start(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, name: str | None = None,
-          interval: str | None = "1 second") -> StreamingQuery:
-    """Start a continuous query; the checkpoint (its restart point) is written
-    every ``interval`` of processing time."""
-    w = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    if interval:
-        w = w.trigger(processingTime=interval)
-    return w.start()
-
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries that start inside keep their state in RocksDB, on the executors' disks, unless the session names a store."""
+    before = spark.conf.get(STATE_STORE)
+    if before.endswith("HDFSBackedStateStoreProvider"):  # Spark's default, which holds all state in memory
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+@dataclass
+class StreamJob:
+    """A streaming job: its input, what it does with each batch, its restart point and what it has found so far."""
+
+    stream: DataFrame
+    batch: BatchFn
+    checkpoint: str
+    results: Callable[[], DataFrame]
+    output_mode: str = "append"
+    #: Whether the batch is used several times, so that it is read and aggregated once.
+    keep_batch: bool = False
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.keep_batch:
+            return self.batch(rows, batch_id)
+        rows.persist()
+        try:
+            self.batch(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _started(self, **trigger: object) -> StreamingQuery:
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        with state_on_disk(self.stream.sparkSession):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def start(self, interval: str = "1 second") -> StreamingQuery:
+        """Keep running: every ``interval`` new input is processed and the restart point is written.
+
+        ``results`` can be called at any time; they are those of the batches that have ended.
+        """
+        return self._started(processingTime=interval)
+
+    def drained(self, retries: int = 3, retry_wait_s: float = 10.0) -> DataFrame:
+        """Process everything available now, stop, and return the results.
+
+        After a failure the query is restarted from its checkpoint, up to
+        ``retries`` times, ``retry_wait_s`` apart; batches already committed are
+        not repeated and the failed batch is re-run in full.
+        """
+        attempt = 0
+        while True:
+            try:
+                self._started(availableNow=True).awaitTermination()
+                return self.results()
+            except StreamingQueryException:
+                attempt += 1
+                if attempt > retries:
+                    raise
+                time.sleep(retry_wait_s)
+
+
+def stream_job(build: Callable[..., StreamJob]) -> Callable[..., DataFrame]:
+    """The job as a function that drains its input and returns the results.
+
+    Its ``job`` takes the same arguments and gives the ``StreamJob`` itself, to
+    keep it running: ``page_views_stream.job(spark, folder).start()``.
+    """
 
-def run_until_drained(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, retries: int = 3,
-                      retry_wait_s: float = 10.0, output_mode: str = "append") -> None:
-    """Process everything available now, then stop.
+    @functools.wraps(build)
+    def drain(*args: object, **options: object) -> DataFrame:
+        return build(*args, **options).drained()
 
-    After a failure the query is restarted from its checkpoint, up to
-    ``retries`` times, ``retry_wait_s`` apart; batches already committed are not
-    repeated and the failed batch is re-run in full.  ``output_mode`` is
-    ``"update"`` for streams that aggregate with Spark state.
-    """
-    attempt = 0
-    while True:
-        q = stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn).option(
-            "checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        try:
-            q.awaitTermination()
-            return
-        except StreamingQueryException:
-            attempt += 1
-            if attempt > retries:
-                raise
-            time.sleep(retry_wait_s)
+    drain.job = build
+    return drain

@@ -7,16 +7,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from eventide.plans import ads, changes, devices, logins, marketing, orders, sensors, traffic
-from eventide.sinks.batch_log import BatchLog
+from eventide.sinks.batch_log import BatchLog, compact_totals
 from eventide.streaming import counts, detectors, patterns, tables, traffic as stream_traffic
 from tests.conftest import data_root
 from tests.tables import split_table
 
 
 T_TS, T_L = TimestampType(), LongType()
+T_SCHEMA = StructType().add("k", StringType()).add("v", LongType())
 
 
 def _comparable(df):
@@ -144,3 +145,61 @@ def test_visitor_state_bound_keeps_exact_counts_within_lateness(spark, cut_dir,
     got = stream_traffic.unique_visitors_stream(spark, cut_dir, out_dir=str(tmp_path / "uv"),
                                                 max_files_per_trigger=1, state_lateness="30 days")
     same(got, traffic.unique_visitors(spark, cut_dir))
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path):
+    schema, every = T_SCHEMA, 10
+    for log in (BatchLog(str(tmp_path / "rows"), schema), BatchLog(str(tmp_path / "sums"), schema)):
+        for batch in range(120):
+            log.write(spark.createDataFrame([("a", 1), (f"k{batch}", batch)], schema), batch)
+            if batch % every == every - 1:
+                if log.path.endswith("rows"):
+                    log.merge(spark, batch)
+                else:
+                    compact_totals(log, spark, batch, ["k"], {"v": "sum"})
+        assert len(log.spans(spark)) <= 5 and len(os.listdir(log.path)) <= 25
+        assert log.totals(spark, ["k"], {"v": "sum"}).where("k = 'a'").first().v == 120 and log.read(spark).select("k").distinct().count() == 121
+    kept = BatchLog(str(tmp_path / "rows"), schema).read(spark)
+    assert kept.count() == 240 and kept.where("k = concat('k', batch_id)").count() == 120
+
+
+@pytest.mark.parametrize("name,stream_job,batch_job", [c for c in CASES if c[0] != "login_fail"], ids=[c[0] for c in CASES if c[0] != "login_fail"])
+def test_every_stream_goes_on_after_a_restart(spark, cut_dir, tmp_path, name, stream_job, batch_job):
+    """The first run sees three files of each table, the second one all five."""
+    for table in os.listdir(cut_dir):
+        os.makedirs(tmp_path / "in" / table)
+        for file in sorted(os.listdir(f"{cut_dir}/{table}"))[:3]:
+            os.link(f"{cut_dir}/{table}/{file}", tmp_path / "in" / table / file)
+    run = lambda: stream_job(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"), max_files_per_trigger=2)
+    run()
+    for table in os.listdir(cut_dir):
+        for file in sorted(os.listdir(f"{cut_dir}/{table}"))[3:]:
+            os.link(f"{cut_dir}/{table}/{file}", tmp_path / "in" / table / file)
+    same(run(), batch_job(spark, cut_dir))
+
+
+def test_a_stream_keeps_running_until_it_is_stopped(spark, cut_dir, tmp_path):
+    files = sorted(os.listdir(f"{cut_dir}/user_behavior.parquet"))
+    os.makedirs(tmp_path / "in" / "user_behavior.parquet")
+    job = stream_traffic.page_views_stream.job(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+    query = job.start("100 milliseconds")
+    try:
+        for file in files:  # arrives while the stream runs
+            os.link(f"{cut_dir}/user_behavior.parquet/{file}", tmp_path / "in" / "user_behavior.parquet" / file)
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    same(job.results(), traffic.page_views(spark, cut_dir))
+
+
+def test_a_warning_that_stands_is_written_once(spark, tmp_path):
+    clicks = "user_id long, ad_id long, province string, city string, ts long"
+    for start in (0, 1000, 2000):  # made up: 300 clicks of one user on one ad, in order
+        spark.createDataFrame([(1, 2, "p", "c", 86_400 + start + i) for i in range(150)], clicks).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "in" / "ad_clicks.parquet"))
+        detectors.click_cap_stream(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+    assert detectors._warning_log(str(tmp_path / "out")).read(spark).count() == 1
+    spark.createDataFrame([(1, 2, "p", "c", 86_000)], clicks).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "ad_clicks.parquet"))
+    detectors.click_cap_stream(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+    assert detectors.click_cap_stream_warnings(spark, str(tmp_path / "out")).first().warn_ts == 86_400 + 99
