@@ -6,13 +6,12 @@
   a Python table function joined laterally;
 * ``apply_per_window``: a function over each keyed event-time window, given the
   key, the window bounds and all the window's rows (``applyInPandas``);
-* ``KeyedProcessFunction`` / ``keyed_process``: per-key state and event-time
-  timers over a stream (``applyInPandasWithState``).
+* ``KeyedProcessFunction``: per-key state and event-time timers over a stream
+  (run by ``streaming.keyed.KeyedJob``).
 """
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
@@ -22,7 +21,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def ship_by_value(module_name: str) -> None:
@@ -117,55 +115,6 @@ class KeyedProcessFunction:
         return ()
 
 
-def keyed_process(stream: DataFrame, keys: Sequence[str], order: Sequence[str], fn: KeyedProcessFunction, schema: str) -> DataFrame:
-    """Run ``fn`` over a stream, each key's rows in the ``order`` of whole-number columns, time first.
-
-    A key's clock is the time of its latest row. Rows behind it that come with a
-    later batch are not processed and not lost: they are given out as ``late``.
-    Output rows have the columns of ``schema`` and
-
-    * ``kind``: ``result``; ``pending``, what the timers would give if the input
-      ended here; or ``late``, with the row as JSON in ``late_row``;
-    * ``calls``: how often the key has had rows. Its newest number tells which
-      pending rows still stand (see ``drained``).
-    """
-    columns = T._parse_datatype_string(schema).fieldNames()
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
-        state = KeyedState(*json.loads(saved.get[0])) if saved.exists else KeyedState({}, [], None, 0)
-        state.calls += 1
-        out: list[tuple] = []
-        give = lambda kind, rows: out.extend((*r, kind, state.calls, None) for r in rows)
-        known = state.clock
-        for row in pd.concat(list(batches)).sort_values(list(order), kind="stable").to_dict("records"):
-            time = int(row[order[0]])
-            if known is not None and time < known:
-                out.append((*[None] * len(columns), "late", state.calls, json.dumps(row, default=str)))
-                continue
-            for timer in state.due(time):
-                give("result", fn.on_timer(key, timer, state))
-            give("result", fn.on_row(key, row, state))
-            state.clock = time
-        kept = json.dumps([state.values, sorted(state.timers), state.clock, state.calls])
-        saved.update((kept,))
-        ahead = KeyedState(*json.loads(kept))
-        for timer in ahead.due(float("inf")):
-            give("pending", fn.on_timer(key, timer, ahead))
-        if not any(r[-3] == "pending" for r in out):  # earlier pending rows no longer stand
-            out.append((*[None] * len(columns), "none", state.calls, None))
-        yield pd.DataFrame(out, columns=[*columns, "kind", "calls", "late_row"], dtype="object")
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        run, f"{schema}, kind string, calls long, late_row string", "kept string", "append", GroupStateTimeout.NoTimeout)
-
-
-def drained(output: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Results of ``keyed_process`` once its input has ended: pending timers have fired."""
-    newest = output.where("kind in ('pending', 'none')").groupBy(*keys).agg(F.max("calls").alias("calls"))
-    standing = output.where("kind = 'pending'").join(newest, [*keys, "calls"], "left_semi").select(*output.columns)
-    return output.where("kind = 'result'").unionByName(standing).drop("kind", "calls", "late_row")
-
-
 def grouped_aggregate(fn: Callable[[pd.Series], Any], return_type: T.DataType) -> Callable:
     """Turn ``fn(values) -> scalar`` into a grouped aggregate usable in
     ``groupBy(...).agg(...)`` and over windows; values arrive as Arrow batches."""

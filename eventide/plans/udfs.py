@@ -3,7 +3,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterable
 
@@ -11,14 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import udfs as ext
 from eventide.operators.udfs import (
     KeyedProcessFunction, KeyedState, RowFunction, apply_per_window, flatmap_udtf, map_with_lifecycle,
     partition_by_key, rows_from_values, ship_by_value,
 )
 from eventide.plans.topics import people_rows, topic
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import stream_home
+from eventide.streaming.keyed import KeyedJob
+from eventide.streaming.runner import StreamJob, stream_home, stream_job
 
 ship_by_value(__name__)
 
@@ -105,20 +104,46 @@ class LoginSessions(KeyedProcessFunction):
         yield key[0], seen["start"], seen["end"], seen["attempts"], seen["failures"]
 
 
-def keyed_process(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Login sessions of every user by keyed state and timers over the login stream.
+def _user_logins(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    rows = stream_table(spark, base_dir, "login_events", max_files_per_trigger)
+    return rows.where("user_id is not null and ts is not null").select("user_id", "ts", "seq", "login_state")
 
-    Rows that come behind their user's clock are found in the written
-    ``output`` under the kind ``late``.
-    """
-    home = out_dir or stream_home(spark, "login_sessions", base_dir)
-    rows = stream_table(spark, base_dir, "login_events", max_files_per_trigger).where("user_id is not null and ts is not null")
+
+@stream_job
+def keyed_process(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> StreamJob:
+    """Login sessions of every user by keyed state and timers over the login stream."""
     schema = "user_id long, session_start long, session_end long, attempts long, failures long"
-    found = ext.keyed_process(rows.select("user_id", "ts", "seq", "login_state"), ["user_id"], ["ts", "seq"], LoginSessions(), schema)
-    sink = os.path.join(home, "output")
-    found.writeStream.format("parquet").option("path", sink).option("checkpointLocation", os.path.join(home, "checkpoint")).outputMode(
-        "append").trigger(availableNow=True).start().awaitTermination()
-    return ext.drained(spark.read.schema(found.schema).parquet(sink), ["user_id"])
+    return KeyedJob(_user_logins(spark, base_dir, max_files_per_trigger), out_dir or stream_home(spark, "login_sessions", base_dir),
+                    ["user_id"], ["ts", "seq"], LoginSessions(), schema).job()
+
+
+class LoginBursts(KeyedProcessFunction):
+    """Failures of a user within ``span`` seconds of the first; any other attempt in between cancels the burst."""
+
+    def __init__(self, span: int = 2, min_fails: int = 2):
+        self.span, self.min_fails = span, min_fails
+
+    def on_row(self, key: tuple, row: dict, state: KeyedState) -> Iterable[tuple]:
+        if row["login_state"] != "fail":
+            state.values, state.timers = {}, set()
+        elif state.values:
+            state.values |= {"last": row["ts"], "fails": state.values["fails"] + 1}
+        else:
+            state.values, state.timers = {"first": row["ts"], "last": row["ts"], "fails": 1}, {row["ts"] + self.span + 1}
+        return ()
+
+    def on_timer(self, key: tuple, time: int, state: KeyedState) -> Iterable[tuple]:
+        burst, state.values = state.values, {}
+        if burst["fails"] >= self.min_fails:
+            yield key[0], burst["first"], burst["last"], f"login fail in {self.span}s for {burst['fails']} times"
+
+
+@stream_job
+def keyed_process_bursts(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> StreamJob:
+    """Bursts of login failures by keyed state and timers, those still open at the end of the input included."""
+    schema = "user_id long, first_fail_time long, last_fail_time long, warning_msg string"
+    return KeyedJob(_user_logins(spark, base_dir, max_files_per_trigger), out_dir or stream_home(spark, "login_bursts", base_dir),
+                    ["user_id"], ["ts", "seq"], LoginBursts(), schema).job()
 
 
 def key_partition(spark: SparkSession, base_dir: str, tasks: int = 8) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div
 from eventide.operators.sessions import sessions
-from eventide.plans.udfs import AgeBands, keyed_process, literal_rows
+from eventide.plans.logins import login_fail_burst
+from eventide.plans.udfs import AgeBands, keyed_process, keyed_process_bursts, literal_rows
 from eventide.sinks.batch_log import BatchLog
 from eventide.sources.tables import read_table
+from tests.tables import split_table
 
 
 @pytest.mark.parametrize("files", [1, 5])
@@ -22,15 +24,33 @@ def test_login_sessions_in_one_and_in_several_batches(spark, sf001, tmp_path, fi
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_late_rows_are_kept_apart(spark, tmp_path):
-    for ts in (5000, 100):
+def test_late_rows_are_processed(spark, tmp_path):
+    for ts in (5000, 100, 4000):
         row = [(1, "ip", "fail", ts, ts)]
         spark.createDataFrame(row, "user_id long, ip string, login_state string, ts long, seq long").coalesce(1).write.mode("append").parquet(
             str(tmp_path / "login_events.parquet"))
         found = keyed_process(spark, str(tmp_path), str(tmp_path / "out")).collect()
-    assert [tuple(r) for r in found] == [(1, 5000, 5000, 1, 1)]
-    late = spark.read.parquet(str(tmp_path / "out" / "output")).where("kind = 'late'").collect()
-    assert len(late) == 1 and '"ts": 100' in late[0].late_row
+    assert sorted(map(tuple, found)) == [(1, 100, 100, 1, 1), (1, 4000, 5000, 2, 2)]
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_login_bursts_in_one_and_in_shuffled_batches(spark, sf001, tmp_path, files):
+    split_table(sf001, "login_events", str(tmp_path), parts=files)
+    found = keyed_process_bursts(spark, str(tmp_path), str(tmp_path / "out"), max_files_per_trigger=1)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, login_fail_burst(spark, sf001).collect()))
+
+
+def test_a_late_row_repeats_only_what_follows_it(spark, tmp_path):
+    """Made-up attempts: one a minute for ten hours, then one more in the ninth hour."""
+    logins = "user_id long, ip string, login_state string, ts long, seq long"
+    table = str(tmp_path / "login_events.parquet")
+    spark.createDataFrame([(1, "ip", "fail", 60 * i, i) for i in range(600)], logins).coalesce(1).write.parquet(table)
+    keyed_process_bursts(spark, str(tmp_path), str(tmp_path / "out"))
+    spark.createDataFrame([(1, "ip", "fail", 8 * 3600 + 1, 9000)], logins).coalesce(1).write.mode("append").parquet(table)
+    found = keyed_process_bursts(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in found] == [(1, 8 * 3600, 8 * 3600 + 1, "login fail in 2s for 2 times")]
+    stored = spark.read.parquet(str(tmp_path / "out" / "found")).where("_kind = 'state' and batch_id = 1")
+    assert sorted(r._slice for r in stored.collect()) == [8, 9]
 
 
 def test_floor_division_is_exact_for_large_numbers(spark):
