@@ -7,8 +7,6 @@ never reach from one text into the next.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
@@ -17,11 +15,15 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 SEGMENT = 1 << 19
 
 
-@cache
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int) -> np.ndarray:
-    steps = np.full(SEGMENT, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
+    if base not in _known_powers:
+        steps = np.full(SEGMENT, base, dtype=np.uint64)
+        steps[0] = 1
+        _known_powers[base] = np.cumprod(steps, dtype=np.uint64)
+    return _known_powers[base]
 
 
 def _stirred(x: np.ndarray) -> np.ndarray:

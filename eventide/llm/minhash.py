@@ -17,7 +17,8 @@ more (intersection by union). Groups are what chains of links connect.
 
 Documents with equal sets are one node, so copies cost nothing. A pair at the
 limit of 0.85 shares a given band with probability 0.38 and misses all 42 bands
-once in 400 million times.
+once in 400 million times. It shares fewer than the three bands that a pair
+needs to have its sets compared once in a million times.
 
 Null, empty and blank texts have no shingles and are linked with nothing; a text
 with fewer words than a shingle has one, all its words. Null doc_ids never name a
@@ -28,7 +29,6 @@ are ignored. An empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +38,15 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import components
 from eventide.llm.corpus import materialised, read_corpus
-from eventide.llm.words import slices, word_numbers
+from eventide.llm.words import slices, split_words, word_hashes
 
 BINS = 256
 ROWS = 6
 BANDS = BINS // ROWS
+#: Bands that two documents must share before their sets are compared.
+SHARED = 3
+#: Centres that a bucket gets at once after its first star.
+CENTRES = 4
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -54,10 +58,8 @@ def _stirred(x: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, rising within each text, and where each text's end."""
-    from xxhash import xxh64_intdigest
-
-    ids, ends, words = word_numbers(pc.ascii_lower(texts))
-    hashes = np.array([xxh64_intdigest(w) for w in words.cast(pa.binary()).to_pylist()], dtype=np.uint64)[ids]
+    words, ends = split_words(pc.ascii_lower(texts))
+    hashes = _stirred(np.append(word_hashes(words), np.zeros(shingle, dtype=np.uint64)))
     starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
     sizes = ends - starts
     counts = np.where(sizes >= shingle, sizes - shingle + 1, np.minimum(sizes, 1))
@@ -65,16 +67,16 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     first = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[text]
     found = np.zeros(len(text), dtype=np.uint64)
     for i in range(shingle):
-        inside = first + i < ends[text]  # shorter texts are one shingle of all their words
-        found[inside] = _stirred(found[inside] + hashes[first[inside] + i] + np.uint64(i + 1))
-    order = np.lexsort((found, text))
-    found, text = found[order], text[order]
+        # a text of fewer words is one shingle of them all
+        found = _stirred(found + hashes[first + i] * (first + i < ends[text]) + np.uint64(i + 1))
+    bounds = np.concatenate([[0], np.cumsum(counts)]).tolist()
+    for a, b in zip(bounds, bounds[1:], strict=False):
+        found[a:b].sort()
     new = np.ones(len(text), dtype=bool)
     new[1:] = (text[1:] != text[:-1]) | (found[1:] != found[:-1])
     return found[new], np.searchsorted(text[new], np.arange(len(ends)), "right")
 
 
-@cache
 def _walk(step: int) -> np.ndarray:
     """Where each empty bin looks at its ``step``-th try."""
     return (_stirred(np.arange(BINS, dtype=np.uint64) + np.uint64(BINS * (step + 1))) % np.uint64(BINS)).astype(np.int64)
@@ -147,50 +149,70 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(run, "node bigint, n bigint, shingles array<bigint>").dropDuplicates(["node"])
 
 
-def _stars(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each bucket's centre and its other members; every turn has other centres."""
-    mask = F.xxhash64("bucket", F.lit(turn)) if turn else F.lit(0).cast("bigint")
-    centres = buckets.groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("least"))
-    centres = centres.select("bucket", F.col("least").bitwiseXOR(mask).alias("centre"))
-    pairs = buckets.join(centres, "bucket").where("node <> centre")
-    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+def _stars(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each bucket's centre, its smallest node, and the other members."""
+    centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"))
+    return _pairs(buckets.join(centres, "bucket").where("node <> centre"))
+
+
+def _pairs(starred: DataFrame) -> DataFrame:
+    return starred.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
+def _further_stars(buckets: DataFrame, turn: int) -> DataFrame:
+    """Pairs of unconnected members: each bucket has ``CENTRES`` centres, others in every turn."""
+    spread = buckets.withColumn("star", F.explode(F.sequence(F.lit(1), F.lit(CENTRES))))
+    mask = F.xxhash64("bucket", "star", F.lit(turn))
+    centre = F.min_by(F.struct(F.col("node").alias("centre"), F.col("component").alias("other")), F.col("node").bitwiseXOR(mask))
+    centres = spread.groupBy("bucket", "star").agg(centre.alias("c")).select("bucket", "c.*").distinct()
+    return _pairs(buckets.join(centres, "bucket").where("component <> other"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap by at least ``percent`` in a hundred."""
-    one, two = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    sized = pairs.join(one.drop("set_a"), "a").join(two.drop("set_b"), "b")
-    sized = sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets overlap by at least ``percent`` in a hundred.
+
+    Only pairs of fitting sizes that share ``SHARED`` bands have their sets compared.
+    """
+    sketch = {x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bands").alias(f"bands_{x}")) for x in "ab"}
+    near = pairs.join(sketch["a"], "a").join(sketch["b"], "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    near = near.where(F.size(F.array_intersect("bands_a", "bands_b")) >= SHARED).select("a", "b", "n_a", "n_b")
+    one, other = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return sized.join(one, "a").join(two, "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+    return near.join(one, "a").join(other, "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups with those made one that new links connect."""
+    one, other = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
+    between = links.join(one, "a", "left").join(other, "b", "left").select(
+        F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+    moved = components(between).select(F.col("node").alias("component"), F.col("component").alias("now"))
+    single = moved.join(groups, "component", "left_anti").select(F.col("component").alias("node"), F.col("now").alias("component"))
+    return groups.join(moved, "component", "left").select("node", F.coalesce("now", "component").alias("component")).unionByName(single)
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to."""
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 40  # smaller sets cannot differ and still be linked
     rows = materialised(_sketched(docs, shingle, least), "minhash-rows")
-    nodes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"), F.max("n").alias("n"))
+    nodes = rows.where("n > 0").groupBy("node").agg(
+        F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     nodes = materialised(nodes, "minhash-nodes")
-    banded = rows.where("size(bands) > 0").select("node", F.posexplode("bands").alias("band", "bucket")).select("node", "bucket").distinct()
-    banded = materialised(banded, "minhash-bands")
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("bucket")
     buckets = materialised(banded.join(shared, "bucket"), "minhash-buckets")
     members = buckets.select("node").distinct().join(nodes, "node").select("text_hash", "node", "n")
     sets = materialised(_full_sets(docs, members, shingle), "minhash-sets")
 
-    tried = materialised(_stars(buckets, 0), "minhash-stars")
-    links, turn = materialised(_confirmed(tried, sets, percent), "minhash-links"), 0
-    while True:
-        groups = materialised(components(links), "minhash-groups")
+    links, turn = materialised(_confirmed(_stars(buckets), nodes, sets, percent), "minhash-links"), 0
+    groups = materialised(components(links), "minhash-groups")
+    while not links.isEmpty():
         turn += 1
-        labelled = buckets.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        labelled = buckets.select("bucket", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = labelled.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
-        buckets = materialised(buckets.join(apart.select("bucket"), "bucket", "left_semi"), "minhash-buckets")
-        stars = materialised(_stars(buckets, turn).join(tried, ["a", "b"], "left_anti"), "minhash-stars")
-        more = materialised(_confirmed(stars, sets, percent), "minhash-links")
-        if more.isEmpty():
-            break
-        links, tried = links.unionByName(more), tried.unionByName(stars)
+        buckets = materialised(labelled.join(apart.select("bucket"), "bucket", "left_semi"), "minhash-buckets")
+        links = materialised(_confirmed(_further_stars(buckets, turn), nodes, sets, percent), "minhash-links")
+        groups = materialised(_joined(groups, links), "minhash-groups")
 
     nodes = nodes.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     nodes = materialised(nodes, "minhash-named")

@@ -152,7 +152,7 @@ def with_runs(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                ids, ends, _ = word_numbers(part.column(1))
+                ids, ends = word_numbers(part.column(1))
                 found = _runs_of_texts(ids, ends, shortest)
                 texts = [b" ".join((t or b"").split()) for t in part.column(1).cast(pa.binary()).to_pylist()]
                 for i, own in found.items():

@@ -22,8 +22,8 @@ def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
         at = end
 
 
-def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The number of every word, the end of each text among them, and the distinct words by number.
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts, and the end of each text among them.
 
     Words lie between spaces and the controls tab to carriage return. Null
     texts have none.
@@ -33,5 +33,25 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     real = pc.greater(pc.binary_length(words), 0)  # splitting leaves empty words at both ends
     lengths = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
     before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int64)])
-    coded = words.filter(real).dictionary_encode()
-    return coded.indices.to_numpy(), before[np.cumsum(lengths, dtype=np.int64)], coded.dictionary
+    return words.filter(real), before[np.cumsum(lengths, dtype=np.int64)]
+
+
+def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of every word, equal for equal words, and the end of each text among them."""
+    words, ends = split_words(texts)
+    return words.dictionary_encode().indices.to_numpy(), ends
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word: its bytes as digits of a number with a large odd base."""
+    places = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)
+    found, at = np.empty(len(words), dtype=np.uint64), 0
+    while at < len(words):  # some megabytes, or one longer word, at once
+        end = max(at + 1, int(np.searchsorted(places, places[at] + (1 << 20), "right")) - 1)
+        starts, sizes = places[at:end] - places[at], np.diff(places[at : end + 1])
+        digits = np.full(int(sizes.max()), 0x9E3779B97F4A7C15, dtype=np.uint64).cumprod()
+        inside = np.arange(places[end] - places[at]) - np.repeat(starts, sizes)
+        found[at:end] = np.add.reduceat((data[places[at] : places[end]] + np.uint64(1)) * digits[inside], starts)
+        at = end
+    return found
