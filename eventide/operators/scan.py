@@ -73,17 +73,18 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def carry(df: DataFrame, keys: Sequence[str], summary: Column, combine: str, name: str) -> DataFrame:
+def carry(df: DataFrame, keys: Sequence[str], summary: Column, combine: str, name: str, ahead: bool = False) -> DataFrame:
     """Attach to each row ``name``: the combination of ``summary`` over all
-    earlier chunks of the row's key (null for the key's first chunk).
+    earlier chunks of the row's key (null for the key's first chunk), or over
+    all later ones with ``ahead``.
 
     ``summary`` is an aggregate evaluated per ``(keys, _chunk)``; ``combine`` is
     the aggregate used across chunks: ``"sum"``, ``"min"``, ``"max"`` or
-    ``"last"`` (the value of the nearest earlier chunk whose summary is not null).
+    ``"last"`` (the value of the nearest such chunk whose summary is not null).
     The cross-chunk window runs over one row per chunk, never over events.
     """
     per_chunk = df.groupBy(*keys, CHUNK).agg(summary.alias("_s"))
-    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(F.desc(CHUNK) if ahead else F.asc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
     if combine == "last":
         across = F.last("_s", ignorenulls=True).over(earlier)
     else:
@@ -105,3 +106,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: s
     c = c.withColumn("_near", F.lag(row).over(Window.partitionBy(*keys, CHUNK).orderBy(time_col, tiebreak)))
     c = carry(c, keys, F.max(row), "last", "_far")
     return c.withColumn(name, F.coalesce("_near", "_far")["_fields"]).drop("_near", "_far", CHUNK)
+
+
+def with_next(df: DataFrame, keys: Sequence[str], order_col: str, name: str, width: int) -> DataFrame:
+    """Attach ``name``: the next higher ``order_col`` of the key, however far ahead it lies (null for the last).
+
+    ``order_col`` differs within a key. A chunk's last row finds its successor
+    in the nearest later chunk.
+    """
+    c = with_chunk(df, order_col, width)
+    c = c.withColumn("_near", F.lead(order_col).over(Window.partitionBy(*keys, CHUNK).orderBy(order_col)))
+    c = carry(c, keys, F.min(order_col), "last", "_far", ahead=True)
+    return c.withColumn(name, F.coalesce("_near", "_far")).drop("_near", "_far", CHUNK)

@@ -61,12 +61,13 @@ def ad_clicks_by_province(spark: SparkSession, base_dir: str, warnings_dir: str
     clicks per province in one-minute windows sliding every thirty seconds.
 
     The ranked clicks feed both outputs: ranks up to the cap are counted, the
-    rank just past it is a warning (written under ``warnings_dir``).
+    rank just past it is a warning. Both are stored under ``warnings_dir``.
     """
-    clicks = read_table(spark, base_dir, "ad_clicks")
-    with_outputs(blacklist_from(clicks).withColumn("label", F.lit("blacklist")), "ad_warnings", warnings_dir)
-    ranked = ranked_clicks(clicks)
-    return province_counts_from(ranked.where(F.col("click_no") <= CAP))
+    over = F.col("click_no") == CAP + 1
+    ranked = ranked_clicks(read_table(spark, base_dir, "ad_clicks")).withColumns({
+        "label": F.when(over, "blacklist").otherwise("passed"), "warn_ts": F.when(over, F.col("ts")),
+        "warning_msg": F.when(over, WARNING.format(cap=CAP))})
+    return province_counts_from(with_outputs(ranked, "ad_clicks", warnings_dir).where("label = 'passed'"))
 
 
 _RANKED = """(SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, d

@@ -70,13 +70,18 @@ def click_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected(parsed_clicks(spark, base_dir), "msg_offset", "value")
 
 
-def count_window_avg(spark: SparkSession, base_dir: str, size: int = 2, chunk: int = OFFSET_CHUNK) -> DataFrame:
-    """Every ``size`` consecutive scores of a class give one whole-number average;
-    an incomplete last group gives nothing."""
+def scores(messages: DataFrame) -> DataFrame:
+    """``msg_offset, class, score`` of the ``class,name,score`` messages whose score is a whole number."""
     f = F.split(F.col("value"), ",", -1)
     score = F.get(f, 2)
-    rows = topic(spark, base_dir, "scores").where((F.size(f) == 3) & score.rlike(WHOLE_NUMBER)).select(
+    return messages.where((F.size(f) == 3) & score.rlike(WHOLE_NUMBER)).select(
         "msg_offset", F.get(f, 0).alias("class"), score.try_cast("bigint").alias("score")).where(F.col("score").isNotNull())
+
+
+def count_window_avg(spark: SparkSession, base_dir: str, size: int = 2, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Every ``size`` consecutive scores of a class give one whole-number average;
+    an incomplete last group gives nothing."""
+    rows = scores(topic(spark, base_dir, "scores"))
     c = with_chunk(rows, "msg_offset", chunk)
     c = c.withColumn("_local", F.row_number().over(Window.partitionBy("class", CHUNK).orderBy("msg_offset")))
     c = carry(c, ["class"], F.count(F.lit(1)), "sum", "_before")

@@ -127,9 +127,25 @@ def unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.groupBy("window_end").agg(F.count_distinct("user_id").alias("uv"))
 
 
+def visitor_bitmaps_from(behavior: DataFrame, bits: int = 29) -> DataFrame:
+    """Bitmaps of the positions that each hour's viewers hash to, in parts of 32,768 positions.
+
+    Only parts with a viewer exist. They merge by OR: within a task, between
+    tasks and between batches of a stream. However many views an hour has, a
+    task hands on 2^bits bits for it at most (64 MB with 29).
+    """
+    places = _visitor_rows(behavior).select("window_end", bitmap_offset("user_id", bits).alias("place"))
+    rows = places.select("window_end", F.bitmap_bucket_number("place").alias("part"), F.bitmap_bit_position("place").alias("position"))
+    return rows.groupBy("window_end", "part").agg(F.bitmap_construct_agg("position").alias("positions"))
+
+
+def visitors_in_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """Positions set per hour; each part of an hour's bitmap occurs once."""
+    return bitmaps.groupBy("window_end").agg(F.sum(F.bitmap_count("positions")).alias("uv"))
+
+
 def bitmap_visitors_from(behavior: DataFrame, bits: int = 29) -> DataFrame:
-    rows = _visitor_rows(behavior).select("window_end", bitmap_offset("user_id", bits).alias("offset"))
-    return rows.groupBy("window_end").agg(F.count_distinct("offset").alias("uv"))
+    return visitors_in_bitmaps(visitor_bitmaps_from(behavior, bits))
 
 
 def unique_visitors_bitmap(spark: SparkSession, base_dir: str, bits: int = 29) -> DataFrame:

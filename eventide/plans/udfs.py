@@ -14,7 +14,7 @@ from eventide.operators.udfs import (
     KeyedProcessFunction, KeyedState, RowFunction, apply_per_window, flatmap_udtf, map_with_lifecycle,
     partition_by_key, rows_from_values, ship_by_value,
 )
-from eventide.plans.topics import people_rows, topic
+from eventide.plans.topics import people_rows, scores, topic
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.keyed import KeyedJob
 from eventide.streaming.runner import StreamJob, stream_home, stream_job
@@ -146,6 +146,31 @@ def keyed_process_bursts(spark: SparkSession, base_dir: str, out_dir: str | None
                     ["user_id"], ["ts", "seq"], LoginBursts(), schema).job()
 
 
+class ScoreGroups(KeyedProcessFunction):
+    """The whole-number average of every ``size`` consecutive scores of a class."""
+
+    def __init__(self, size: int = 2):
+        self.size = size
+
+    def on_row(self, key: tuple, row: dict, state: KeyedState) -> Iterable[tuple]:
+        seen = state.values or {"groups": 0, "scores": 0, "sum": 0}
+        total, count = seen["sum"] + row["score"], seen["scores"] + 1
+        if count < self.size:
+            state.values = seen | {"scores": count, "sum": total}
+            return
+        state.values = {"groups": seen["groups"] + 1, "scores": 0, "sum": 0}
+        average = abs(total) // self.size  # rounded toward zero
+        yield key[0], seen["groups"] + 1, float(average if total >= 0 else -average)
+
+
+@stream_job
+def count_window_avg_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> StreamJob:
+    """Averages of every two scores of a class over the topic as a stream; an incomplete pair waits for its second score."""
+    rows = scores(stream_table(spark, base_dir, "topic_records", max_files_per_trigger).where(F.col("topic") == "scores"))
+    return KeyedJob(rows, out_dir or stream_home(spark, "score_pairs", base_dir), ["class"], ["msg_offset"], ScoreGroups(),
+                    "class string, pair_no long, avg double", slice_seconds=4096).job()
+
+
 def key_partition(spark: SparkSession, base_dir: str, tasks: int = 8) -> DataFrame:
     """Sensor readings redistributed so that each sensor sits in one of ``tasks`` tasks."""
     rows = read_table(spark, base_dir, "sensor_readings")

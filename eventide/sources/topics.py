@@ -8,20 +8,26 @@ the streaming checkpoint, not in consumer-group offsets.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
-                start_timestamp_ms: int | None = None) -> DataFrame:
+                start_timestamp_ms: int | None = None, start_offsets: dict[int, int] | None = None) -> DataFrame:
     """A topic as a stream of ``msg_offset, partition_no, event_time, msg_key, value``.
 
     ``start`` is ``"earliest"`` or ``"latest"``; ``start_timestamp_ms`` starts
-    every partition at its first message at or after that time instead.
+    every partition at its first message at or after that time instead, and
+    ``start_offsets`` each partition at its own offset (-2: the earliest). All of
+    them count at the first start only.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
     if start_timestamp_ms is not None:
         reader = reader.option("startingTimestamp", str(start_timestamp_ms))
+    elif start_offsets is not None:
+        reader = reader.option("startingOffsets", json.dumps({topic: {str(p): o for p, o in start_offsets.items()}}))
     else:
         reader = reader.option("startingOffsets", start)
     return reader.load().select(

@@ -51,6 +51,16 @@ def with_event_time(stream: DataFrame, ts_col: str, unit: str = "s", disorder: s
     return stream.withColumn(name, to_ts(F.col(ts_col))).withWatermark(name, disorder)
 
 
+def stream_view(stream: DataFrame, name: str, ts_col: str, disorder: str, unit: str = "s") -> None:
+    """Make a stream a view for SQL, with its time as ``event_time`` and a watermark (see ``with_event_time``).
+
+    Statements over the view are streams themselves; they can group by
+    ``window(event_time, ...)``, and Spark drops the state of windows that closed
+    longer than ``disorder`` ago.
+    """
+    with_event_time(stream, ts_col, unit, disorder).createOrReplaceTempView(name)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries that start inside keep their state in RocksDB, on the executors' disks, unless the session names a store."""

@@ -48,6 +48,7 @@ CASES = [
     (sensors.int_sequence, sensors.INT_SEQUENCE_SQL),
     (changes.ingest_changes, changes.INGEST_CHANGES_SQL),
     (changes.change_replication, changes.CHANGE_REPLICATION_SQL),
+    (changes.change_history, changes.CHANGE_HISTORY_SQL),
     (topics.flatmap_tokens, topics.FLATMAP_TOKENS_SQL),
     (topics.word_count, topics.WORD_COUNT_SQL),
     (topics.running_word_count, topics.RUNNING_WORD_COUNT_SQL),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import orders, pages, topics
-from eventide.sinks.labelled import read_label
+from eventide.sinks.labelled import newest_run, read_label
 from eventide.sources.files import read_headerless_csv, read_nested_compressed, read_text_lines
 from tests.tables import write_tables
 
@@ -35,16 +35,17 @@ def test_click_messages_quarantine_and_strict(spark, tmp_path):
         topics.ingest_delimited(spark, base, strict=True).collect()
 
 
-def test_labelled_folders_keep_earlier_output(spark, sf001, tmp_path):
+def test_a_rerun_replaces_what_readers_of_labelled_folders_see(spark, sf001, sf0001, tmp_path):
     out = str(tmp_path / "labelled")
+    orders.order_results_labelled(spark, sf0001, out_dir=out)
     got = orders.order_results_labelled(spark, sf001, out_dir=out)
-    assert sorted(d for d in os.listdir(out) if d.startswith("label=")) == ["label=main", "label=timeout"]
+    os.makedirs(f"{out}/run=2/label=main")  # a run that did not end
+    assert newest_run(spark, out) == f"{out}/run=1"
+    assert sorted(d for d in os.listdir(f"{out}/run=1") if d.startswith("label=")) == ["label=main", "label=timeout"]
     main = read_label(spark, out, "main")
     assert main.count() == got.where("label = 'main'").count() > 0
     assert main.where("result_state != 'payed successfully'").count() == 0
-    with pytest.raises(Exception, match="already exists"):
-        orders.order_results_labelled(spark, sf001, out_dir=out)
-    assert spark.read.parquet(out).count() == got.count()
+    assert main.count() + read_label(spark, out, "timeout").count() == got.count()
 
 
 def test_text_sink_replaces_folder(spark, sf001, tmp_path):

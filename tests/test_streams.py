@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from eventide.plans import ads, changes, devices, logins, marketing, orders, sensors, traffic
+from eventide.plans import ads, changes, devices, logins, marketing, orders, pages, sensors, topics, traffic, udfs
 from eventide.sinks.batch_log import BatchLog, compact_totals
 from eventide.streaming import counts, detectors, patterns, tables, traffic as stream_traffic
 from tests.conftest import data_root
@@ -38,7 +38,7 @@ def cut_dir(tmp_path_factory):
     dest = str(tmp_path_factory.mktemp("cut"))
     src = os.path.join(data_root(), "sf0.01")
     for name in ["user_behavior", "login_events", "ad_clicks", "order_events", "receipts", "sensor_readings",
-                 "change_records", "access_log", "marketing_events", "device_readings"]:
+                 "change_records", "access_log", "marketing_events", "device_readings", "topic_records"]:
         split_table(src, name, dest, parts=5)
     return dest
 
@@ -58,6 +58,9 @@ CASES = [
     ("login_fail_repeat", patterns.login_fail_repeat_stream, logins.login_fail_repeat),
     ("device_clean", patterns.device_clean_stream, devices.device_clean_timeout),
     ("cdc_apply", tables.cdc_apply_stream, changes.change_replication),
+    ("visitor_bitmaps", stream_traffic.unique_visitors_bitmap_stream, traffic.unique_visitors_bitmap),
+    ("page_views_sql", stream_traffic.page_views_sql_stream, traffic.page_views),
+    ("count_window_avg", udfs.count_window_avg_stream, topics.count_window_avg),
 ]
 
 
@@ -203,3 +206,28 @@ def test_a_warning_that_stands_is_written_once(spark, tmp_path):
     spark.createDataFrame([(1, 2, "p", "c", 86_000)], clicks).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "ad_clicks.parquet"))
     detectors.click_cap_stream(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
     assert detectors.click_cap_stream_warnings(spark, str(tmp_path / "out")).first().warn_ts == 86_400 + 99
+
+
+def test_hot_pages_over_ordered_cuts(spark, sf001, tmp_path):
+    """Lateness is judged by the lines before, so cuts in line order change neither rankings nor what is set apart."""
+    lines = spark.read.parquet(f"{sf001}/access_log.parquet")
+    cuts = [r[0] for r in lines.selectExpr("percentile(line_no, array(0.1, 0.5, 0.6))").collect()][0]
+    for lo, hi in zip([-1, *cuts], [*cuts, 1 << 62], strict=True):
+        lines.where((F.col("line_no") > lo) & (F.col("line_no") <= hi)).coalesce(1).write.mode("append").parquet(str(tmp_path / "access_log.parquet"))
+    got = stream_traffic.hot_pages_stream(spark, str(tmp_path), out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    same(got, pages.hot_pages(spark, sf001))
+    same(stream_traffic.late_page_requests(spark, str(tmp_path / "out")), pages.late_rows(spark, sf001))
+
+
+def test_topic_offsets_count_at_the_first_start_only(spark, sf001, tmp_path):
+    split_table(sf001, "topic_records", str(tmp_path / "in"), parts=2)
+    folder = tmp_path / "in" / "topic_records.parquet"
+    later = sorted(os.listdir(folder))[1]
+    os.rename(folder / later, tmp_path / later)
+    out, starts = str(tmp_path / "out"), {0: 500, 2: 900}
+    tables.topic_offsets_source(spark, str(tmp_path / "in"), starts=starts, out_dir=out)
+    os.rename(tmp_path / later, folder / later)
+    got = tables.topic_offsets_source(spark, str(tmp_path / "in"), starts={0: 10**9}, out_dir=out)
+    every = topics.topic_source(spark, sf001)
+    same(got, every.where("not (partition_no = 0 and msg_offset < 500) and not (partition_no = 2 and msg_offset < 900)"))
+    same(tables.topic_offsets_source(spark, sf001, starts={}, out_dir=str(tmp_path / "all")), every)
