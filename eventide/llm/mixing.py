@@ -80,7 +80,7 @@ def schedule(spark: SparkSession, targets: DataFrame, block: int) -> DataFrame:
 
 
 def mix(sized: DataFrame, targets: DataFrame, block: int = 4_096) -> DataFrame:
-    """The mix as pieces of documents: ``slot``, all columns of ``sized``, ``start`` and ``length`` in words.
+    """The mix as pieces of documents: ``slot``, all columns of ``sized``, ``use`` (the source's passes before), ``start`` and ``length`` in words.
 
     ``sized`` has ``source``, ``size`` and ``shuffle`` (a number that orders the
     documents at random); ``targets`` comes from ``source_targets``.
@@ -93,52 +93,63 @@ def mix(sized: DataFrame, targets: DataFrame, block: int = 4_096) -> DataFrame:
     first = F.coalesce("before", F.lit(0)) + F.coalesce(F.sum("size").over(order), F.lit(0))
     placed = placed.withColumn("first", first).drop("before", CHUNK)
     passes = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.ceil(F.col("words") / F.col("source_size")) - 1, F.lit(0)))
-    runs = placed.withColumn("from", F.explode(F.transform(passes, lambda p: p * F.col("source_size") + F.col("first"))))
+    runs = placed.withColumn("use", F.explode(passes)).withColumn("from", F.col("use") * F.col("source_size") + F.col("first"))
     runs = runs.withColumn("to", F.least(F.col("from") + F.col("size"), "words")).where("from < to")
     turn = lambda c: F.floor(c / block)
     runs = runs.withColumn("turn", F.explode(F.sequence(turn(F.col("from")), turn(F.col("to") - 1))))
     pieces = runs.join(schedule(sized.sparkSession, targets, block), ["rank", "turn"])
     lo, hi = F.greatest("from", F.col("turn") * block), F.least("to", (F.col("turn") + 1) * block)
-    return pieces.select("slot", *sized.columns, (lo - F.col("from")).alias("start"), (hi - lo).alias("length"))
+    return pieces.select("slot", *sized.columns, "use", (lo - F.col("from")).alias("start"), (hi - lo).alias("length"))
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    """Size of each row, and ``shuffle`` and ``copy``, which together tell rows with words apart."""
+    sized = docs.select(F.col("doc_id").cast("bigint"), "source", word_count(F.col("text")).alias("size"), shuffle_of("doc_id", "text"))
+    # rows without words are never taken, so they need no number and meet in no task
+    return _numbered(sized.withColumn("_alone", F.when(F.col("size") == 0, F.monotonically_increasing_id()))).drop("_alone")
+
+
+def shuffle_of(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id).cast("bigint"), text).alias("shuffle")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``copy`` counts equal rows; its order depends on their contents alone."""
+    return rows.withColumn("copy", F.row_number().over(Window.partitionBy("shuffle", "_alone").orderBy("source")) - 1)
 
 
 def words_taken(docs: DataFrame, block: int = 4_096) -> DataFrame:
     """What the mix takes of each document.
 
-    Columns: ``doc_id``, ``copy`` (0, 1, ... for rows that repeat a doc_id),
-    ``size``, ``source_size`` and ``target`` (of its source), ``taken`` (words,
-    repeats counted).
+    Columns: ``doc_id``, ``copy`` (0, 1, ... for equal rows), ``size``,
+    ``source_size`` and ``target`` (of its source), ``taken`` (words, repeats
+    counted).
     """
-    sized = docs.select(F.col("doc_id").cast("bigint"), "source", word_count(F.col("text")).alias("size"),
-                        F.xxhash64("doc_id", "text").alias("shuffle"))
-    sized = materialised(sized.withColumn("copy", copy_number()), "mixing-sizes")
+    sized = materialised(_sized(docs), "mixing-sizes")
     targets = materialised(source_targets(sized), "mixing-targets")
-    keys = ["doc_id", "copy"]
-    taken = mix(sized, targets, block).groupBy(*keys).agg(F.sum("length").alias("taken"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy"))
-    rows = sized.join(taken.toDF("_id", "_copy", "taken"), same, "left")
+    taken = mix(sized, targets, block).groupBy("shuffle", "copy").agg(F.sum("length").alias("taken"))
+    rows = sized.where("size > 0").join(taken, ["shuffle", "copy"], "left").select(*sized.columns, "taken")
+    rows = rows.unionByName(sized.where("size = 0").withColumn("taken", F.lit(0).cast("bigint")))
     goals = targets.select(F.col("source").alias("_source"), "source_size", "target")
     rows = rows.join(goals, F.col("source").eqNullSafe(F.col("_source")))
-    return rows.select(*keys, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
-
-
-def copy_number() -> Column:
-    """Tells rows with the same doc_id apart, in an order that depends on their contents."""
-    return F.row_number().over(Window.partitionBy("doc_id").orderBy("shuffle", "source")) - 1
+    return rows.select("doc_id", "copy", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
 def shared_out(docs: DataFrame, block: int = 4_096) -> DataFrame:
-    """``docs`` as the mix takes them: each document once for every time it is used.
+    """``docs`` in the order of the mix, each once for every time it is used.
 
-    Documents stay whole, so a source can exceed its target by a part of the last one taken.
+    A document stands where the schedule takes its first words, so every stretch
+    has the sources close to their weights, and a document's uses lie a whole
+    pass over its source apart. Documents stay whole, so a source can exceed its
+    target by a part of the last one taken.
     """
-    taken = words_taken(docs, block).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "size", "taken")
-    shuffle = F.xxhash64(F.col("doc_id").cast("bigint"), "text")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(shuffle, "source")) - 1
-    same = F.col("_d.doc_id").eqNullSafe(F.col("_id")) & (F.col("_c") == F.col("_copy"))
-    used = docs.select(F.struct(*docs.columns).alias("_d"), copy.alias("_c")).join(taken, same)
-    uses = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("taken") - 1) / F.col("size")))
-    return used.select("_d", F.explode(uses)).select("_d.*")
+    sized = materialised(_sized(docs), "mixing-sizes")
+    pieces = mix(sized, materialised(source_targets(sized), "mixing-targets"), block)
+    uses = pieces.groupBy("shuffle", "copy", "use").agg(F.min(F.struct("slot", "start")).alias("at"))
+    worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        F.struct(*docs.columns).alias("doc"), shuffle_of("doc_id", "text"), "source", F.lit(0).alias("_alone"))
+    placed = _numbered(worded).join(uses, ["shuffle", "copy"]).select("doc", "at.slot", "shuffle")
+    return placed.repartitionByRange("slot", "shuffle").sortWithinPartitions("slot", "shuffle").select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

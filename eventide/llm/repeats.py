@@ -71,13 +71,14 @@ def _first_groups(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 def _sorted_out(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups that are repeated as a whole, and one member of each class of the buckets that need refining."""
-    several = groups.groupBy("bucket").agg(F.sum("copies").alias("k")).where("k > 1").select("bucket")
+    # lists of keys are written first, so that Spark can split the joins of a hot bucket
+    several = materialised(groups.groupBy("bucket").agg(F.sum("copies").alias("k")).where("k > 1").select("bucket"), "repeats-buckets")
     shared = materialised(groups.join(several, "bucket", "left_semi"), "repeats-shared")
     member = F.min(F.struct("text_id", "at", "lo", "n", "place")).alias("member")
     classes = materialised(shared.groupBy("bucket", "covered").agg(F.sum("copies").alias("copies"), member), "repeats-classes")
-    equal = classes.where("copies > 1").select("bucket", "covered")
+    equal = classes.where("copies > 1").select("bucket", "covered")  # one row each
     repeated = shared.join(equal, ["bucket", "covered"], "left_semi").select("text_id", "lo", "n")
-    mixed = classes.groupBy("bucket").count().where("count > 1").select("bucket")
+    mixed = materialised(classes.groupBy("bucket").count().where("count > 1").select("bucket"), "repeats-mixed")
     return repeated, classes.join(mixed, "bucket", "left_semi").select("member.*", "copies")
 
 
@@ -185,8 +186,15 @@ def without_repeats(docs: DataFrame, result: Callable[[Column], Column], length:
     return cut.withColumn("kept", result(F.col("kept"))).unionByName(unique)
 
 
+def readable(kept: Column, cut: Column) -> Column:
+    """Remaining bytes as text. A passage can end inside a character, whose other bytes are dropped."""
+    text = kept.cast("string")
+    return F.when(cut, F.regexp_replace(F.make_valid_utf8(text), "\ufffd", "")).otherwise(text)
+
+
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What remains of all documents without passages of 400 bytes or more that occur elsewhere."""
+    """What remains of all documents without passages of 400 bytes or more that occur elsewhere, as ``text`` and checksum."""
     docs = read_corpus(spark, base_dir).select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-    found = without_repeats(docs, lambda kept: F.sha2(kept, 256))
-    return found.select("doc.doc_id", "doc.n_bytes", "n_removed", "n_spans", F.col("kept").alias("kept_sha256"))
+    found = without_repeats(docs, lambda kept: kept)
+    return found.select("doc.doc_id", "doc.n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        readable(F.col("kept"), F.col("n_removed") > 0).alias("text"))

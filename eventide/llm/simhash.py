@@ -164,15 +164,15 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
     doc_ids are no reason to drop a text that occurs once.
     """
     prints = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle)).astype("int64"), "bigint")
-    rows = docs.select("*", F.xxhash64("text").alias("_hash"), prints(F.coalesce("text", F.lit(""))).alias("_fingerprint"))
-    rows = materialised(rows.withColumn("_row", F.monotonically_increasing_id()), "simhash-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_hash", "_row")
-    nodes = rows.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(order).alias("first"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("hash"), prints(F.coalesce("text", F.lit(""))).alias("fingerprint"))
+    rows = materialised(rows.withColumn("row", F.monotonically_increasing_id()), "simhash-documents")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", "hash", "row")
+    nodes = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
     nodes = materialised(nodes, "simhash-nodes")
     groups = components(fingerprint_links(nodes, max_bits))
     nodes = nodes.join(groups, F.col("fingerprint") == F.col("node"), "left")
-    kept = nodes.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    kept = nodes.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.corpus import read_corpus
+from eventide.llm.corpus import materialised, read_corpus
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -83,7 +83,7 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, most_t
     Its features are the ``most_words`` words that most toxic examples have.
     ``prior`` is the share of toxic documents, by default that among the labels.
     """
-    labels = labels.where("toxic is not null").select("doc_id", "toxic")
+    docs, labels = docs.select("doc_id", "text"), labels.where("toxic is not null").select("doc_id", "toxic")
     ids = docs.select("doc_id").where("doc_id is not null").distinct()
     known = ids.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
     if prior is None:
@@ -94,13 +94,15 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, most_t
     if not any(t for _, t in drawn):
         return ToxicityModel({}, -60.0)
     sample = docs.sparkSession.createDataFrame(drawn, "doc_id bigint, is_toxic boolean")  # as many rows as the bounds allow
+    # rows that repeat an id count once, so the bounds hold for rows too
+    drawn_rows = materialised(docs.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "is_toxic").agg(F.min("text").alias("text")), "toxicity-sample")
     words = F.pandas_udf(lambda s: s.map(lambda t: sorted(words_of(t))), "array<string>")
-    rows = docs.join(F.broadcast(sample), "doc_id").select("is_toxic", words("text").alias("words"))
+    rows = drawn_rows.select("is_toxic", words("text").alias("words"))
     common = rows.where("is_toxic").select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
     vocabulary = [r.word for r in common.orderBy(F.desc("count"), "word").limit(most_words).collect()]
     place = {w: i for i, w in enumerate(vocabulary)}
     columns = F.pandas_udf(lambda s: s.map(lambda t: np.array([place[w] for w in words_of(t) & place.keys()], dtype="<u4").tobytes()), "binary")
-    rows = docs.join(F.broadcast(sample), "doc_id").select("is_toxic", columns("text").alias("columns"))
+    rows = drawn_rows.select("is_toxic", columns("text").alias("columns"))
 
     def matrix(found: list) -> np.ndarray:
         present = np.zeros((len(found), len(vocabulary)), dtype=np.float32)

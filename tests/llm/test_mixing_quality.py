@@ -78,6 +78,16 @@ def test_every_stretch_of_the_mix_has_the_shares(spark):
         assert all(abs(window[s] - 100 * p) <= 4 for s, p in share.items())
 
 
+def test_documents_come_in_the_order_of_the_mix(spark):
+    """Sources of equal size but other weights, so one is used more than once."""
+    docs = frame(spark, [(i, sentences(i, 40), f"s{i % 3}") for i in range(1500)])
+    used = shared_out(docs, 40).coalesce(1).collect()
+    assert all(a.doc_id != b.doc_id for a, b in zip(used, used[1:])) and max(Counter(r.doc_id for r in used).values()) == 2
+    for at in range(0, len(used) - 100, 100):
+        window = Counter(r.source for r in used[at : at + 100])
+        assert all(abs(window[s] - 100 * p) <= 8 for s, p in {"s0": 1 / 6, "s1": 1 / 3, "s2": 1 / 2}.items())
+
+
 def plain_measures(text):
     text = text or ""
     words = WORD.findall(text)

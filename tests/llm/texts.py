@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, ids string, part int, start string"
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, ids string, part int, start string, is_toxic string, _hash string, _fingerprint string, slot string, copy string"
 
 
 def vocabulary(name: str) -> bytes:
@@ -27,5 +27,5 @@ def odd_texts() -> list[str | None]:
 
 def frame(spark, rows: list[tuple]):
     """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``, with further columns whose names the jobs use themselves."""
-    full = [(r[0], r[1], "en", r[2] if len(r) > 2 else "s", 7, "own", 3, "own") for r in rows]
+    full = [(r[0], r[1], "en", r[2] if len(r) > 2 else "s", 7, "own", 3, *["own"] * 6) for r in rows]
     return spark.createDataFrame(full, SCHEMA)
