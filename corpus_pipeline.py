@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from eventide.llm.corpus import materialised, read_corpus, tokenizer_file
 from eventide.llm.mixing import shared_out
 from eventide.llm.packing import pack
-from eventide.llm.repeats import without_repeats
+from eventide.llm.repeats import readable, without_repeats
 from eventide.llm.simhash import without_near_duplicates
 from eventide.llm.toxicity import train
 
 
+#: Shortest repeated passage that is removed: some 45 words.
+REPEATED_BYTES = 240
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the toxic examples among ``docs`` does not reject."""
     model = train(docs, read_corpus(spark, sf_dir, "labels"))
@@ -32,18 +36,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents less all passages of 400 bytes or more that also occur elsewhere; emptied documents go."""
-    found = without_repeats(docs, lambda kept: kept)
-    # a passage can end inside a character, whose other bytes are dropped
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
+    """Documents less all passages of ``REPEATED_BYTES`` or more that also occur elsewhere; emptied documents go."""
+    found = without_repeats(docs, lambda kept: kept, length=REPEATED_BYTES, gram=REPEATED_BYTES // 3)
+    text = readable(F.col("kept"), F.col("n_removed") > 0)
     cut = found.where("n_removed = 0 or octet_length(kept) > 0").select("doc.*", text.alias("text"), "n_removed")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, as often as the mix of sources takes them."""
+    """Whole documents, as often and in the order in which the mix of sources takes them."""
     return shared_out(docs)
 
 
