@@ -7,9 +7,10 @@ more (intersection by union). Groups are what chains of links connect.
    each bin keeps its least hash, so one pass over a set gives its whole
    signature. An empty bin copies a filled one, which it finds by a fixed random
    walk, the same for all documents.
+   One bit of each bin makes a short sketch that travels with the document.
 2. ``ROWS`` neighbouring bins form a band, and documents with an equal band meet
-   in a bucket. A bucket proposes a star: its centre with every other member,
-   never all pairs.
+   in a bucket. A bucket proposes a star: its centre with the other members of
+   fitting size and sketch, never all pairs.
 3. Proposed links are confirmed on the full sets.
 4. A member may be linked to another one but not to the centre. So buckets whose
    members are not connected yet propose further stars around other centres,
@@ -17,8 +18,7 @@ more (intersection by union). Groups are what chains of links connect.
 
 Documents with equal sets are one node, so copies cost nothing. A pair at the
 limit of 0.85 shares a given band with probability 0.38 and misses all 42 bands
-once in 400 million times. It shares fewer than the three bands that a pair
-needs to have its sets compared once in a million times.
+once in 400 million times.
 
 Null, empty and blank texts have no shingles and are linked with nothing; a text
 with fewer words than a shingle has one, all its words. Null doc_ids never name a
@@ -43,10 +43,10 @@ from eventide.llm.words import slices, split_words, word_hashes
 BINS = 256
 ROWS = 6
 BANDS = BINS // ROWS
-#: Bands that two documents must share before their sets are compared.
-SHARED = 3
+#: Bits by which two sketches may differ beyond what is expected at the limit, before full sets are compared.
+SPARE_BITS = 25
 #: Centres that a bucket gets at once after its first star.
-CENTRES = 4
+CENTRES = 2
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -112,9 +112,9 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _sketched(docs: DataFrame, shingle: int, least: int) -> DataFrame:
-    """For each row ``doc_id``, ``text_hash``, ``node`` (hash of the set), ``n`` (its size) and ``bands``.
+    """For each row ``doc_id``, ``text_hash``, ``node`` (hash of the set), ``n`` (its size), ``bands`` and ``sketch``.
 
-    Sets of fewer than ``least`` shingles can only be linked with equal ones and have no bands.
+    Sets of fewer than ``least`` shingles can only be linked with equal ones; their bands and sketch are empty.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,14 +126,16 @@ def _sketched(docs: DataFrame, shingle: int, least: int) -> DataFrame:
                 node = _stirred(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
                 wide = sizes >= least
                 kept = np.repeat(wide, sizes)
-                bands = band_hashes(signatures(hashes[kept], np.cumsum(sizes[wide])))
-                lists = _lists(bands.ravel(), np.cumsum(np.where(wide, BANDS, 0)))
+                found = signatures(hashes[kept], np.cumsum(sizes[wide]))
+                lists = _lists(band_hashes(found).ravel(), np.cumsum(np.where(wide, BANDS, 0)))
+                bits = np.packbits((found & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                sketches = _lists(bits.ravel(), np.cumsum(np.where(wide, BINS // 64, 0)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(node), pa.array(sizes.astype(np.int64)), lists],
-                    names=["doc_id", "text_hash", "node", "n", "bands"])
+                    [part.column(0), part.column(1), pa.array(node), pa.array(sizes.astype(np.int64)), lists, sketches],
+                    names=["doc_id", "text_hash", "node", "n", "bands", "sketch"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(run, "doc_id bigint, text_hash bigint, node bigint, n bigint, bands array<bigint>")
+    return rows.mapInArrow(run, "doc_id bigint, text_hash bigint, node bigint, n bigint, bands array<bigint>, sketch array<bigint>")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
@@ -149,36 +151,27 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(run, "node bigint, n bigint, shingles array<bigint>").dropDuplicates(["node"])
 
 
-def _stars(buckets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each bucket's centre, its smallest node, and the other members."""
-    centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"))
-    return _pairs(buckets.join(centres, "bucket").where("node <> centre"))
+def _stars(buckets: DataFrame, percent: int, turn: int = 0) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a bucket's centres and the members not yet connected with them.
 
-
-def _pairs(starred: DataFrame) -> DataFrame:
-    return starred.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-
-
-def _further_stars(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs of unconnected members: each bucket has ``CENTRES`` centres, others in every turn."""
-    spread = buckets.withColumn("star", F.explode(F.sequence(F.lit(1), F.lit(CENTRES))))
-    mask = F.xxhash64("bucket", "star", F.lit(turn))
-    centre = F.min_by(F.struct(F.col("node").alias("centre"), F.col("component").alias("other")), F.col("node").bitwiseXOR(mask))
+    Every turn has other centres: one at first, which most members then share
+    over all their buckets, and ``CENTRES`` in further turns.
+    """
+    spread = buckets.withColumn("star", F.explode(F.sequence(F.lit(1), F.lit(CENTRES)))) if turn else buckets.withColumn("star", F.lit(0))
+    rank = F.col("node").bitwiseXOR(F.xxhash64("bucket", "star", F.lit(turn))) if turn else F.col("node")
+    centre = F.min_by(F.struct(*(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "sketch"))), rank)
     centres = spread.groupBy("bucket", "star").agg(centre.alias("c")).select("bucket", "c.*").distinct()
-    return _pairs(buckets.join(centres, "bucket").where("component <> other"))
-
+    differing = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(BINS // 64)), F.lit(0))
+    fits = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (differing <= BINS * (100 - percent) // 200 + SPARE_BITS)
+    pairs = buckets.join(centres, "bucket").where((F.col("component") != F.col("other_component")) & fits)
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap by at least ``percent`` in a hundred.
 
-    Only pairs of fitting sizes that share ``SHARED`` bands have their sets compared.
-    """
-    sketch = {x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bands").alias(f"bands_{x}")) for x in "ab"}
-    near = pairs.join(sketch["a"], "a").join(sketch["b"], "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    near = near.where(F.size(F.array_intersect("bands_a", "bands_b")) >= SHARED).select("a", "b", "n_a", "n_b")
-    one, other = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets overlap by at least ``percent`` in a hundred."""
+    one, other = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return near.join(one, "a").join(other, "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -196,22 +189,22 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 40  # smaller sets cannot differ and still be linked
     rows = materialised(_sketched(docs, shingle, least), "minhash-rows")
     nodes = rows.where("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"), F.first("n").alias("n"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     nodes = materialised(nodes, "minhash-nodes")
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", "n", "sketch", F.col("node").alias("component"), F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("bucket")
     buckets = materialised(banded.join(shared, "bucket"), "minhash-buckets")
     members = buckets.select("node").distinct().join(nodes, "node").select("text_hash", "node", "n")
     sets = materialised(_full_sets(docs, members, shingle), "minhash-sets")
 
-    links, turn = materialised(_confirmed(_stars(buckets), nodes, sets, percent), "minhash-links"), 0
+    links, turn = materialised(_confirmed(_stars(buckets, percent), sets, percent), "minhash-links"), 0
     groups = materialised(components(links), "minhash-groups")
     while not links.isEmpty():
         turn += 1
-        labelled = buckets.select("bucket", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        labelled = buckets.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = labelled.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
         buckets = materialised(labelled.join(apart.select("bucket"), "bucket", "left_semi"), "minhash-buckets")
-        links = materialised(_confirmed(_further_stars(buckets, turn), nodes, sets, percent), "minhash-links")
+        links = materialised(_confirmed(_stars(buckets, percent, turn), sets, percent), "minhash-links")
         groups = materialised(_joined(groups, links), "minhash-groups")
 
     nodes = nodes.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
