@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import orders, pages, topics
 from eventide.sinks.labelled import newest_run, read_label
+from eventide.sinks.topics import as_csv_value
 from eventide.sources.files import read_headerless_csv, read_nested_compressed, read_text_lines
 from tests.tables import write_tables
 
@@ -64,6 +65,11 @@ def test_topic_from_timestamp(spark, sf001):
     assert 0 < got.count() < topics.topic_source(spark, sf001).count()
 
 
+def test_published_values_keep_every_field(spark):
+    rows = spark.createDataFrame([(1, None, "a b"), (2, "x", None)], "n long, t string, u string")
+    assert [r.value for r in as_csv_value(rows).collect()] == ["1,,a b", "2,x,"]
+
+
 def test_file_readers(spark, tmp_path):
     text_dir = tmp_path / "text"
     text_dir.mkdir()

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from eventide.plans import ads, changes, devices, logins, marketing, orders, pages, sensors, topics, traffic, udfs
 from eventide.sinks.batch_log import BatchLog, compact_totals
-from eventide.streaming import counts, detectors, patterns, tables, traffic as stream_traffic
+from eventide.streaming import counts, detectors, joins, patterns, tables, traffic as stream_traffic
 from tests.conftest import data_root
 from tests.tables import split_table
 
@@ -58,6 +58,7 @@ CASES = [
     ("login_fail_repeat", patterns.login_fail_repeat_stream, logins.login_fail_repeat),
     ("device_clean", patterns.device_clean_stream, devices.device_clean_timeout),
     ("cdc_apply", tables.cdc_apply_stream, changes.change_replication),
+    ("payment_join", joins.payment_interval_join_stream, orders.payment_interval_join),
     ("visitor_bitmaps", stream_traffic.unique_visitors_bitmap_stream, traffic.unique_visitors_bitmap),
     ("page_views_sql", stream_traffic.page_views_sql_stream, traffic.page_views),
     ("count_window_avg", udfs.count_window_avg_stream, topics.count_window_avg),
