@@ -95,8 +95,8 @@ def apply_per_window(df: DataFrame, keys: Sequence[str], time_col: str, size: st
 class KeyedState:
     """What a keyed function sees of its key: ``values`` to keep, and timers to set or cancel."""
 
-    def __init__(self, values: dict, timers: list[int], clock: int | None, calls: int):
-        self.values, self.timers, self.clock, self.calls = values, set(timers), clock, calls
+    def __init__(self, values: dict | None = None, timers: Iterable[int] = (), clock: int | None = None):
+        self.values, self.timers, self.clock = values or {}, set(timers), clock
 
     def due(self, time: float) -> Iterator[int]:
         """Timers up to ``time``, earliest first, including those set meanwhile."""

@@ -43,11 +43,11 @@ DAY = 86_400
 def _slices(rows: Iterable[dict], keys: Sequence[str], order: Sequence[str], fn: KeyedProcessFunction) -> Iterator[tuple]:
     """``(key, slice, kind, value)`` for sorted rows; a key's first row can hold the state to start from."""
     key: tuple | None = None
-    state, part = KeyedState({}, [], None, 0), None
+    state, part = KeyedState(), None
 
     def ended() -> Iterator[tuple]:
         """The state after a slice, and what its timers give if no row follows."""
-        saved = json.dumps([state.values, sorted(state.timers), state.clock, state.calls])
+        saved = json.dumps([state.values, sorted(state.timers), state.clock])
         yield key, part, STATE, saved
         last = KeyedState(*json.loads(saved))
         for timer in last.due(float("inf")):
@@ -59,7 +59,7 @@ def _slices(rows: Iterable[dict], keys: Sequence[str], order: Sequence[str], fn:
         if own != key:
             if part is not None:
                 yield from ended()
-            key, part, state = own, None, KeyedState({}, [], None, 0)
+            key, part, state = own, None, KeyedState()
         if row["_state"] is not None:
             state = KeyedState(*json.loads(row["_state"]))
             continue
@@ -79,8 +79,8 @@ def _slices(rows: Iterable[dict], keys: Sequence[str], order: Sequence[str], fn:
 class KeyedJob:
     """Stored rows, states and results of one keyed function over ``stream``.
 
-    ``order`` names whole-number columns, the time in seconds first; ``keys`` and
-    ``order`` are never null. ``schema`` describes the tuples that ``fn`` gives.
+    ``order`` names whole-number columns, first the time in seconds or whatever
+    else timers and ``slice_seconds`` count; ``keys`` and ``order`` are never null. ``schema`` describes the tuples that ``fn`` gives.
     Values that ``fn`` keeps must be fit for JSON.
     """
 
