@@ -106,16 +106,17 @@ def _sized(docs: DataFrame) -> DataFrame:
     """Size of each row, and ``shuffle`` and ``copy``, which together tell rows with words apart."""
     sized = docs.select(F.col("doc_id").cast("bigint"), "source", word_count(F.col("text")).alias("size"), shuffle_of("doc_id", "text"))
     # rows without words are never taken, so they need no number and meet in no task
-    return _numbered(sized.withColumn("_alone", F.when(F.col("size") == 0, F.monotonically_increasing_id()))).drop("_alone")
+    alone = F.when(F.col("size") == 0, F.monotonically_increasing_id())
+    return _numbered(sized.withColumn("_alone", alone), "shuffle", "_alone").drop("_alone")
 
 
 def shuffle_of(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id).cast("bigint"), text).alias("shuffle")
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """``copy`` counts equal rows; its order depends on their contents alone."""
-    return rows.withColumn("copy", F.row_number().over(Window.partitionBy("shuffle", "_alone").orderBy("source")) - 1)
+def _numbered(rows: DataFrame, *equal: str) -> DataFrame:
+    """``copy`` counts rows that are ``equal``; its order depends on their contents alone."""
+    return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*equal).orderBy("source")) - 1)
 
 
 def words_taken(docs: DataFrame, block: int = 4_096) -> DataFrame:
@@ -147,8 +148,11 @@ def shared_out(docs: DataFrame, block: int = 4_096) -> DataFrame:
     pieces = mix(sized, materialised(source_targets(sized), "mixing-targets"), block)
     uses = pieces.groupBy("shuffle", "copy", "use").agg(F.min(F.struct("slot", "start")).alias("at"))
     worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
-        F.struct(*docs.columns).alias("doc"), shuffle_of("doc_id", "text"), "source", F.lit(0).alias("_alone"))
-    placed = _numbered(worded).join(uses, ["shuffle", "copy"]).select("doc", "at.slot", "shuffle")
+        F.struct(*docs.columns).alias("doc"), shuffle_of("doc_id", "text"), "source")
+    # compared as a difference, copies are no key of the join, which can then use the order by ``shuffle``:
+    # the texts move once for both steps
+    placed = _numbered(worded, "shuffle").join(uses.withColumnRenamed("copy", "used"), "shuffle").where("copy - used = 0")
+    placed = placed.select("doc", "at.slot", "shuffle")
     return placed.repartitionByRange("slot", "shuffle").sortWithinPartitions("slot", "shuffle").select("doc.*")
 
 
