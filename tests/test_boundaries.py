@@ -189,3 +189,16 @@ def test_empty_input(spark, base):
     write_tables(base, {"user_behavior": [], "login_events": []})
     assert traffic.hot_items(spark, base).count() == 0
     assert logins.login_fail_burst(spark, base).count() == 0
+
+
+def test_successors_are_found_across_chunks(spark):
+    """Made-up keys with gaps of many chunks between their rows."""
+    import random
+
+    from eventide.operators.scan import with_next
+
+    rng = random.Random(5)
+    rows = {(k, rng.randrange(-300, 300) * rng.choice([1, 1, 50])) for k in ("a", "b", None) for _ in range(120)}
+    found = with_next(spark.createDataFrame(list(rows), "k string, seq long"), ["k"], "seq", "next", 8).collect()
+    order = {k: sorted(s for key, s in rows if key == k) for k in ("a", "b", None)}
+    assert {(r.k, r.seq, r.next) for r in found} == {(k, s, n) for k, own in order.items() for s, n in zip(own, [*own[1:], None], strict=True)}
