@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.hashing import bitmap_offset
 from eventide.functions.report import ranking_report as _report
-from eventide.operators.ranking import top_n
+from eventide.operators.ranking import top_counts
 from eventide.operators.scan import CHUNK, carry, with_chunk
 from eventide.operators.sessions import sessions
 from eventide.operators.windows import sliding_counts, tumbling_end
@@ -28,7 +28,7 @@ def views(behavior: DataFrame) -> DataFrame:
 def hot_items_from(behavior: DataFrame, size: int = HOUR, slide: int = 300, n: int = 5) -> DataFrame:
     """The ``n`` most viewed items per sliding window (ties: smaller item id first)."""
     counts = sliding_counts(views(behavior).where(F.col("item_id").isNotNull()), "ts", size, slide, keys=["item_id"])
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
+    ranked = top_counts(counts, "window_end", "item_id", n)
     return ranked.select("window_end", "rank", "item_id", "cnt")
 
 
@@ -61,7 +61,7 @@ def category_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top five categories per one-hour window sliding every five minutes."""
     rows = views(read_table(spark, base_dir, "user_behavior")).where(F.col("category_id").isNotNull())
     counts = sliding_counts(rows, "ts", HOUR, 300, keys=["category_id"])
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("category_id").asc()], 5)
+    ranked = top_counts(counts, "window_end", "category_id", 5)
     return ranked.select("window_end", "rank", "category_id", "cnt")
 
 

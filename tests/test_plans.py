@@ -43,6 +43,14 @@ def test_rankings_limit_before_the_shuffle(spark, sf0001):
         assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("job", [traffic.hot_items], ids=lambda j: j.__name__)
+def test_rankings_do_not_hold_every_window_of_every_item(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [item_id" in line]
+    # items are grouped by pane only; their windows are passed on one by one
+    assert grouped and not any("_end" in line for line in grouped)
+
+
 def test_order_pay_timeout_has_no_self_join(spark, sf0001):
     plan = plan_of(pay_timeouts(spark, sf0001))
     assert "Join" not in plan
