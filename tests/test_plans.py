@@ -43,7 +43,7 @@ def test_rankings_limit_before_the_shuffle(spark, sf0001):
         assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("job", [traffic.hot_items], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [traffic.hot_items, traffic.ranking_report], ids=lambda j: j.__name__)
 def test_rankings_do_not_hold_every_window_of_every_item(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [item_id" in line]
