@@ -13,7 +13,7 @@ from eventide.plans import ads, changes, devices, logins, marketing, orders, pag
 from eventide.sinks.batch_log import BatchLog, compact_totals
 from eventide.streaming import counts, detectors, joins, patterns, tables, traffic as stream_traffic
 from tests.conftest import data_root
-from tests.tables import split_table
+from tests.tables import split_table, write_tables
 
 
 T_TS, T_L = TimestampType(), LongType()
@@ -118,6 +118,19 @@ def test_top_n_changelog_replays_to_the_ranking(spark, cut_dir, tmp_path):
     same(final, traffic.hot_items(spark, cut_dir))
 
 
+@pytest.mark.parametrize("job", [stream_traffic.hot_items_stream], ids=lambda j: j.__name__)
+def test_rankings_store_counts_per_slide_not_per_window(spark, tmp_path, job):
+    """A view falls in twelve windows and a page request in 120, but is stored once."""
+    # made-up views and requests of ten seconds
+    write_tables(str(tmp_path / "in"), {
+        "user_behavior": [(1, 7, 1, "pv", 1_762_128_000 + i) for i in range(10)],
+        "access_log": [(i, f"10.0.0.1 - - 03/11/2025:00:00:0{i} +0000 GET /a") for i in range(10)]})
+    job(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+    others = {"rankings", "changelog", "checkpoint", "apart", "max_time"}
+    counts = [str(p) for p in (tmp_path / "out").iterdir() if p.name not in others]
+    assert 1 <= spark.read.parquet(*counts).count() <= 2
+
+
 def test_compacted_logs_read_the_same(spark, cut_dir, tmp_path):
     got = stream_traffic.page_views_stream(spark, cut_dir, out_dir=str(tmp_path / "pv"), max_files_per_trigger=1,
                                            compact_every=2)
