@@ -118,7 +118,7 @@ def test_top_n_changelog_replays_to_the_ranking(spark, cut_dir, tmp_path):
     same(final, traffic.hot_items(spark, cut_dir))
 
 
-@pytest.mark.parametrize("job", [stream_traffic.hot_items_stream, stream_traffic.hot_pages_stream], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [stream_traffic.hot_items_stream, stream_traffic.hot_pages_stream, stream_traffic.top_n_changelog], ids=lambda j: j.__name__)
 def test_rankings_store_counts_per_slide_not_per_window(spark, tmp_path, job):
     """A view falls in twelve windows and a page request in 120, but is stored once."""
     # made-up views and requests of ten seconds
