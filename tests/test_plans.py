@@ -51,6 +51,13 @@ def test_rankings_do_not_hold_every_window_of_every_item(spark, sf0001, job):
     assert grouped and not any("_end" in line for line in grouped)
 
 
+def test_item_windows_stay_spread_over_all_tasks(spark, sf0001):
+    # small partitions are not put together before their rows become twelve times as many
+    plan = plan_of(traffic.ranking_report(spark, sf0001))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(item_id" in line and "_blk" in line]
+    assert moved and all("REPARTITION_BY_NUM" in line for line in moved)
+
+
 def test_order_pay_timeout_has_no_self_join(spark, sf0001):
     plan = plan_of(pay_timeouts(spark, sf0001))
     assert "Join" not in plan
