@@ -5,6 +5,7 @@ rankings trim candidates before their shuffle."""
 import pytest
 
 from eventide.plans import ads, logins, marketing, orders, pages, sensors, topics, traffic
+from eventide.streaming.traffic import _top_items
 
 
 def plan_of(df) -> str:
@@ -52,10 +53,10 @@ def test_rankings_do_not_hold_every_window_of_every_item(spark, sf0001, job):
 
 
 def test_item_windows_stay_spread_over_all_tasks(spark, sf0001):
-    # small partitions are not put together before their rows become twelve times as many
-    plan = plan_of(traffic.ranking_report(spark, sf0001))
-    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(item_id" in line and "_blk" in line]
-    assert moved and all("REPARTITION_BY_NUM" in line for line in moved)
+    for counts in (traffic.ranking_report(spark, sf0001), _top_items(spark.createDataFrame([(1, 5, 2)], "pane long, item_id long, cnt long"))):
+        # small partitions are not put together before their rows become twelve times as many
+        moved = [line for line in plan_of(counts).splitlines() if "Exchange hashpartitioning(item_id" in line and "_blk" in line]
+        assert moved and all("REPARTITION_BY_NUM" in line for line in moved)
 
 
 def test_order_pay_timeout_has_no_self_join(spark, sf0001):
