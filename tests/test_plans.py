@@ -59,6 +59,13 @@ def test_item_windows_stay_spread_over_all_tasks(spark, sf0001):
         assert moved and all("REPARTITION_BY_NUM" in line for line in moved)
 
 
+def test_sessions_add_events_up_before_they_are_ordered(spark, sf0001):
+    plan = plan_of(traffic.user_sessions(spark, sf0001))
+    assert "Join" not in plan
+    # one sort, of a user's half hours
+    assert [line for line in plan.splitlines() if " Sort [" in line and "_span" not in line] == []
+
+
 def test_order_pay_timeout_has_no_self_join(spark, sf0001):
     plan = plan_of(pay_timeouts(spark, sf0001))
     assert "Join" not in plan
