@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.hashing import bitmap_offset
 from eventide.functions.report import ranking_report as _report
-from eventide.operators.ranking import top_counts
+from eventide.functions.time import floor_div
+from eventide.operators.ranking import top_counts, top_per_window
 from eventide.operators.scan import CHUNK, carry, with_chunk
 from eventide.operators.sessions import sessions
 from eventide.operators.windows import sliding_counts, tumbling_end
@@ -27,9 +28,9 @@ def views(behavior: DataFrame) -> DataFrame:
 
 def hot_items_from(behavior: DataFrame, size: int = HOUR, slide: int = 300, n: int = 5) -> DataFrame:
     """The ``n`` most viewed items per sliding window (ties: smaller item id first)."""
-    counts = sliding_counts(views(behavior).where(F.col("item_id").isNotNull()), "ts", size, slide, keys=["item_id"])
-    ranked = top_counts(counts, "window_end", "item_id", n)
-    return ranked.select("window_end", "rank", "item_id", "cnt")
+    seen = views(behavior).where(F.col("item_id").isNotNull())
+    panes = seen.groupBy("item_id", floor_div("ts", slide).alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+    return top_per_window(panes, "item_id", size, slide, n)
 
 
 def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:

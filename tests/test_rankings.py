@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.ranking import top_counts
+from eventide.operators.ranking import top_counts, top_window_sums
 from eventide.operators.windows import sliding_counts
 
 
@@ -28,3 +28,30 @@ def test_sliding_counts_match_a_count_per_window(spark, method):
     got = sliding_counts(spark.createDataFrame(rows, "k string, t long"), "t", 60, 5, keys=["k"], method=method)
     want = Counter((k, (t // 5 + 1 + i) * 5) for k, t in rows for i in range(12))
     assert {(r[0], r[1]): r[2] for r in got.select("k", F.unix_seconds("window_end"), "cnt").collect()} == want
+
+
+@pytest.mark.parametrize("keys", [4, 30, 2000])
+def test_top_window_sums_match_a_ranking_of_all_sums(spark, keys):
+    rng = random.Random(keys)
+    # busy and quiet times, a gap, keys below zero, ties, and several rows of one key and pane
+    rows = [(int(keys * rng.random() ** 3) - 2, int(rng.gauss(0, 40)) + rng.choice([0, 300]), rng.choice([1, 1, 1, 2])) for _ in range(3000)]
+    sums = Counter()
+    for key, pane, n in rows:
+        for end in range(pane + 1, pane + 13):
+            sums[end, key] += n
+    want = []
+    for end in {e for e, _ in sums}:
+        ranked = sorted((-n, key) for (e, key), n in sums.items() if e == end)[:5]
+        want += [(end, i + 1, key, -n) for i, (n, key) in enumerate(ranked)]
+    got = top_window_sums(spark.createDataFrame(rows, "item long, _pane long, _n long"), "item", 12, 5)
+    assert sorted(map(tuple, got.select("_end", "rank", "item", "_sum").collect())) == sorted(want)
+
+
+def test_rare_keys_are_left_out_before_their_windows_are_formed(spark):
+    often = [(key, pane, 9) for key in range(5) for pane in range(40)]
+    rare = [(100 + i, i % 40, 1) for i in range(4000)]
+    plan = top_window_sums(spark.createDataFrame(often + rare, "item long, _pane long, _n long"), "item", 12, 5)
+    plan.collect()
+    text = plan._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    total = next(i for i, line in enumerate(text) if "_total" in line and "Filter" in line)
+    assert any("_next" in line for line in text[:total])  # formed after the filter
