@@ -11,10 +11,12 @@ more (intersection by union). Groups are what chains of links connect.
 2. ``ROWS`` neighbouring bins form a band, and documents with an equal band meet
    in a bucket. A bucket proposes a star: its centre with the other members of
    fitting size and sketch, never all pairs.
-3. Proposed links are confirmed on the full sets.
+3. Proposed links are confirmed on the full sets. No pair is compared twice, and
+   a document is first compared only with the centre whose sketch is nearest.
 4. A member may be linked to another one but not to the centre. So buckets whose
-   members are not connected yet propose further stars around other centres,
-   until a round confirms nothing new.
+   members are not connected yet propose further stars around other centres.
+   Once the nearest centres give few new links, all proposed pairs are compared,
+   until a round of these confirms nothing new.
 
 Documents with equal sets are one node, so copies cost nothing. A pair at the
 limit of 0.85 shares a given band with probability 0.38 and misses all 42 bands
@@ -152,7 +154,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
 
 
 def _stars(buckets: DataFrame, percent: int, turn: int = 0) -> DataFrame:
-    """Pairs ``a`` < ``b`` of a bucket's centres and the members not yet connected with them.
+    """Pairs ``a`` < ``b`` of a bucket's centres and the members ``node`` not yet connected with them, and how many bits of the sketches are ``differing``.
 
     Every turn has other centres: one at first, which most members then share
     over all their buckets, and ``CENTRES`` in further turns.
@@ -162,9 +164,17 @@ def _stars(buckets: DataFrame, percent: int, turn: int = 0) -> DataFrame:
     centre = F.min_by(F.struct(*(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "sketch"))), rank)
     centres = spread.groupBy("bucket", "star").agg(centre.alias("c")).select("bucket", "c.*").distinct()
     differing = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(BINS // 64)), F.lit(0))
-    fits = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (differing <= BINS * (100 - percent) // 200 + SPARE_BITS)
-    pairs = buckets.join(centres, "bucket").where((F.col("component") != F.col("other_component")) & fits)
-    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+    fits = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (F.col("differing") <= BINS * (100 - percent) // 200 + SPARE_BITS)
+    pairs = buckets.join(centres, "bucket").where(F.col("component") != F.col("other_component")).withColumn("differing", differing).where(fits)
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), "node", "differing").distinct()
+
+
+def _untested(stars: DataFrame, tested: DataFrame | None, every: bool) -> DataFrame:
+    """The proposed pairs that were not compared before: ``every`` one, or each member's with the nearest sketch."""
+    pairs = stars if tested is None else stars.join(tested, ["a", "b"], "left_anti")
+    if not every:
+        pairs = pairs.groupBy("node").agg(F.min(F.struct("differing", "a", "b")).alias("nearest")).select("nearest.*")
+    return pairs.select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,21 +201,31 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     nodes = materialised(nodes, "minhash-nodes")
-    banded = nodes.select("node", "n", "sketch", F.col("node").alias("component"), F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("bucket")
-    buckets = materialised(banded.join(shared, "bucket"), "minhash-buckets")
-    members = buckets.select("node").distinct().join(nodes, "node").select("text_hash", "node", "n")
-    sets = materialised(_full_sets(docs, members, shingle), "minhash-sets")
-
-    links, turn = materialised(_confirmed(_stars(buckets, percent), sets, percent), "minhash-links"), 0
+    # sizes and sketches join only the few members that share a bucket
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = materialised(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("bucket"), "minhash-shared")
+    met = materialised(banded.join(shared, "bucket"), "minhash-met")
+    members = materialised(met.select("node").distinct().join(nodes.select("node", "n", "sketch", "text_hash"), "node"), "minhash-members")
+    buckets = met.join(members.drop("text_hash"), "node").withColumn("component", F.col("node"))
+    buckets = materialised(buckets, "minhash-buckets")
+    sets = materialised(_full_sets(docs, members.select("text_hash", "node", "n"), shingle), "minhash-sets")
+
+    tested = materialised(_untested(_stars(buckets, percent), None, False), "minhash-pairs")
+    links, turn, every = materialised(_confirmed(tested, sets, percent), "minhash-links"), 0, False
+    few = 100 * links.count() <= tested.count()
     groups = materialised(components(links), "minhash-groups")
-    while not links.isEmpty():
-        turn += 1
+    while not (every and links.isEmpty()):
+        turn, every = turn + 1, every or few
         labelled = buckets.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = labelled.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
         buckets = materialised(labelled.join(apart.select("bucket"), "bucket", "left_semi"), "minhash-buckets")
-        links = materialised(_confirmed(_stars(buckets, percent, turn), sets, percent), "minhash-links")
-        groups = materialised(_joined(groups, links), "minhash-groups")
+        if turn == 1:  # most members are connected by now
+            sets = materialised(sets.join(buckets.select("node").distinct(), "node", "left_semi"), "minhash-sets")
+        pairs = materialised(_untested(_stars(buckets, percent, turn), tested, every), "minhash-pairs")
+        links, tested = materialised(_confirmed(pairs, sets, percent), "minhash-links"), tested.unionByName(pairs)
+        few = 100 * links.count() <= pairs.count()
+        if not links.isEmpty():
+            groups = materialised(_joined(groups, links), "minhash-groups")
 
     nodes = nodes.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     nodes = materialised(nodes, "minhash-named")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from eventide.llm import minhash
 from eventide.llm.minhash import BINS, shingle_sets, signatures, similar_groups
 from tests.llm.texts import frame, odd_texts, sentences
 
@@ -54,6 +55,21 @@ def test_groups_equal_all_pairs(spark):
         assert found == plain(rows, k, percent)
 
 
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    text, compared, confirmed = sentences(7, 120), [], minhash._confirmed
+    rows = list(enumerate(edited(text, 5, s) for s in range(60)))  # alike, but most of them not enough to be linked
+
+    def counted(pairs, sets, percent):
+        compared.append([tuple(r) for r in pairs.select("a", "b").collect()])
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    assert {tuple(r) for r in similar_groups(frame(spark, rows), 3, 85).collect()} == plain(rows, 3, 85)
+    every = [pair for turn in compared for pair in turn]
+    assert len(every) == len(set(every)) > 0
+    assert len(compared[0]) <= len(rows)  # each text with its nearest centre only
+
+
 def test_missing_and_repeated_ids(spark):
     a, b = sentences(1, 50), sentences(2, 50)
     rows = [(None, a), (4, a), (4, a), (None, b), (None, ""), (7, None), (8, "")]
