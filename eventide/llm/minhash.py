@@ -15,7 +15,7 @@ more (intersection by union). Groups are what chains of links connect.
    a document is first compared only with the centre whose sketch is nearest.
 4. A member may be linked to another one but not to the centre. So buckets whose
    members are not connected yet propose further stars around other centres.
-   Once the nearest centres give few new links, all proposed pairs are compared,
+   Once the nearest centres give no new link, all proposed pairs are compared,
    until a round of these confirms nothing new.
 
 Documents with equal sets are one node, so copies cost nothing. A pair at the
@@ -212,10 +212,9 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
 
     tested = materialised(_untested(_stars(buckets, percent), None, False), "minhash-pairs")
     links, turn, every = materialised(_confirmed(tested, sets, percent), "minhash-links"), 0, False
-    few = 100 * links.count() <= tested.count()
     groups = materialised(components(links), "minhash-groups")
     while not (every and links.isEmpty()):
-        turn, every = turn + 1, every or few
+        turn, every = turn + 1, every or links.isEmpty()
         labelled = buckets.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = labelled.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
         buckets = materialised(labelled.join(apart.select("bucket"), "bucket", "left_semi"), "minhash-buckets")
@@ -223,7 +222,6 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
             sets = materialised(sets.join(buckets.select("node").distinct(), "node", "left_semi"), "minhash-sets")
         pairs = materialised(_untested(_stars(buckets, percent, turn), tested, every), "minhash-pairs")
         links, tested = materialised(_confirmed(pairs, sets, percent), "minhash-links"), tested.unionByName(pairs)
-        few = 100 * links.count() <= pairs.count()
         if not links.isEmpty():
             groups = materialised(_joined(groups, links), "minhash-groups")
 
