@@ -9,14 +9,16 @@ more (intersection by union). Groups are what chains of links connect.
    walk, the same for all documents.
    One bit of each bin makes a short sketch that travels with the document.
 2. ``ROWS`` neighbouring bins form a band, and documents with an equal band meet
-   in a bucket. A bucket proposes a star: its centre with the other members of
-   fitting size and sketch, never all pairs.
-3. Proposed links are confirmed on the full sets. No pair is compared twice, and
-   a document is first compared only with the centre whose sketch is nearest.
-4. A member may be linked to another one but not to the centre. So buckets whose
-   members are not connected yet propose further stars around other centres.
-   Once the nearest centres give no new link, all proposed pairs are compared,
-   until a round of these confirms nothing new.
+   in a bucket. The centre of a bucket is the document that meets most others.
+   Each is compared with the centre whose sketch is nearest, then with further
+   centres of its buckets that it is not connected with. This connects most
+   groups, and the pairs grow with the members, not with their square.
+3. Links that lead past the centres are found by rare shingles, among documents
+   that meet in a bucket and are not connected yet. With the shingles of all
+   sets in one order, rarest first, linked sets share one near their beginnings,
+   and what follows it in both must be enough for the overlap. This loses no
+   link, and few other pairs pass.
+4. All links are confirmed on the full sets, and no pair is compared twice.
 
 Documents with equal sets are one node, so copies cost nothing. A pair at the
 limit of 0.85 shares a given band with probability 0.38 and misses all 42 bands
@@ -35,7 +37,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
@@ -47,8 +49,8 @@ ROWS = 6
 BANDS = BINS // ROWS
 #: Bits by which two sketches may differ beyond what is expected at the limit, before full sets are compared.
 SPARE_BITS = 25
-#: Centres that a bucket gets at once after its first star.
-CENTRES = 2
+#: Bits for each text in the table that tells which texts are read again, and the most that it has (16 MB).
+TABLE_BITS, MOST_BITS = 16, 1 << 27
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -109,6 +111,13 @@ def band_hashes(found: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def set_hashes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each set."""
+    sizes = np.diff(ends, prepend=0)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_stirred(hashes), dtype=np.uint64)])
+    return _stirred(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values))
 
@@ -124,8 +133,6 @@ def _sketched(docs: DataFrame, shingle: int, least: int) -> DataFrame:
             for part in slices(batch, 2):
                 hashes, ends = shingle_sets(part.column(2), shingle)
                 sizes = np.diff(ends, prepend=0)
-                sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_stirred(hashes), dtype=np.uint64)])
-                node = _stirred(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
                 wide = sizes >= least
                 kept = np.repeat(wide, sizes)
                 found = signatures(hashes[kept], np.cumsum(sizes[wide]))
@@ -133,48 +140,90 @@ def _sketched(docs: DataFrame, shingle: int, least: int) -> DataFrame:
                 bits = np.packbits((found & np.uint64(1)).astype(bool), axis=1).view(np.int64)
                 sketches = _lists(bits.ravel(), np.cumsum(np.where(wide, BINS // 64, 0)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(node), pa.array(sizes.astype(np.int64)), lists, sketches],
+                    [part.column(0), part.column(1), pa.array(set_hashes(hashes, ends)), pa.array(sizes.astype(np.int64)), lists, sketches],
                     names=["doc_id", "text_hash", "node", "n", "bands", "sketch"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     return rows.mapInArrow(run, "doc_id bigint, text_hash bigint, node bigint, n bigint, bands array<bigint>, sketch array<bigint>")
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
-    """``node``, ``n`` and all ``shingles`` of the nodes, read again from one text of each."""
+def _places(hashes: Column, bits: int) -> list[Column]:
+    """The two bits of a table of ``bits`` bits that stand for a hash."""
+    return [F.pmod(hashes, F.lit(bits)), F.pmod(F.xxhash64(hashes), F.lit(bits))]
+
+
+def _table(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A table of ``bits`` bits with those set that stand for the column ``text_hash``."""
+    places = hashes.select(F.explode(F.array(*_places(F.col("text_hash"), bits))).alias("place"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("place", F.lit(64)).cast("int"))
+    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
+    table = np.zeros(bits // 64, dtype=np.int64)
+    table[words["word"].to_numpy()] = words["set"].to_numpy()
+    return table
+
+
+def _full_sets(docs: DataFrame, hashes: DataFrame, shingle: int) -> DataFrame:
+    """``node`` and all ``shingles`` of the texts with these hashes, and of a few others.
+
+    Texts are chosen where they are read, by a small table of bits, so that only sets travel.
+    """
+    bits = min(MOST_BITS, 64 << (TABLE_BITS * hashes.count() // 64).bit_length())
+    table = _table(hashes, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2):
+            one, other = (c.to_numpy() for c in batch.columns[:2])
+            wanted = (table[one >> 6] >> (one & 63)) & (table[other >> 6] >> (other & 63)) & 1
+            for part in slices(batch.filter(pa.array(wanted.astype(bool))), 2):
                 hashes, ends = shingle_sets(part.column(2), shingle)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _lists(hashes.view(np.int64), ends)], names=["node", "n", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(set_hashes(hashes, ends)), _lists(hashes.view(np.int64), ends)], names=["node", "shingles"])
 
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(nodes, "text_hash").select("node", "n", "text")
-    return texts.mapInArrow(run, "node bigint, n bigint, shingles array<bigint>").dropDuplicates(["node"])
+    texts = docs.select(*(p.alias(f"place_{i}") for i, p in enumerate(_places(F.xxhash64("text"), bits))), "text")
+    return texts.mapInArrow(run, "node bigint, shingles array<bigint>").dropDuplicates(["node"]).withColumn("n", F.size("shingles").cast("bigint"))
 
 
-def _stars(buckets: DataFrame, percent: int, turn: int = 0) -> DataFrame:
-    """Pairs ``a`` < ``b`` of a bucket's centres and the members ``node`` not yet connected with them, and how many bits of the sketches are ``differing``.
+def _stars(met: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each member ``node`` with the centres of its buckets that fit in size and sketch, and how many bits of the sketches are ``differing``."""
+    centre = F.max(F.struct("weight", "node", "n", "sketch")).over(Window.partitionBy("bucket"))
+    pairs = met.select("node", "bucket").join(members, "node").withColumn("centre", centre).where("node <> centre.node")
+    differing = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("centre.sketch", F.lit(i)))) for i in range(BINS // 64)), F.lit(0))
+    fits = (100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")) & (F.col("differing") <= BINS * (100 - percent) // 200 + SPARE_BITS)
+    ends = F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")
+    return pairs.withColumn("differing", differing).where(fits).select("node", "differing", *ends).distinct()
 
-    Every turn has other centres: one at first, which most members then share
-    over all their buckets, and ``CENTRES`` in further turns.
-    """
-    spread = buckets.withColumn("star", F.explode(F.sequence(F.lit(1), F.lit(CENTRES)))) if turn else buckets.withColumn("star", F.lit(0))
-    rank = F.col("node").bitwiseXOR(F.xxhash64("bucket", "star", F.lit(turn))) if turn else F.col("node")
-    centre = F.min_by(F.struct(*(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "sketch"))), rank)
-    centres = spread.groupBy("bucket", "star").agg(centre.alias("c")).select("bucket", "c.*").distinct()
-    differing = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(BINS // 64)), F.lit(0))
-    fits = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (F.col("differing") <= BINS * (100 - percent) // 200 + SPARE_BITS)
-    pairs = buckets.join(centres, "bucket").where(F.col("component") != F.col("other_component")).withColumn("differing", differing).where(fits)
-    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), "node", "differing").distinct()
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs that are not connected yet."""
+    one, other = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
+    return pairs.join(one, "a", "left").join(other, "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
-def _untested(stars: DataFrame, tested: DataFrame | None, every: bool) -> DataFrame:
-    """The proposed pairs that were not compared before: ``every`` one, or each member's with the nearest sketch."""
-    pairs = stars if tested is None else stars.join(tested, ["a", "b"], "left_anti")
-    if not every:
-        pairs = pairs.groupBy("node").agg(F.min(F.struct("differing", "a", "b")).alias("nearest")).select("nearest.*")
-    return pairs.select("a", "b").distinct()
+def _unconnected(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the members of buckets that hold several components."""
+    labelled = met.select("node", "bucket").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    bucket = Window.partitionBy("bucket")
+    several = F.min("component").over(bucket) != F.max("component").over(bucket)
+    return labelled.withColumn("several", several).where("several").select("node", "component").distinct()
+
+
+def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different components that can overlap enough, by the rarest shingle that they share.
+
+    ``left`` counts the shingles of a set from a place on that others have too.
+    Linked sets have at least their overlap left at the first one they share.
+    """
+    every = sets.select("node", F.explode("shingles").alias("shingle"))
+    shared = materialised(every.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1"), "minhash-shared")
+    ordered = every.join(shared, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("k", "shingle"))).alias("rising"))
+    least = F.ceil(F.col("n") * percent / 100)
+    first = F.slice("rising", F.lit(1), F.greatest(F.size("rising") - least + 1, F.lit(0)).cast("int"))
+    begun = ordered.join(sets.select("node", "component", "n"), "node").select("node", "component", "n", F.size("rising").alias("m"), F.posexplode(first).alias("i", "rare"))
+    begun = materialised(begun.select("node", "component", "n", (F.col("m") - F.col("i")).alias("left"), "rare.shingle"), "minhash-rare")
+    one, other = begun.alias("one"), begun.alias("other")
+    enough = (100 + percent) * F.least("one.left", "other.left") >= percent * (F.col("one.n") + F.col("other.n"))
+    apart = (F.col("one.node") < F.col("other.node")) & (F.col("one.component") != F.col("other.component"))
+    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & apart & enough)
+    return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,29 +250,26 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     nodes = materialised(nodes, "minhash-nodes")
-    # sizes and sketches join only the few members that share a bucket
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = materialised(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("bucket"), "minhash-shared")
-    met = materialised(banded.join(shared, "bucket"), "minhash-met")
-    members = materialised(met.select("node").distinct().join(nodes.select("node", "n", "sketch", "text_hash"), "node"), "minhash-members")
-    buckets = met.join(members.drop("text_hash"), "node").withColumn("component", F.col("node"))
-    buckets = materialised(buckets, "minhash-buckets")
-    sets = materialised(_full_sets(docs, members.select("text_hash", "node", "n"), shingle), "minhash-sets")
-
-    tested = materialised(_untested(_stars(buckets, percent), None, False), "minhash-pairs")
-    links, turn, every = materialised(_confirmed(tested, sets, percent), "minhash-links"), 0, False
-    groups = materialised(components(links), "minhash-groups")
-    while not (every and links.isEmpty()):
-        turn, every = turn + 1, every or links.isEmpty()
-        labelled = buckets.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = labelled.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
-        buckets = materialised(labelled.join(apart.select("bucket"), "bucket", "left_semi"), "minhash-buckets")
-        if turn == 1:  # most members are connected by now
-            sets = materialised(sets.join(buckets.select("node").distinct(), "node", "left_semi"), "minhash-sets")
-        pairs = materialised(_untested(_stars(buckets, percent, turn), tested, every), "minhash-pairs")
-        links, tested = materialised(_confirmed(pairs, sets, percent), "minhash-links"), tested.unionByName(pairs)
-        if not links.isEmpty():
-            groups = materialised(_joined(groups, links), "minhash-groups")
+    met = materialised(banded.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("k > 1"), "minhash-met")
+    # sizes and sketches join only the few members that share a bucket
+    weights = met.groupBy("node").agg(F.sum("k").alias("weight"))
+    members = materialised(weights.join(nodes.select("node", "n", "sketch", "text_hash"), "node"), "minhash-members")
+    sets = materialised(_full_sets(docs, members.select("text_hash"), shingle), "minhash-sets")
+
+    stars = materialised(_stars(met, members.drop("text_hash"), percent), "minhash-stars")
+    nearest = stars.groupBy("node").agg(F.min(F.struct("differing", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+    tested = materialised(nearest.distinct(), "minhash-pairs")
+    groups = materialised(components(_confirmed(tested, sets, percent)), "minhash-groups")
+    others = stars.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
+    others = materialised(_apart(others, groups), "minhash-pairs")
+    groups = materialised(_joined(groups, _confirmed(others, sets, percent)), "minhash-groups")
+
+    sets = materialised(sets.join(_unconnected(met, groups), "node"), "minhash-apart")
+    rare = _rare_pairs(sets, percent).join(tested.unionByName(others), ["a", "b"], "left_anti")
+    links = materialised(_confirmed(materialised(rare, "minhash-pairs"), sets, percent), "minhash-links")
+    if not links.isEmpty():
+        groups = materialised(_joined(groups, links), "minhash-groups")
 
     nodes = nodes.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     nodes = materialised(nodes, "minhash-named")

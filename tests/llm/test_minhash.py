@@ -70,6 +70,20 @@ def test_no_pair_is_compared_twice(spark, monkeypatch):
     assert len(compared[0]) <= len(rows)  # each text with its nearest centre only
 
 
+def test_large_groups_take_few_comparisons(spark, monkeypatch):
+    text, compared, confirmed = sentences(8, 150), [], minhash._confirmed
+    rows = list(enumerate([text, *(edited(text, 4 + s % 8, s) for s in range(300))]))  # near copies, half of them too far from all others
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    assert {tuple(r) for r in similar_groups(frame(spark, rows), 3, 85).collect()} == plain(rows, 3, 85)
+    assert len(compared) <= 3  # the number of searches does not grow with the group
+    assert sum(compared) <= 4 * len(rows)
+
+
 def test_missing_and_repeated_ids(spark):
     a, b = sentences(1, 50), sentences(2, 50)
     rows = [(None, a), (4, a), (4, a), (None, b), (None, ""), (7, None), (8, "")]
